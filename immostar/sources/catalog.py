@@ -42,9 +42,14 @@ def _ddl(schema: T.StructType) -> str:
 class Warehouse:
     """A set of parquet catalog tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, tag: str = ""):
         self.spark = spark
         self.root = root or output_root(spark)
+        self.tag = tag
+
+    def namespace(self, namespace: str) -> str:
+        """Catalog namespace, suffixed with the warehouse's tag if it has one."""
+        return f"{namespace}_{self.tag}" if self.tag else namespace
 
     def path(self, namespace: str, name: str) -> str:
         return os.path.join(self.root, namespace, name)
@@ -62,9 +67,10 @@ class Warehouse:
         """Create the namespace and the typed table if absent; returns the
         qualified name. A table registered at another root is re-pointed
         (its old files are left alone)."""
-        fq = f"{namespace}.{name}"
+        ns = self.namespace(namespace)
+        fq = f"{ns}.{name}"
         path = self.path(namespace, name)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
         loc = self._location(fq)
         if loc is not None and loc.removeprefix("file:").rstrip("/") != path.removeprefix("file:").rstrip("/"):
             self.spark.sql(f"DROP TABLE {fq}")
@@ -92,4 +98,4 @@ class Warehouse:
         return fq
 
     def table(self, namespace: str, name: str) -> DataFrame:
-        return self.spark.table(f"{namespace}.{name}")
+        return self.spark.table(f"{self.namespace(namespace)}.{name}")

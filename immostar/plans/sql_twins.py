@@ -441,6 +441,71 @@ SELECT CAST(4 - grouping(annee_publication) - grouping(trimestre_publication) -
   CAST(count(*) AS BIGINT) AS n, avg(CAST(prix AS DOUBLE)) AS prix_moyen
 FROM features GROUP BY ROLLUP (annee_publication, trimestre_publication, type_bien, transaction)"""
 
+
+# ---------------------------------------------------------------- raw quality
+
+
+def _unreadable(c: str) -> str:
+    if c == "date_publication":
+        return f"({c} IS NOT NULL AND {c} NOT IN ({NA_LIST}) AND {_ymd(c)} IS NULL)"
+    if c in NUM_COLS:
+        return f"({c} IS NOT NULL AND {c} NOT IN ({NA_LIST}) AND NOT regexp_full_match({c}, '{PLAIN_DECIMAL_RE}'))"
+    return "FALSE"
+
+
+RAW_QUALITY_REPORT = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS colonne, CAST(count(*) AS BIGINT) AS n_lignes, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({NA_LIST})) AS BIGINT) AS n_manquants, "
+    f"CAST(count(*) FILTER (WHERE {_unreadable(c)}) AS BIGINT) AS n_illisibles FROM annonces_brutes"
+    for c in TEXT_COLS + NUM_COLS
+)
+
+LINES_ONCE_CTE = f"""lines AS (
+  SELECT fichier, ligne, {', '.join(f'min({c}) AS {c}' for c in TEXT_COLS + NUM_COLS)}, min(recu_le) AS recu_le
+  FROM annonces_brutes GROUP BY fichier, ligne)"""
+
+QUARANTINE_UNPARSEABLE_RAW_ROWS = f"""WITH {LINES_ONCE_CTE},
+f AS (SELECT fichier, ligne, annonce_id, recu_le, {_unreadable('date_publication')} AS mauvaise_date,
+        {_unreadable('prix')} AS mauvais_prix, {_unreadable('surface')} AS mauvaise_surface FROM lines)
+SELECT * FROM f WHERE mauvaise_date OR mauvais_prix OR mauvaise_surface"""
+
+FILE_DUPLICATE_REPORT = """WITH f AS (
+  SELECT fichier, min(recu_le) AS recu_le, CAST(count(*) AS BIGINT) AS n_lignes_stockees,
+    CAST(count(DISTINCT ligne) AS BIGINT) AS n_lignes, CAST(count(DISTINCT annonce_id) AS BIGINT) AS n_ids
+  FROM annonces_brutes GROUP BY fichier),
+p AS (SELECT DISTINCT fichier, recu_le, annonce_id FROM annonces_brutes),
+seen AS (
+  SELECT p.fichier, count(*) AS n FROM p
+  WHERE EXISTS (SELECT 1 FROM p q WHERE q.annonce_id = p.annonce_id
+                AND (q.recu_le < p.recu_le OR (q.recu_le = p.recu_le AND q.fichier < p.fichier)))
+  GROUP BY p.fichier)
+SELECT f.fichier, f.recu_le, f.n_lignes_stockees, f.n_lignes, f.n_ids, CAST(coalesce(seen.n, 0) AS BIGINT) AS n_ids_deja_vus
+FROM f LEFT JOIN seen USING (fichier)"""
+
+LATE_LISTING_REPORT = f"""WITH {LINES_ONCE_CTE},
+x AS (
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', recu_le) AS DATE)) AS DATE) AS mois_arrivee,
+    datediff('day', {_ymd('date_publication')}, CAST(timezone('UTC', recu_le) AS DATE)) AS lag
+  FROM lines)
+SELECT mois_arrivee, CAST(count(*) AS BIGINT) AS n_lignes, CAST(count(lag) AS BIGINT) AS n_dates,
+  CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS n_tardives, CAST(max(lag) AS INTEGER) AS retard_max
+FROM x GROUP BY mois_arrivee"""
+
+REPOST_PRICE_CHANGES = f"""WITH {LINES_ONCE_CTE},
+p AS (SELECT annonce_id, recu_le, fichier, ligne, {_num('prix')} AS prix FROM lines WHERE {_num('prix')} IS NOT NULL),
+s AS (
+  SELECT *, lag(prix) OVER w AS prev,
+    first_value(prix) OVER w2 AS fp, last_value(prix) OVER w2 AS lp,
+    first_value(recu_le) OVER w2 AS fv, last_value(recu_le) OVER w2 AS lv
+  FROM p
+  WINDOW w AS (PARTITION BY annonce_id ORDER BY recu_le, fichier, ligne),
+         w2 AS (PARTITION BY annonce_id ORDER BY recu_le, fichier, ligne
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT annonce_id, CAST(count(*) AS BIGINT) AS n_lignes, min(fp) AS premier_prix, min(lp) AS dernier_prix,
+  CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> prix) AS BIGINT) AS n_changements,
+  min(fv) AS premiere_vue, min(lv) AS derniere_vue
+FROM s GROUP BY annonce_id HAVING count(*) >= 2"""
+
 TWINS: dict[str, str] = {
     "read_raw_listings": READ_RAW_LISTINGS,
     "stage_listings": STAGE_LISTINGS,
@@ -489,4 +554,9 @@ TWINS: dict[str, str] = {
     "price_tier_mix_by_city": PRICE_TIER_MIX_BY_CITY,
     "surface_tier_mix_by_type": SURFACE_TIER_MIX_BY_TYPE,
     "listing_counts_rollup": LISTING_COUNTS_ROLLUP,
+    "raw_quality_report": RAW_QUALITY_REPORT,
+    "quarantine_unparseable_raw_rows": QUARANTINE_UNPARSEABLE_RAW_ROWS,
+    "file_duplicate_report": FILE_DUPLICATE_REPORT,
+    "late_listing_report": LATE_LISTING_REPORT,
+    "repost_price_changes": REPOST_PRICE_CHANGES,
 }

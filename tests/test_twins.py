@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from immostar.plans import jobs, reports, sql_twins, staging, star
+from immostar.plans import jobs, quality, reports, sql_twins, staging, star
 from immostar.sources import listings as sources
 
 from tests.compare import duck, same_rows
@@ -58,6 +58,11 @@ QUERIES = {
     "price_tier_mix_by_city": reports.price_tier_mix_by_city,
     "surface_tier_mix_by_type": reports.surface_tier_mix_by_type,
     "listing_counts_rollup": reports.listing_counts_rollup,
+    "raw_quality_report": quality.raw_quality_report,
+    "quarantine_unparseable_raw_rows": quality.quarantine_unparseable_raw_rows,
+    "file_duplicate_report": quality.file_duplicate_report,
+    "late_listing_report": quality.late_listing_report,
+    "repost_price_changes": quality.repost_price_changes,
 }
 
 

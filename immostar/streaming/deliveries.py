@@ -29,13 +29,17 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 class StreamPaths:
     """Output and checkpoint folders of one streaming job over one landing
-    folder: ``<output root>/streams/<tag>/<job>`` and
-    ``<checkpoint root>/streams/<tag>/<job>``."""
+    folder: ``<output root>/streams/<tag>/<job>`` and a checkpoint under the
+    cluster's checkpoint folder keyed by that output."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, job: str, out_root: str | None = None, ckpt_root: str | None = None):
+        out_root = out_root or output_root(spark)
         tag = hashlib.sha1(os.path.abspath(landing_dir).encode()).hexdigest()[:10]
-        self.output = os.path.join(out_root or output_root(spark), "streams", tag, job)
-        self.checkpoint = os.path.join(ckpt_root or checkpoint_root(spark), "streams", tag, job)
+        self.output = os.path.join(out_root, "streams", tag, job)
+        # A checkpoint belongs to one output: key it by both, so a new output
+        # folder never resumes from another output's progress.
+        pair = hashlib.sha1(f"{os.path.abspath(landing_dir)}|{self.output}".encode()).hexdigest()[:16]
+        self.checkpoint = os.path.join(ckpt_root or checkpoint_root(spark), "streams", pair, job)
 
     def sub(self, name: str) -> str:
         return os.path.join(self.output, name)

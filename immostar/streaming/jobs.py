@@ -47,8 +47,11 @@ def _start(writer, paths: StreamPaths, available_now: bool):
 
 def _sorted_lines(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     """One key's lines of a micro-batch, each (fichier, ligne) once, in file
-    order."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
+    order. Most keys have a single line per batch, which skips the sort."""
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) == 1:
+        return pdf
     pdf = pdf.drop_duplicates(subset=["fichier", "ligne"])
     return pdf.sort_values(ORDER, kind="mergesort")
 
@@ -56,28 +59,34 @@ def _sorted_lines(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 # ---------------------------------------------------------------- staging
 
 
-def _first_new_line(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    first = _sorted_lines(pdfs).head(1)
-    state.update((True,))
-    yield first[list(STAGED_SCHEMA.fieldNames())]
+def _insert_new_ids(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append the rows whose ``annonce_id`` is not yet in the parquet folder
+    at ``path``; the folder is the set of ids seen so far, so replaying a
+    batch after a restart inserts nothing twice."""
+    from immostar.streaming.deliveries import path_exists
+
+    if path_exists(spark, path):
+        seen = spark.read.schema(rows.schema).parquet(path).select("annonce_id")
+        rows = rows.join(seen, "annonce_id", "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
 def stage_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                           files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
-    """Stage each listing id once, with its first line in file order. The set
-    of staged ids lives in the state store; rows go to an exactly-once
-    parquet sink, so each id is written once even across restarts."""
+    """Stage each listing id once, with its first line in file order. Each
+    micro-batch keeps its first line per id (an aggregate combined map-side,
+    so a hot id costs one row per task) and inserts the ids the staging
+    folder does not hold yet."""
+    from immostar.plans.listings import first_line_per_listing
+
     paths = paths or StreamPaths(spark, landing_dir, "stage_listings")
     lines = type_raw_columns(read_deliveries(spark, landing_dir, files_per_batch))
-    staged = lines.groupBy("annonce_id").applyInPandasWithState(
-        _first_new_line, STAGED_SCHEMA, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    q = _start(staged.writeStream.format("parquet").option("path", paths.sub("staging")).outputMode("append"), paths, available_now)
+    out = paths.sub("staging")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _insert_new_ids(batch.sparkSession, first_line_per_listing(batch), out)
+
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
@@ -85,7 +94,7 @@ def stage_listings_stream(spark: SparkSession, landing_dir: str, available_now:
 
 def stage_listings_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "stage_listings")
-    return spark.read.schema(STAGED_SCHEMA).parquet(paths.sub("staging"))
+    return read_batches(spark, paths.sub("staging"), STAGED_SCHEMA).select(*STAGED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- latest state
@@ -126,38 +135,31 @@ def latest_listing_state_result(spark: SparkSession, landing_dir: str, paths: St
 DAILY_SCHEMA = T.StructType(
     [T.StructField("jour", T.DateType()), T.StructField("n_lignes", T.LongType()), T.StructField("n_nouveaux", T.LongType())]
 )
-
-
-def _day_counts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    lines = _sorted_lines(pdfs)
-    counts = lines.groupby("jour", sort=False).size().rename("n_lignes").reset_index()
-    counts["n_nouveaux"] = 0
-    if not state.exists:
-        first_day = lines["jour"].iloc[0]
-        counts.loc[counts["jour"] == first_day, "n_nouveaux"] = 1
-        state.update((True,))
-    yield counts[["jour", "n_lignes", "n_nouveaux"]]
+FIRST_SEEN_SCHEMA = T.StructType([T.StructField("annonce_id", T.StringType()), T.StructField("jour", T.DateType())])
 
 
 def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                               files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """Per UTC arrival day: lines, and ids whose first line arrives that day.
-    Seen ids are kept in the state store; per-batch day counts are logged."""
+    Each micro-batch logs its line counts per day (replacing its own
+    partition on replay) and inserts its new ids with the day of their
+    first line into the first-seen folder, which is the seen-id state."""
+    from immostar.operators.rows import dedup_first
+
     paths = paths or StreamPaths(spark, landing_dir, "daily_new_listings")
     lines = read_deliveries(spark, landing_dir, files_per_batch).select(
         "annonce_id", "fichier", "ligne", "recu_le", utc_date("recu_le").alias("jour")
     )
-    per_id = lines.groupBy("annonce_id").applyInPandasWithState(
-        _day_counts, DAILY_SCHEMA, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    log_path = paths.sub("counts")
+    counts_path, seen_path = paths.sub("counts"), paths.sub("first_seen")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("jour").agg(F.sum("n_lignes").alias("n_lignes"), F.sum("n_nouveaux").alias("n_nouveaux"))
-        write_batch_partition(agg, batch_id, log_path)
+        once = batch.dropDuplicates(["fichier", "ligne"])
+        per_day = once.groupBy("jour").agg(F.count(F.lit(1)).cast("long").alias("n_lignes"))
+        write_batch_partition(per_day, batch_id, counts_path)
+        firsts = dedup_first(once, ["annonce_id"], ORDER).select("annonce_id", "jour")
+        _insert_new_ids(batch.sparkSession, firsts, seen_path)
 
-    q = _start(per_id.writeStream.outputMode("append").foreachBatch(sink), paths, available_now)
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
@@ -165,10 +167,12 @@ def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_n
 
 def daily_new_listings_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "daily_new_listings")
-    log = read_batches(spark, paths.sub("counts"), DAILY_SCHEMA)
-    return log.groupBy("jour").agg(
-        F.sum("n_lignes").cast("long").alias("n_lignes"), F.sum("n_nouveaux").cast("long").alias("n_nouveaux")
-    )
+    lines = read_batches(spark, paths.sub("counts"), T.StructType(DAILY_SCHEMA.fields[:2]))
+    per_day = lines.groupBy("jour").agg(F.sum("n_lignes").cast("long").alias("n_lignes"))
+    seen = read_batches(spark, paths.sub("first_seen"), FIRST_SEEN_SCHEMA)
+    new = seen.groupBy("jour").agg(F.count(F.lit(1)).cast("long").alias("n_nouveaux"))
+    out = per_day.join(new, "jour", "left")
+    return out.select("jour", "n_lignes", F.coalesce("n_nouveaux", F.lit(0)).cast("long").alias("n_nouveaux"))
 
 
 # ---------------------------------------------------------------- monthly city counts
@@ -281,6 +285,9 @@ PRICE_STATE = T.StructType([T.StructField("prix", T.DoubleType())])
 
 def _price_changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     lines = _sorted_lines(pdfs)
+    if len(lines) == 1 and not state.exists:
+        state.update((float(lines["prix"].iloc[0]),))
+        return
     prices = lines["prix"].tolist()
     prev = state.get[0] if state.exists else None
     olds = []

@@ -14,11 +14,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_ymd(c: str | Column) -> Column:
+def parse_ymd(c: str | Column, strict: bool = False) -> Column:
     """Text -> date when it is a real calendar day written year-month-day;
     anything else (a time of day, day-first forms, words, ``2023-02-29``)
-    gives NULL."""
+    gives NULL. With ``strict``, a present value that does not parse fails
+    the query instead (NULL stays NULL)."""
     c = _col(c)
+    if strict:
+        return F.when(c.isNull(), F.lit(None).cast("date")).otherwise(
+            F.when(c.rlike(YMD_PATTERN), F.to_date(c, "yyyy-M-d")).otherwise(
+                F.raise_error(F.concat(F.lit("not a year-month-day date: "), c)).cast("date")
+            )
+        )
     return F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 

@@ -60,9 +60,11 @@ def distinct_values(df: DataFrame, cols: Sequence[str], name_col: str = "colonne
     return long.distinct()
 
 
-def value_counts(df: DataFrame, col: str, count_col: str = "n") -> DataFrame:
-    """Frequency of each non-null value."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
+def value_counts(df: DataFrame, col: str, count_col: str = "n", rarest_first: bool = False) -> DataFrame:
+    """Frequency of each non-null value; optionally sorted rarest first (ties
+    by value)."""
+    out = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
+    return out.orderBy(count_col, col) if rarest_first else out
 
 
 def group_describe(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from immostar.sources.listings import (
     FILE_ORDER,
     RAW_STORED_SCHEMA,
     RAW_TYPED_SCHEMA,
+    ALIAS_SCHEMA,
     CLEAN_SCHEMA,
     load_table,
     read_raw_stored,
@@ -19,6 +20,7 @@ from immostar.sources.listings import (
 )
 from immostar.sources.csv import scan_csv, sink_csv
 from immostar.sources.catalog import Warehouse, output_root, checkpoint_root
+from immostar.sources.jdbc import scan_jdbc, append_jdbc, reload_jdbc
 
 __all__ = [
     "LISTING_COLUMNS",
@@ -27,6 +29,7 @@ __all__ = [
     "FILE_ORDER",
     "RAW_STORED_SCHEMA",
     "RAW_TYPED_SCHEMA",
+    "ALIAS_SCHEMA",
     "CLEAN_SCHEMA",
     "load_table",
     "read_raw_stored",
@@ -40,4 +43,7 @@ __all__ = [
     "Warehouse",
     "output_root",
     "checkpoint_root",
+    "scan_jdbc",
+    "append_jdbc",
+    "reload_jdbc",
 ]

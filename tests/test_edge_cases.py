@@ -188,3 +188,58 @@ def test_surrogate_keys_match_a_global_ranking(spark):
     ours = {(r.a, r.b): r.k for r in assign_surrogate_keys(df, ["a", "b"], "k", partitions=7).collect()}
     ordered = sorted(ours, key=lambda t: (t[0] is None, t[0] or "", t[1] is None, t[1] or 0))
     assert [ours[t] for t in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_forward_backward_fill_matches_brute_force(spark):
+    import random
+
+    from immostar.operators.impute import fill_forward_backward
+
+    rnd = random.Random(11)
+    vals = [None if rnd.random() < 0.6 else rnd.randint(0, 99) for _ in range(500)]
+    vals[:7] = [None] * 7
+    df = spark.createDataFrame(list(enumerate(vals)), "o long, v long")
+    got = {r.o: r.v for r in fill_forward_backward(df, "v", ["o"], partitions=6).collect()}
+    expected, last = [], None
+    for v in vals:
+        last = v if v is not None else last
+        expected.append(last)
+    first_present = next(v for v in vals if v is not None)
+    expected = [first_present if e is None else e for e in expected]
+    assert [got[i] for i in range(len(vals))] == expected
+    grouped = df.withColumn("g", F.col("o") % 3)
+    got_g = {r.o: r.v for r in fill_forward_backward(grouped, "v", ["o"], ["g"]).collect()}
+    for g in range(3):
+        seq = [(i, v) for i, v in enumerate(vals) if i % 3 == g]
+        last, exp = None, {}
+        for i, v in seq:
+            last = v if v is not None else last
+            exp[i] = last
+        head = next(v for _, v in seq if v is not None)
+        for i, _ in seq:
+            assert got_g[i] == (exp[i] if exp[i] is not None else head)
+
+
+def test_strict_dates_raise(spark):
+    df = spark.createDataFrame([("2024-01-02",), (None,), ("bad",)], "t string")
+    assert parse_ymd("t", strict=True) is not None
+    with pytest.raises(Exception):
+        df.select(parse_ymd("t", strict=True).alias("d")).collect()
+    ok = df.where(F.col("t") != "bad").select(parse_ymd("t", strict=True).alias("d")).collect()
+    assert [r.d for r in ok] == [dt.date(2024, 1, 2)]
+
+
+def test_jdbc_round_trip(spark, scratch_dir):
+    import os
+
+    from immostar.sources.jdbc import append_jdbc, reload_jdbc, scan_jdbc
+
+    url = f"jdbc:derby:{os.path.join(scratch_dir, 'db')};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "K long, V string")
+    reload_jdbc(df, url, "T1", props)
+    append_jdbc(df.limit(5), url, "T1", props)
+    assert scan_jdbc(spark, url, "T1", props, partition_column="K", num_partitions=4).count() == 55
+    reload_jdbc(df, url, "T1", props)
+    back = scan_jdbc(spark, url, "T1", props, partition_column="K", num_partitions=4)
+    assert back.count() == 50 and back.rdd.getNumPartitions() == 4

@@ -5,9 +5,14 @@ explicit schema, oldest file first. Every job keeps its progress in a
 checkpoint under the cluster's checkpoint folder and writes through an
 idempotent sink, so a restart after a stop loses and repeats nothing:
 
-* custom per-listing state (``applyInPandasWithState``) feeds an exactly-once
-  parquet file sink;
-* running counters are streaming aggregations in update mode whose changed
-  rows are written per micro-batch into a partition that a replay of the
-  same batch overwrites; readers take the latest value per key.
+* per-listing state that must see a micro-batch in file order (first line
+  of each id, last price of each id) is kept in the published folders
+  themselves: each batch reads only what earlier batches wrote and inserts
+  or replaces its own rows, inside ``foreachBatch``;
+* running counters are streaming aggregations in update mode (state in the
+  state store) whose changed rows are written per micro-batch into a
+  partition that a replay of the same batch overwrites; readers take the
+  latest value per key.
+
+No Python runs per row or per key: every step is a native Spark operator.
 """

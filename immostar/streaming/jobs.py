@@ -5,14 +5,9 @@ published so far."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from immostar.functions.dates import month_start, parse_ymd, utc_date
 from immostar.functions.numbers import is_plain_decimal
@@ -29,12 +24,6 @@ from immostar.streaming.deliveries import (
     write_batch_partition,
 )
 
-import immostar
-
-# The per-group functions below run in Python workers; ship this package's
-# code with them so executors need no installed copy.
-cloudpickle.register_pickle_by_value(immostar)
-
 ORDER = list(FILE_ORDER)
 STAGED_SCHEMA = T.StructType([f for f in RAW_TYPED_SCHEMA.fields if f.name in LISTING_COLUMNS])
 
@@ -45,17 +34,6 @@ def _start(writer, paths: StreamPaths, available_now: bool):
     return writer.start()
 
 
-def _sorted_lines(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """One key's lines of a micro-batch, each (fichier, ligne) once, in file
-    order. Most keys have a single line per batch, which skips the sort."""
-    chunks = list(pdfs)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if len(pdf) == 1:
-        return pdf
-    pdf = pdf.drop_duplicates(subset=["fichier", "ligne"])
-    return pdf.sort_values(ORDER, kind="mergesort")
-
-
 # ---------------------------------------------------------------- staging
 
 
@@ -280,39 +258,69 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("nouveau_prix", T.DoubleType()),
     ]
 )
-PRICE_STATE = T.StructType([T.StructField("prix", T.DoubleType())])
-
-
-def _price_changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    lines = _sorted_lines(pdfs)
-    if len(lines) == 1 and not state.exists:
-        state.update((float(lines["prix"].iloc[0]),))
-        return
-    prices = lines["prix"].tolist()
-    prev = state.get[0] if state.exists else None
-    olds = []
-    for p in prices:
-        olds.append(prev)
-        prev = p
-    lines = lines.assign(ancien_prix=olds, nouveau_prix=prices)
-    changed = lines[lines["ancien_prix"].notna() & (lines["ancien_prix"] != lines["nouveau_prix"])]
-    state.update((float(prev),))
-    yield changed[["annonce_id", "fichier", "ligne", "recu_le", "ancien_prix", "nouveau_prix"]]
+LAST_PRICE_SCHEMA = T.StructType(
+    [
+        T.StructField("annonce_id", T.StringType()),
+        T.StructField("recu_le", T.TimestampType()),
+        T.StructField("fichier", T.StringType()),
+        T.StructField("ligne", T.LongType()),
+        T.StructField("prix", T.DoubleType()),
+        T.StructField("lot", T.LongType()),
+    ]
+)
+
+
+def price_change_events_of_batch(lines: DataFrame, previous: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events of one batch of priced lines (each line once) given the last
+    known price per id before the batch. Returns ``(events, last prices of
+    the batch)``. Every window is bounded: within one (id, file), then over
+    an id's files in the batch."""
+    seg = ["annonce_id", "recu_le", "fichier"]
+    in_file = Window.partitionBy(*seg).orderBy("ligne")
+    lines = lines.withColumn("_prev", F.lag("prix").over(in_file))
+    files = lines.groupBy(*seg).agg(
+        F.min(F.struct("ligne", "prix")).alias("_first"), F.max(F.struct("ligne", "prix")).alias("_last")
+    )
+    by_id = Window.partitionBy("annonce_id").orderBy("recu_le", "fichier")
+    files = files.withColumn("_prev_file", F.lag(F.col("_last.prix")).over(by_id))
+    prev = previous.select("annonce_id", F.col("prix").alias("_prev_batch"))
+    files = files.join(prev, "annonce_id", "left")
+    starts = files.select(
+        *seg, F.col("_first.ligne").alias("ligne"), F.coalesce("_prev_file", "_prev_batch").alias("_prev_start")
+    )
+    joined = lines.join(starts, seg + ["ligne"], "left")
+    before = F.coalesce(F.col("_prev"), F.col("_prev_start"))
+    events = joined.where(before.isNotNull() & (before != F.col("prix"))).select(
+        "annonce_id", "fichier", "ligne", "recu_le", before.alias("ancien_prix"), F.col("prix").alias("nouveau_prix")
+    )
+    lasts = dedup_last(lines.select("annonce_id", *ORDER, "prix"), ["annonce_id"], ORDER)
+    return events, lasts
 
 
 def price_change_events_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                                files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """An event each time a listing reappears with a different price than its
-    previous priced line. The last price per id is the state; events go to
-    an exactly-once parquet sink."""
+    previous priced line. The last price per id is kept in a log of
+    per-batch last prices; a batch reads only the entries of earlier
+    batches, and writes its events and last prices into its own partitions,
+    so a replay after a restart rewrites the same rows."""
     paths = paths or StreamPaths(spark, landing_dir, "price_change_events")
-    lines = type_raw_columns(read_deliveries(spark, landing_dir, files_per_batch)).select(
-        "annonce_id", "fichier", "ligne", "recu_le", "prix"
-    ).where(F.col("prix").isNotNull())
-    events = lines.groupBy("annonce_id").applyInPandasWithState(
-        _price_changes, EVENT_SCHEMA, PRICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    q = _start(events.writeStream.format("parquet").option("path", paths.sub("events")).outputMode("append"), paths, available_now)
+    raw = read_deliveries(spark, landing_dir, files_per_batch)
+    events_path, state_path = paths.sub("events"), paths.sub("last_prices")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sess = batch.sparkSession
+        lines = type_raw_columns(batch.dropDuplicates(["fichier", "ligne"])).select(
+            "annonce_id", "fichier", "ligne", "recu_le", "prix"
+        ).where(F.col("prix").isNotNull())
+        log = read_batches(sess, state_path, LAST_PRICE_SCHEMA).where(F.col("lot") < batch_id)
+        ids = lines.select("annonce_id").distinct()
+        previous = dedup_last(log.join(ids, "annonce_id", "left_semi").drop("lot"), ["annonce_id"], ORDER)
+        events, lasts = price_change_events_of_batch(lines, previous)
+        write_batch_partition(events, batch_id, events_path)
+        write_batch_partition(lasts, batch_id, state_path)
+
+    q = _start(raw.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
@@ -320,4 +328,4 @@ def price_change_events_stream(spark: SparkSession, landing_dir: str, available_
 
 def price_change_events_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "price_change_events")
-    return spark.read.schema(EVENT_SCHEMA).parquet(paths.sub("events"))
+    return read_batches(spark, paths.sub("events"), EVENT_SCHEMA).select(*EVENT_SCHEMA.fieldNames())

@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immostar.sources.catalog import ensure_checkpoint_dir
+
 
 def connected_components(memberships: DataFrame, item: str, key: str, max_rounds: int = 10_000) -> DataFrame:
     """``memberships`` has one row per (item, key). Returns one row per item
     that has a membership: ``item``, ``component`` (the smallest item of its
     component in the column's sort order) and ``size``."""
-    from immostar.plans.jobs import ensure_checkpoint_dir
-
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
     m = memberships.select(F.col(item).alias("_i"), F.col(key).alias("_k")).where(

@@ -8,7 +8,8 @@ third of them. :func:`grouped_quantiles` computes the same exact values
 0) without ever holding a whole group in one task:
 
 1. count rows per ``(group, value)`` - combined map-side, so a hot group
-   shrinks to its distinct values before the shuffle;
+   shrinks to its distinct values before the shuffle - and checkpoint these
+   counts, which every later step reads;
 2. cut each group's value range into ``buckets`` equal-width buckets and
    total the counts per bucket; a running sum over at most ``buckets`` rows per
    group gives each bucket's starting rank;
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostar.sources.catalog import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -50,6 +53,10 @@ def grouped_quantiles(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Every later step reads the counts; materialise them once in the
+    # reliable checkpoint folder instead of re-deriving them from the input.
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
     ext = counts.groupBy("_g").agg(
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n")
     )

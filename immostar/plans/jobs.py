@@ -31,7 +31,7 @@ from immostar.operators.profile import count_duplicate_keys
 from immostar.operators.star import check_foreign_keys, check_primary_key
 from immostar.plans import listings as L
 from immostar.plans import star as S
-from immostar.sources.catalog import Warehouse, checkpoint_root, output_root
+from immostar.sources.catalog import Warehouse, ensure_checkpoint_dir, output_root
 from immostar.sources.csv import sink_csv
 from immostar.sources.listings import read_city_aliases, read_clean_listings, read_raw_listings
 
@@ -51,18 +51,6 @@ class StageReport:
     figures: dict = field(default_factory=dict)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's checkpoint folder; set one (under the shared output
-    root) only when the session has none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return root
-
-
 def warehouse_for(spark: SparkSession, source: str, root: str | None = None) -> Warehouse:
     """A warehouse whose namespaces are tagged by the input's location, so
     that runs over different inputs in one session do not share tables."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -46,47 +47,36 @@ def head(df: DataFrame, n: int, order_by: Sequence[Column], rank_col: str | None
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
+def _tie_breaks(df: DataFrame, skip: Sequence[str]) -> list[Column]:
+    """Remaining orderable columns, so that rows equal on the requested order
+    are still ranked the same way when a partition is recomputed."""
+    nested = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+    return [F.col(f.name).asc_nulls_first() for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, nested)]
+
+
+def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row that comes first in ``order`` (ascending).
 
-    Written as ``min(struct(order..., row...))`` per key rather than a
-    ``row_number`` window: the aggregate is combined map-side, so a key that
-    holds a large share of all rows shrinks to one candidate per map task
-    before the shuffle. Ties on ``order`` fall back to comparing the row
-    itself, so the result is deterministic; identical copies count as one."""
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    out = [F.col(k) for k in keys]
-    for c in df.columns:
-        if c in keys:
-            continue
-        if c in order:
-            out.append(F.col(f"_first._o{order.index(c)}").alias(c))
-        else:
-            out.append(F.col(f"_first.{c}").alias(c))
-    return best.select(*out).select(*df.columns)
+    Written as ``row_number() = 1``, which Spark plans as a partial
+    ``WindowGroupLimit`` before the shuffle: each map task keeps only its
+    first row per key, so a key holding a large share of all rows crosses
+    the network as one row per task. Ties on ``order`` fall back to the
+    other columns, so the result is deterministic; identical copies count
+    as one."""
+    keys, order = list(keys), list(order)
+    return _keep_one(df, keys, [F.col(c).asc_nulls_first() for c in order] + _tie_breaks(df, keys + order))
 
 
 def dedup_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row that comes last in ``order``; see
-    :func:`dedup_first` for why this is an aggregate."""
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    out = [F.col(k) for k in keys]
-    for c in df.columns:
-        if c in keys:
-            continue
-        if c in order:
-            out.append(F.col(f"_last._o{order.index(c)}").alias(c))
-        else:
-            out.append(F.col(f"_last.{c}").alias(c))
-    return best.select(*out).select(*df.columns)
+    :func:`dedup_first`."""
+    keys, order = list(keys), list(order)
+    return _keep_one(df, keys, [F.col(c).desc_nulls_last() for c in order] + _tie_breaks(df, keys + order))
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, count_col: str | None = None) -> DataFrame:

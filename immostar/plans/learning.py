@@ -77,29 +77,39 @@ MIN_SUPPORT = 5
 def estimate_listing_price_of(clean: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Estimate = surface x the median training price per m2 of the most
     specific group (district and type, city and type, city, type, all) with
-    enough training sales. Medians are exact and computed per group with
-    partial aggregation, so the estimator trains in a few shuffles."""
+    enough training sales. The five levels are stacked as tagged rows, so
+    one exact grouped-median pass (partial aggregation, no group held in
+    one task) trains every level."""
     sales = clean.where((F.col("transaction") == SALE) & (F.col("prix") > 0)).select(
         "annonce_id", "ville", "quartier", "type_bien", "surface", "prix"
     )
     train = sales.where(~is_test_row() & (F.col("surface") > 0)).withColumn("_pm2", F.col("prix") / F.col("surface"))
     test = sales.where(is_test_row())
+    keys = ["ville", "quartier", "type_bien"]
+
+    def tagged(level: int, cols: tuple[str, ...]):
+        return F.struct(
+            F.lit(level).alias("_level"), *[(F.col(k) if k in cols else F.lit(None).cast("string")).alias(k) for k in keys]
+        )
+
+    levels = F.array(*[tagged(i, lvl) for i, lvl in enumerate(PRICE_LEVELS)])
+    stacked = train.select(F.explode(levels).alias("_t"), "_pm2").select("_t.*", "_pm2")
+    by = ["_level", *keys]
+    med = grouped_median(stacked, by, "_pm2", "_m")
+    support = stacked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    stats = join_stats(support, med, by)
     out = test
-    picks = []
-    for i, level in enumerate(PRICE_LEVELS):
-        cols = list(level)
-        med = grouped_median(train, cols, "_pm2", f"_m{i}")
-        cnt = train.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"_n{i}"))
-        if cols:
-            stats = join_stats(cnt, med, cols)
-            out = join_stats(out, stats, cols)
-        else:
-            out = attach_scalars(attach_scalars(out, cnt), med)
+    picks, fallbacks = [], []
+    for i, lvl in enumerate(PRICE_LEVELS):
+        s = stats.where(F.col("_level") == i).select(
+            *lvl, F.col("_m").alias(f"_m{i}"), F.col("_n").alias(f"_n{i}")
+        )
+        out = join_stats(out, s, list(lvl)) if lvl else attach_scalars(out, s)
         picks.append(F.when(F.col(f"_n{i}") >= min_support, F.col(f"_m{i}")))
-    pm2 = F.coalesce(*picks, *[F.col(f"_m{i}") for i in range(len(PRICE_LEVELS))])
+        fallbacks.append(F.col(f"_m{i}"))
+    pm2 = F.coalesce(*picks, *fallbacks)
     est = F.greatest(F.coalesce(F.col("surface"), F.lit(0.0)), F.lit(1.0)) * pm2
-    res = out.select("annonce_id", "prix", est.alias("prix_estime"))
-    res = res.withColumn("prix_estime", F.greatest(F.col("prix_estime"), F.lit(1.0)))
+    res = out.select("annonce_id", "prix", F.greatest(est, F.lit(1.0)).alias("prix_estime"))
     return res.withColumn("ecart_pct", F.lit(100.0) * F.abs(F.col("prix_estime") - F.col("prix")) / F.col("prix"))
 
 

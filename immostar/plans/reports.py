@@ -33,12 +33,23 @@ def _key(*cols: str):
 
 def _with_medians(base: DataFrame, rows: DataFrame, by: list[str], medians: dict[str, tuple[str, object]]) -> DataFrame:
     """Left-join exact medians onto ``base`` (one row per group). ``medians``
-    maps an output name to ``(value column, row filter)``."""
-    out = base.withColumn("_g", _key(*by))
+    maps an output name to ``(value column, row filter)``. All medians come
+    from one pass: the measures are stacked as ``(group, measure, value)``
+    rows and one grouped quantile computation serves them all."""
+    parts = []
     for name, (col, cond) in medians.items():
-        src = rows if cond is None else rows.where(cond)
-        m = grouped_quantiles(src, by, col, [0.5], [name])
-        out = out.join(m.withColumn("_g", _key(*by)).drop(*by), "_g", "left")
+        value = F.col(col).cast("double")
+        if cond is not None:
+            value = F.when(cond, value)
+        parts.append(F.struct(F.lit(name).alias("m"), value.alias("v")))
+    long = rows.select(*by, F.explode(F.array(*parts)).alias("_mv")).select(
+        *by, F.col("_mv.m").alias("_measure"), F.col("_mv.v").alias("_value")
+    )
+    q = grouped_quantiles(long, by + ["_measure"], "_value", [0.5], ["_median"])
+    wide = q.groupBy(*by).agg(
+        *[F.max(F.when(F.col("_measure") == name, F.col("_median"))).alias(name) for name in medians]
+    )
+    out = base.withColumn("_g", _key(*by)).join(wide.withColumn("_g", _key(*by)).drop(*by), "_g", "left")
     return out.drop("_g")
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.operators.outliers import iqr_report, iqr_total
-from immostar.operators.profile import count_duplicate_keys
 from immostar.operators.star import check_foreign_keys, check_primary_key
 from immostar.plans import listings as L
 from immostar.plans import star as S
@@ -64,11 +63,16 @@ def warehouse_for(spark: SparkSession, source: str, root: str | None = None) ->
 def publish_staging(raw: DataFrame, wh: Warehouse) -> StageReport:
     """Count duplicate ids, fail on a missing id, then replace the staging
     table with the first line per id in file order."""
-    dup = count_duplicate_keys(raw.select("annonce_id"), ["annonce_id"]).first()
-    missing = raw.where(F.col("annonce_id").isNull()).limit(1).count()
-    figures = {"n_lignes": dup.n_lignes, "n_ids": dup.n_ids, "n_doublons": dup.n_doublons}
+    # One pass gives the duplicate figures and the missing-id check.
+    per_id = raw.groupBy("annonce_id").agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_id.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_lignes"),
+        F.count(F.lit(1)).alias("n_ids"),
+        F.coalesce(F.sum(F.when(F.col("annonce_id").isNull(), F.col("_n"))), F.lit(0)).alias("n_sans_id"),
+    ).first()
+    figures = {"n_lignes": dup.n_lignes, "n_ids": dup.n_ids, "n_doublons": dup.n_lignes - dup.n_ids}
     log.info("staging: %s", figures)
-    if missing:
+    if dup.n_sans_id:
         raise ValidationError("raw lines without annonce_id; staging left unchanged")
     fq = wh.reload(L.first_line_per_listing(raw), "staging", "annonces")
     return StageReport("staging", fq, figures)

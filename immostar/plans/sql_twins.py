@@ -295,6 +295,25 @@ FROM typed t LEFT JOIN meds m ON m.ville = t.ville AND m.type_bien = t.type_bien
 
 RAW_PRICE_STATS_BY_TRANSACTION = f"{TYPED_CHAIN}\n" + _describe("typed")
 
+OUTLIER_TREATMENT_COMPARISON = f"""{TYPED_CHAIN},
+meds AS (
+  SELECT ville, type_bien, quantile_cont(prix, 0.5) AS mp, quantile_cont(nb_chambres, 0.5) AS mc,
+         quantile_cont(nb_salles_bain, 0.5) AS ms
+  FROM typed WHERE ville IS NOT NULL AND type_bien IS NOT NULL GROUP BY ville, type_bien),
+r AS (
+  SELECT CAST(t.prix AS DOUBLE) AS p, CAST(t.nb_chambres AS DOUBLE) AS c, CAST(t.nb_salles_bain AS DOUBLE) AS s,
+    CAST(CASE WHEN t.prix > 20000000 THEN {_rnd('m.mp')} ELSE t.prix END AS DOUBLE) AS rp,
+    CAST(CASE WHEN t.nb_chambres > 10 THEN {_rnd('m.mc')} ELSE t.nb_chambres END AS DOUBLE) AS rc,
+    CAST(CASE WHEN t.nb_salles_bain > 6 THEN {_rnd('m.ms')} ELSE t.nb_salles_bain END AS DOUBLE) AS rs
+  FROM typed t LEFT JOIN meds m ON m.ville = t.ville AND m.type_bien = t.type_bien),
+long AS (
+  SELECT 'prix' AS colonne, CAST(20000000 AS DOUBLE) AS limite, p AS v, rp AS rv FROM r
+  UNION ALL SELECT 'nb_chambres', CAST(10 AS DOUBLE), c, rc FROM r
+  UNION ALL SELECT 'nb_salles_bain', CAST(6 AS DOUBLE), s, rs FROM r)
+SELECT colonne, limite, CAST(count(v) AS BIGINT) AS n_valeurs, CAST(count(*) FILTER (WHERE v > limite) AS BIGINT) AS n_hors_limite,
+  avg(v) AS moyenne_brute, avg(v) FILTER (WHERE v <= limite) AS moyenne_sans_hors_limite, avg(rv) AS moyenne_remplacee
+FROM long GROUP BY colonne, limite"""
+
 CLEAN_LISTINGS = f"""{TYPED_CHAIN},
 {IMPUTED_CTE}
 SELECT * FROM cleaned"""
@@ -529,6 +548,7 @@ TWINS: dict[str, str] = {
     "filter_listing_bounds": FILTER_LISTING_BOUNDS,
     "replace_outliers_with_group_median": REPLACE_OUTLIERS_WITH_GROUP_MEDIAN,
     "raw_price_stats_by_transaction": RAW_PRICE_STATS_BY_TRANSACTION,
+    "outlier_treatment_comparison": OUTLIER_TREATMENT_COMPARISON,
     "clean_listings": CLEAN_LISTINGS,
     "engineer_features": ENGINEER_FEATURES,
     "load_star_schema": LOAD_STAR_SCHEMA,

@@ -55,6 +55,7 @@ __all__ = [
     "filter_listing_bounds",
     "replace_outliers_with_group_median",
     "raw_price_stats_by_transaction",
+    "outlier_treatment_comparison",
 ]
 
 
@@ -191,6 +192,40 @@ def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> Da
     return out.select("annonce_id", "prix", "nb_chambres", "nb_salles_bain")
 
 
+def outlier_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropping versus replacing excessive values, per limited column
+    (bedrooms, bathrooms, price) of the typed listings: non-null values,
+    values above the limit, and the column mean as is, without the excessive
+    values, and with them replaced by the city-and-type median."""
+    typed = typed_listings_of(spark, data_dir).select(
+        "annonce_id", "ville", "type_bien", "prix", "nb_chambres", "nb_salles_bain"
+    )
+    replaced = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"])
+    cols = list(L.OUTLIER_LIMITS)
+    both = typed.select("annonce_id", *cols).join(
+        replaced.select("annonce_id", *[F.col(c).alias(f"_r_{c}") for c in cols]), "annonce_id"
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("colonne"),
+                F.lit(float(lim)).alias("limite"),
+                F.col(c).cast("double").alias("v"),
+                F.col(f"_r_{c}").cast("double").alias("r"),
+            )
+            for c, lim in L.OUTLIER_LIMITS.items()
+        ]
+    )
+    long = both.select(F.explode(entries).alias("_e")).select("_e.*")
+    return long.groupBy("colonne", "limite").agg(
+        F.count("v").alias("n_valeurs"),
+        F.count_if(F.col("v") > F.col("limite")).alias("n_hors_limite"),
+        F.avg("v").alias("moyenne_brute"),
+        F.avg(F.when(F.col("v") <= F.col("limite"), F.col("v"))).alias("moyenne_sans_hors_limite"),
+        F.avg("r").alias("moyenne_remplacee"),
+    )
+
+
 def raw_price_stats_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price distribution per transaction text, straight from the deliveries:
     first line per id, price rounded, summary statistics per kind."""

@@ -33,6 +33,7 @@ QUERIES = {
     "filter_listing_bounds": staging.filter_listing_bounds,
     "replace_outliers_with_group_median": staging.replace_outliers_with_group_median,
     "raw_price_stats_by_transaction": staging.raw_price_stats_by_transaction,
+    "outlier_treatment_comparison": staging.outlier_treatment_comparison,
     "clean_listings": jobs.clean_listings,
     "engineer_features": jobs.engineer_features,
     "load_star_schema": jobs.load_star_schema,

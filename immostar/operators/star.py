@@ -8,6 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostar.sources.catalog import ensure_checkpoint_dir
+
+MEMBERS_PER_PARTITION = 1_000_000
+
 
 def extract_dimension(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """Distinct attribute tuples; NULL equals NULL."""
@@ -27,8 +31,15 @@ def assign_surrogate_keys(dim: DataFrame, attrs: Sequence[str], id_col: str, par
     number of members in earlier partitions (a running sum over one row per
     partition)."""
     attrs = list(attrs)
-    n = partitions or dim.sparkSession.sparkContext.defaultParallelism
-    ranged = dim.repartitionByRange(n, *_order(attrs)).withColumn("_part", F.spark_partition_id())
+    if partitions is None:
+        # Size the ranges from the member count: a handful of members get one
+        # task, a large dimension about a million members per task.
+        ensure_checkpoint_dir(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
+        members = dim.count()
+        limit = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(limit, -(-members // MEMBERS_PER_PARTITION)))
+    ranged = dim.repartitionByRange(partitions, *_order(attrs)).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*_order(attrs))))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded table.

@@ -53,3 +53,32 @@ def test_full_flow_rerun_gives_same_tables(spark, sf0001):
     first = sorted(tuple(r) for r in jobs.listings_to_star(spark, sf0001).collect())
     again = sorted(tuple(r) for r in jobs.listings_to_star(spark, sf0001).collect())
     assert first == again and len(first) > 0
+
+
+def test_delivered_csv_files_read_back_as_raw_lines(spark, scratch_dir, sf0001):
+    import csv
+
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from immostar.sources.listings import LISTING_COLUMNS, read_delivered_csv, type_raw_columns
+
+    table = pq.read_table(os.path.join(sf0001, "annonces_brutes.parquet")).to_pylist()
+    files = {}
+    for r in table:
+        files.setdefault(r["fichier"], {})[r["ligne"]] = r
+    folder = os.path.join(scratch_dir, "deliveries")
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(LISTING_COLUMNS)
+            for n in sorted(lines):
+                w.writerow(["" if lines[n][c] is None else lines[n][c] for c in LISTING_COLUMNS])
+    got = type_raw_columns(read_delivered_csv(spark, folder)).drop("recu_le")
+    want = type_raw_columns(spark.read.parquet(os.path.join(sf0001, "annonces_brutes.parquet"))).drop("recu_le")
+    # Copies of a line are written once per line number here.
+    want = want.dropDuplicates(["fichier", "ligne"])
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert got.where(F.col("ligne") < 1).count() == 0

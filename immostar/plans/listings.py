@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.functions.bins import right_closed_bins
 from immostar.functions.dates import parse_ymd
 from immostar.functions.numbers import round_half_even_long
 from immostar.functions.text import keyword_label, na_to_null, normalize_text
@@ -23,6 +22,7 @@ from immostar.operators.impute import (
 )
 from immostar.operators.lookup import map_values
 from immostar.operators.rows import dedup_first, filter_bounds
+from immostar.operators.transforms import age_in_years, bin_values, date_parts, fill_from_keywords, rounded_ratio
 from immostar.sources.listings import FILE_ORDER, LISTING_COLUMNS
 
 # Title keywords -> property type, in priority order (priority beats position).
@@ -122,7 +122,7 @@ def typed_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def with_type_filled(typed: DataFrame) -> DataFrame:
     """Missing property types taken from the title; given values kept."""
-    return typed.withColumn("type_bien", F.coalesce(F.col("type_bien"), title_type_label("titre")))
+    return fill_from_keywords(typed, "type_bien", "titre", TYPE_KEYWORDS)
 
 
 def with_transaction_filled(typed: DataFrame) -> DataFrame:
@@ -179,16 +179,13 @@ def cleaned_listings(typed: DataFrame) -> DataFrame:
 
 def listing_features(clean: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The cleaned columns (an empty or NA-token city becomes NULL) plus price
-    per m2, age, price and size tiers and publication year, month, quarter."""
-    prix_m2 = F.when(F.col("surface") != 0, round_half_even_long(F.try_divide(F.col("prix"), F.col("surface"))))
-    cols = [na_to_null("ville").alias("ville") if c == "ville" else F.col(c) for c in LISTING_COLUMNS]
-    return clean.select(
-        *cols,
-        prix_m2.alias("prix_m2"),
-        (F.lit(as_of_year).cast("long") - F.col("annee_construction")).alias("age_bien"),
-        right_closed_bins("prix", PRICE_TIER_EDGES, PRICE_TIER_LABELS).alias("categorie_prix"),
-        right_closed_bins("surface", SURFACE_TIER_EDGES, SURFACE_TIER_LABELS).alias("categorie_surface"),
-        F.year("date_publication").alias("annee_publication"),
-        F.month("date_publication").alias("mois_publication"),
-        F.quarter("date_publication").alias("trimestre_publication"),
-    )
+    per m2, age, price and size tiers and publication year, month, quarter.
+    All steps are column expressions, so Spark fuses them into one
+    projection."""
+    df = clean.select(*[na_to_null("ville").alias("ville") if c == "ville" else F.col(c) for c in LISTING_COLUMNS])
+    df = rounded_ratio(df, "prix", "surface", "prix_m2")
+    df = age_in_years(df, "annee_construction", "age_bien", as_of_year)
+    df = bin_values(df, "prix", PRICE_TIER_EDGES, PRICE_TIER_LABELS, "categorie_prix")
+    df = bin_values(df, "surface", SURFACE_TIER_EDGES, SURFACE_TIER_LABELS, "categorie_surface")
+    df = date_parts(df, "date_publication", ("annee_publication", "mois_publication", "trimestre_publication"))
+    return df.select(*LISTING_COLUMNS, *FEATURE_COLUMNS)

@@ -243,3 +243,22 @@ def test_jdbc_round_trip(spark, scratch_dir):
     reload_jdbc(df, url, "T1", props)
     back = scan_jdbc(spark, url, "T1", props, partition_column="K", num_partitions=4)
     assert back.count() == 50 and back.rdd.getNumPartitions() == 4
+
+
+def test_transform_operators(spark):
+    from immostar.operators import transforms as X
+
+    df = spark.createDataFrame(
+        [("0.5", 250.0, 100.0, 2000), ("1.5", 350.0, 100.0, 2030), ("2.5", 1.0, 0.0, None), ("abc", None, 1.0, 1), ("NaN", 1.0, None, 1)],
+        "t string, num double, den double, y long",
+    )
+    out = X.coerce_integers(df, ["t"])
+    out = X.rounded_ratio(out, "num", "den", "r")
+    out = X.age_in_years(out, "y", "age", 2025)
+    rows = out.collect()
+    assert [r.t for r in rows] == [0, 2, 2, None, None]
+    assert [r.r for r in rows] == [2, 4, None, None, None]
+    assert [r.age for r in rows] == [25, -5, None, 2024, 2024]
+    d = spark.createDataFrame([("2024-3-31",), ("bad",)], "d string")
+    parts = X.date_parts(X.parse_dates(d, "d"), "d", ("y", "m", "q")).collect()
+    assert (parts[0].y, parts[0].m, parts[0].q) == (2024, 3, 1) and parts[1].y is None

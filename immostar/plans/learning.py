@@ -62,7 +62,7 @@ def learn_type_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sale price estimate
 
-# Grouping levels for the price-per-m2 reference, most specific first.
+# Grouping levels for the typical price per m2, most specific first.
 PRICE_LEVELS: tuple[tuple[str, ...], ...] = (
     ("ville", "quartier", "type_bien"),
     ("ville", "type_bien"),

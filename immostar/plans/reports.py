@@ -274,6 +274,52 @@ def listing_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_counts_rollup_of(features_of(spark, data_dir))
 
 
+def district_price_trend_of(feat: DataFrame) -> DataFrame:
+    by = ["ville", "quartier", "annee_publication"]
+    rows = feat.select(*by, "transaction", "prix_m2").where(
+        (F.col("transaction") == SALE)
+        & F.col("ville").isNotNull()
+        & F.col("quartier").isNotNull()
+        & F.col("annee_publication").isNotNull()
+        & F.col("prix_m2").isNotNull()
+    )
+    base = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    yearly = _with_medians(base, rows, by, {"mediane_prix_m2": ("prix_m2", None)})
+    # One row per district and year on each side: the previous year is a
+    # lookup, not a window over the district's history.
+    prev = yearly.select(
+        F.col("ville").alias("_v"),
+        F.col("quartier").alias("_q"),
+        (F.col("annee_publication") + 1).alias("_a"),
+        F.col("mediane_prix_m2").alias("mediane_annee_precedente"),
+    )
+    out = yearly.join(
+        prev,
+        (F.col("ville") == F.col("_v")) & (F.col("quartier") == F.col("_q")) & (F.col("annee_publication") == F.col("_a")),
+        "left",
+    )
+    change = F.when(
+        F.col("mediane_annee_precedente") != 0,
+        F.lit(100.0) * (F.col("mediane_prix_m2") - F.col("mediane_annee_precedente")) / F.col("mediane_annee_precedente"),
+    )
+    return out.select(
+        "ville",
+        "quartier",
+        F.col("annee_publication").alias("annee"),
+        F.col("n").cast("long").alias("n"),
+        "mediane_prix_m2",
+        "mediane_annee_precedente",
+        change.alias("variation_pct"),
+    )
+
+
+def district_price_trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and publication year: sales, the exact median sale price
+    per m2, last year's median and the change in percent (NULL without a
+    previous year or with a zero median)."""
+    return district_price_trend_of(features_of(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 
@@ -323,6 +369,7 @@ __all__ = [
     "price_tier_mix_by_city",
     "surface_tier_mix_by_type",
     "listing_counts_rollup",
+    "district_price_trend_yoy",
     "approx_price_quantiles_by_city_type",
     "approx_median_price_m2_by_city_month",
 ]

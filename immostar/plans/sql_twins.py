@@ -525,6 +525,19 @@ SELECT annonce_id, CAST(count(*) AS BIGINT) AS n_lignes, min(fp) AS premier_prix
   min(fv) AS premiere_vue, min(lv) AS derniere_vue
 FROM s GROUP BY annonce_id HAVING count(*) >= 2"""
 
+DISTRICT_PRICE_TREND_YOY = f"""{FEATURES_CHAIN},
+y AS (
+  SELECT ville, quartier, annee_publication AS annee, CAST(count(*) AS BIGINT) AS n,
+    CAST(quantile_cont(prix_m2, 0.5) AS DOUBLE) AS mediane_prix_m2
+  FROM features
+  WHERE transaction = 'Vente' AND ville IS NOT NULL AND quartier IS NOT NULL
+    AND annee_publication IS NOT NULL AND prix_m2 IS NOT NULL
+  GROUP BY ville, quartier, annee_publication)
+SELECT y.ville, y.quartier, y.annee, y.n, y.mediane_prix_m2, p.mediane_prix_m2 AS mediane_annee_precedente,
+  CASE WHEN p.mediane_prix_m2 <> 0
+       THEN CAST(100.0 AS DOUBLE) * (y.mediane_prix_m2 - p.mediane_prix_m2) / p.mediane_prix_m2 END AS variation_pct
+FROM y LEFT JOIN y p ON p.ville = y.ville AND p.quartier = y.quartier AND p.annee = y.annee - 1"""
+
 TWINS: dict[str, str] = {
     "read_raw_listings": READ_RAW_LISTINGS,
     "stage_listings": STAGE_LISTINGS,
@@ -574,6 +587,7 @@ TWINS: dict[str, str] = {
     "price_tier_mix_by_city": PRICE_TIER_MIX_BY_CITY,
     "surface_tier_mix_by_type": SURFACE_TIER_MIX_BY_TYPE,
     "listing_counts_rollup": LISTING_COUNTS_ROLLUP,
+    "district_price_trend_yoy": DISTRICT_PRICE_TREND_YOY,
     "raw_quality_report": RAW_QUALITY_REPORT,
     "quarantine_unparseable_raw_rows": QUARANTINE_UNPARSEABLE_RAW_ROWS,
     "file_duplicate_report": FILE_DUPLICATE_REPORT,

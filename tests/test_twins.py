@@ -59,6 +59,7 @@ QUERIES = {
     "price_tier_mix_by_city": reports.price_tier_mix_by_city,
     "surface_tier_mix_by_type": reports.surface_tier_mix_by_type,
     "listing_counts_rollup": reports.listing_counts_rollup,
+    "district_price_trend_yoy": reports.district_price_trend_yoy,
     "raw_quality_report": quality.raw_quality_report,
     "quarantine_unparseable_raw_rows": quality.quarantine_unparseable_raw_rows,
     "file_duplicate_report": quality.file_duplicate_report,

@@ -103,14 +103,24 @@ def replace_above_with_group_median(
     limits: dict[str, float],
     by: Sequence[str],
     integral: bool = True,
+    large_domain: Sequence[str] = (),
 ) -> DataFrame:
     """Replace values above their limit with the exact median of the row's
     group, taken over all non-null values, the excessive ones included. A row
     with a NULL group key gets NULL where a replacement was due. Values
-    within the limit and NULLs stay."""
+    within the limit and NULLs stay.
+
+    Columns listed in ``large_domain`` (prices) take the bucketed exact
+    quantile path, which never holds a group's distinct values in one task;
+    the others use Spark's ``median``."""
     by = list(by)
-    stats = df.groupBy(*by).agg(*[small_domain_median(c).alias(f"_med_{c}") for c in limits])
-    out = join_stats(df, stats, by)
+    small = [c for c in limits if c not in large_domain]
+    out = df
+    if small:
+        out = join_stats(out, df.groupBy(*by).agg(*[small_domain_median(c).alias(f"_med_{c}") for c in small]), by)
+    for c in limits:
+        if c in large_domain:
+            out = join_stats(out, grouped_median(df, by, c, f"_med_{c}"), by)
     for c, lim in limits.items():
         med = F.col(f"_med_{c}")
         if integral:

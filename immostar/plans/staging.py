@@ -188,7 +188,7 @@ def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> Da
     typed = typed_listings_of(spark, data_dir).select(
         "annonce_id", "ville", "type_bien", "prix", "nb_chambres", "nb_salles_bain"
     )
-    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"])
+    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
     return out.select("annonce_id", "prix", "nb_chambres", "nb_salles_bain")
 
 
@@ -200,7 +200,7 @@ def outlier_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFram
     typed = typed_listings_of(spark, data_dir).select(
         "annonce_id", "ville", "type_bien", "prix", "nb_chambres", "nb_salles_bain"
     )
-    replaced = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"])
+    replaced = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
     cols = list(L.OUTLIER_LIMITS)
     both = typed.select("annonce_id", *cols).join(
         replaced.select("annonce_id", *[F.col(c).alias(f"_r_{c}") for c in cols]), "annonce_id"

@@ -262,3 +262,9 @@ def test_transform_operators(spark):
     d = spark.createDataFrame([("2024-3-31",), ("bad",)], "d string")
     parts = X.date_parts(X.parse_dates(d, "d"), "d", ("y", "m", "q")).collect()
     assert (parts[0].y, parts[0].m, parts[0].q) == (2024, 3, 1) and parts[1].y is None
+
+
+def test_replace_with_group_median_large_domain_path(spark):
+    df = spark.createDataFrame([(1, "g", 2), (2, "g", 3), (3, "g", 15), (4, None, 15), (5, None, None), (6, "h", 12)], "id int, k string, n long")
+    got = {r.id: r.n for r in replace_above_with_group_median(df, {"n": 10}, ["k"], large_domain=("n",)).collect()}
+    assert got == {1: 2, 2: 3, 3: 3, 4: None, 5: None, 6: 12}

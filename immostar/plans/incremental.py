@@ -91,7 +91,7 @@ def merge_history(wh: Warehouse, raw: DataFrame, table: str = "annonces_cumul",
 def incremental_stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw deliveries into staging one arrival quarter at a time;
     the result equals a full staging load."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "incremental_stage_listings")
     return merge_history(wh, read_raw_listings(spark, data_dir), period="quarter")
 
 
@@ -163,7 +163,7 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     are appended and existing surrogate keys stay. Returns the fact table."""
     from immostar.plans.jobs import publish_cleaned, publish_staging
 
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "incremental_star_refresh")
     base = spark.table(publish_features(read_clean_listings(spark, data_dir), wh).table)
     publish_star(base, wh)
     staged = spark.table(publish_staging(read_raw_listings(spark, data_dir), wh).table)

@@ -50,10 +50,11 @@ class StageReport:
     figures: dict = field(default_factory=dict)
 
 
-def warehouse_for(spark: SparkSession, source: str, root: str | None = None) -> Warehouse:
-    """A warehouse whose namespaces are tagged by the input's location, so
-    that runs over different inputs in one session do not share tables."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+def warehouse_for(spark: SparkSession, source: str, job: str = "", root: str | None = None) -> Warehouse:
+    """A warehouse whose namespaces are tagged by the input's location and the
+    job, so that runs over different inputs, or different jobs publishing
+    tables of the same name, never share tables in one session."""
+    tag = hashlib.sha1(f"{os.path.abspath(source)}|{job}".encode()).hexdigest()[:10]
     return Warehouse(spark, root or os.path.join(output_root(spark), "immostar", tag), tag=tag)
 
 
@@ -80,7 +81,7 @@ def publish_staging(raw: DataFrame, wh: Warehouse) -> StageReport:
 
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging table from the raw deliveries and return it."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "stage_listings")
     rep = publish_staging(read_raw_listings(spark, data_dir), wh)
     return spark.table(rep.table)
 
@@ -108,7 +109,7 @@ def publish_cleaned(staged: DataFrame, aliases: DataFrame, wh: Warehouse) -> Sta
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stage over the raw deliveries and return the cleaned
     listings as published."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "clean_listings")
     staged = L.first_line_per_listing(read_raw_listings(spark, data_dir))
     rep = publish_cleaned(staged, read_city_aliases(spark, data_dir), wh)
     return spark.table(rep.table)
@@ -126,7 +127,7 @@ def publish_features(clean: DataFrame, wh: Warehouse, as_of_year: int = L.DEFAUL
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of the cleaned listings, as published."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "engineer_features")
     rep = publish_features(read_clean_listings(spark, data_dir), wh)
     return spark.table(rep.table)
 
@@ -162,7 +163,7 @@ def publish_star(feat: DataFrame, wh: Warehouse) -> StageReport:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the star schema from the cleaned listings' features;
     returns the published fact rows."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "load_star_schema")
     feat = spark.table(publish_features(read_clean_listings(spark, data_dir), wh).table)
     return spark.table(publish_star(feat, wh).table)
 
@@ -185,6 +186,6 @@ def run_listings_to_star(
 def listings_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from the raw deliveries to the published star schema;
     returns the fact rows."""
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "listings_to_star")
     reports = run_listings_to_star(spark, read_raw_listings(spark, data_dir), read_city_aliases(spark, data_dir), wh)
     return spark.table(reports[-1].table)

@@ -82,7 +82,7 @@ def quarantine_unparseable_raw_rows(spark: SparkSession, data_dir: str) -> DataF
     flagged lines are returned."""
     from immostar.plans.jobs import warehouse_for
 
-    wh = warehouse_for(spark, data_dir)
+    wh = warehouse_for(spark, data_dir, "quarantine_unparseable_raw_rows")
     fq = wh.reload(quarantine_of(read_raw_stored(spark, data_dir), keep_raw=True), "quarantine", "lignes_illisibles")
     return spark.table(fq).select(
         "fichier", "ligne", "annonce_id", "recu_le", "mauvaise_date", "mauvais_prix", "mauvaise_surface"

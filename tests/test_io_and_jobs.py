@@ -82,3 +82,11 @@ def test_delivered_csv_files_read_back_as_raw_lines(spark, scratch_dir, sf0001):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert got.where(F.col("ligne") < 1).count() == 0
+
+
+def test_job_results_stay_apart_when_collected_later(spark, sf0001):
+    star_only = jobs.load_star_schema(spark, sf0001)
+    whole = jobs.listings_to_star(spark, sf0001)
+    clean_rows = spark.read.parquet(os.path.join(sf0001, "annonces_propres.parquet")).count()
+    assert star_only.count() == clean_rows
+    assert whole.count() != clean_rows

@@ -111,7 +111,7 @@ def test_incremental_staging_equals_full_load(spark, data_root):
 def test_star_refresh_keeps_keys_and_reproduces_features(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     fact = incremental.incremental_star_refresh(spark, data_dir)
-    wh = jobs.warehouse_for(spark, data_dir)
+    wh = jobs.warehouse_for(spark, data_dir, "incremental_star_refresh")
     base = star.star_of(reports.features_of(spark, data_dir))
     for name, (id_col, attrs) in incremental.DIMENSIONS.items():
         published = {tuple(r[a] for a in attrs): r[id_col] for r in wh.table("bi", name).collect()}

@@ -17,6 +17,7 @@ import json
 from pyspark.sql import SparkSession
 
 from immostar.plans import listings as L
+from immostar.session import configure_for_input
 from immostar.plans.jobs import run_listings_to_star
 from immostar.sources.catalog import OUTPUT_DIR_CONF, Warehouse
 from immostar.sources.listings import (
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("immostar").config(OUTPUT_DIR_CONF, args.out).getOrCreate()
+    configure_for_input(spark, args.raw)
     if args.csv:
         stored = read_delivered_csv(spark, args.raw)
     else:

@@ -13,7 +13,7 @@ from immostar.sources.catalog import checkpoint_root, output_root
 from immostar.sources.listings import RAW_STORED_SCHEMA
 
 # Files per micro-batch; lines of one file always arrive together.
-DEFAULT_FILES_PER_BATCH = 50
+DEFAULT_FILES_PER_BATCH = 128
 
 
 def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:

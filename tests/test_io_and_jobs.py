@@ -90,3 +90,14 @@ def test_job_results_stay_apart_when_collected_later(spark, sf0001):
     clean_rows = spark.read.parquet(os.path.join(sf0001, "annonces_propres.parquet")).count()
     assert star_only.count() == clean_rows
     assert whole.count() != clean_rows
+
+
+def test_shuffle_partitions_follow_input_size(spark, sf0001):
+    from immostar.session import MIB, input_bytes, shuffle_partitions_for
+
+    n = input_bytes(spark, [os.path.join(sf0001, "annonces_brutes.parquet")])
+    assert n > 0
+    assert shuffle_partitions_for(n) == 16
+    assert shuffle_partitions_for(100 * (1 << 40)) == 100_000
+    assert shuffle_partitions_for(64 * (1 << 30)) == 64 * 1024 * 4 // 256
+    assert MIB == 1 << 20

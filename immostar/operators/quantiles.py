@@ -124,11 +124,16 @@ def approx_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     relative_rank_error: float = 0.001,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Approximate quantiles per group with bounded memory (Greenwald-Khanna
     summaries merged map-side). Each result is a value of the group whose rank
-    is within ``relative_rank_error * n`` of the exact rank."""
+    is within ``relative_rank_error * n`` of the exact rank. With
+    ``count_col``, also the exact number of non-null values."""
     accuracy = int(round(1.0 / relative_rank_error))
     arr = F.percentile_approx(F.col(value), list(map(float, probs)), accuracy)
-    out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(arr.alias("_q"))
-    return out.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    aggs = [arr.alias("_q")]
+    if count_col:
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    out = df.where(F.col(value).isNotNull()).groupBy(*by).agg(*aggs)
+    return out.select(*by, *([count_col] if count_col else []), *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

@@ -325,15 +325,12 @@ def district_price_trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles_by_city_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of price per city, type and
-    kind, with bounded memory per group."""
+    kind, with bounded memory per group (rank error at most 0.1% of n)."""
     df = read_clean_listings(spark, data_dir).select("ville", "type_bien", "transaction", "prix")
     df = df.where(F.col("ville").isNotNull() & F.col("type_bien").isNotNull() & F.col("transaction").isNotNull())
     by = ["ville", "type_bien", "transaction"]
-    q = df.where(F.col("prix").isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("prix", [0.5, 0.9], 1000).alias("_q"),
-    )
-    return q.select(*by, "n", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90"))
+    q = approx_quantiles(df, by, "prix", [0.5, 0.9], ["p50", "p90"], relative_rank_error=0.001, count_col="n")
+    return q.select(*by, "n", F.col("p50").cast("long").alias("p50"), F.col("p90").cast("long").alias("p90"))
 
 
 def approx_median_price_m2_of(feat: DataFrame) -> DataFrame:
@@ -341,9 +338,7 @@ def approx_median_price_m2_of(feat: DataFrame) -> DataFrame:
     rows = feat.select(*by, "prix_m2").where(
         F.col("ville").isNotNull() & F.col("transaction").isNotNull() & F.col("prix_m2").isNotNull()
     )
-    q = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("prix_m2", 0.5, 1000).alias("mediane_approx")
-    )
+    q = approx_quantiles(rows, by, "prix_m2", [0.5], ["mediane_approx"], relative_rank_error=0.001, count_col="n")
     return q.select(*by, "n", F.col("mediane_approx").cast("long").alias("mediane_approx"))
 
 

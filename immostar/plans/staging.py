@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from immostar.functions.dates import parse_ymd
 from immostar.functions.numbers import parse_plain_decimal, round_half_even_long
-from immostar.functions.text import normalize_text
 from immostar.operators.impute import replace_above_with_group_median
 from immostar.operators.profile import (
     count_duplicate_keys,

@@ -9,6 +9,7 @@ Outputs live under a :class:`~immostar.sources.catalog.Warehouse` root (by
 default the session's ``immostar.output.dir`` or warehouse folder):
 
 * ``staging_<tag>.annonces`` - one row per listing id (13 raw columns);
+* ``cleaned_<tag>.annonces_imputees`` - typed and imputed rows before the bounds;
 * ``cleaned_<tag>.annonces`` and the CSV export ``<root>/exports/annonces_propres``;
 * ``cleaned_<tag>.rapport_aberrants`` - the interquartile outlier report;
 * ``features_<tag>.annonces`` and ``<root>/exports/annonces_features``;
@@ -93,8 +94,11 @@ def publish_cleaned(staged: DataFrame, aliases: DataFrame, wh: Warehouse) -> Sta
     """Type and impute, report interquartile outliers over the imputed rows
     (before the bounds), then publish the rows inside the bounds as a table
     and as a CSV export."""
-    ensure_checkpoint_dir(staged.sparkSession)
-    imputed = L.imputed_listings(L.typed_listings(staged, aliases)).checkpoint(eager=True)
+    # The imputed rows (before the bounds) are written once as a table: the
+    # outlier report and the cleaned rows both read it, and it keeps the
+    # statistics' input for audit.
+    spark = staged.sparkSession
+    imputed = spark.table(wh.reload(L.imputed_listings(L.typed_listings(staged, aliases)), "cleaned", "annonces_imputees"))
     report = iqr_report(imputed, L.OUTLIER_COLUMNS)
     total = iqr_total(report)
     t = total.first()

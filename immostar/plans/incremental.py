@@ -146,7 +146,7 @@ def refresh_star(feat: DataFrame, wh: Warehouse) -> dict[str, int]:
     if check_primary_key(feat.select("annonce_id"), ["annonce_id"]).limit(1).count():
         raise ValidationError("new listings have missing or repeated ids; fact left unchanged")
     new_rows = feat.join(spark.table(fact_fq).select("annonce_id"), "annonce_id", "left_anti")
-    fact = S.fact_of_dims(new_rows, dims).checkpoint(eager=True)
+    fact = spark.table(wh.reload(S.fact_of_dims(new_rows, dims), "bi", "fact_annonces_nouvelles"))
     for fk, dim in zip(S.FACT_KEYS, STAR_TABLES[:4]):
         if check_foreign_keys(fact, fk, dims[dim]).limit(1).count():
             raise ValidationError(f"{fk} has no row in {dim}; fact left unchanged")

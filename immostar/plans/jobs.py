@@ -155,8 +155,9 @@ def publish_star(feat: DataFrame, wh: Warehouse) -> StageReport:
     for name in STAR_TABLES[:4]:
         fq = wh.reload(star[name], "bi", name)
         dims[name] = spark.table(fq)
-    ensure_checkpoint_dir(spark)
-    fact = S.fact_of_dims(feat, dims).checkpoint(eager=True)
+    # The fact rows are written once to a pending table; the key checks read
+    # it, and only then is it published.
+    fact = spark.table(wh.reload(S.fact_of_dims(feat, dims), "bi", "fact_annonces_en_attente"))
     for fk, dim in zip(S.FACT_KEYS, STAR_TABLES[:4]):
         if check_foreign_keys(fact, fk, dims[dim]).limit(1).count():
             raise ValidationError(f"{fk} has no row in {dim}; fact left unchanged")

@@ -11,7 +11,8 @@ default the session's ``immostar.output.dir`` or warehouse folder):
 * ``staging_<tag>.annonces`` - one row per listing id (13 raw columns);
 * ``cleaned_<tag>.annonces_imputees`` - typed and imputed rows before the bounds;
 * ``cleaned_<tag>.annonces`` and the CSV export ``<root>/exports/annonces_propres``;
-* ``cleaned_<tag>.rapport_aberrants`` - the interquartile outlier report;
+* ``cleaned_<tag>.rapport_aberrants`` and ``rapport_aberrants_total`` - the
+  interquartile outlier report per column and its total;
 * ``features_<tag>.annonces`` and ``<root>/exports/annonces_features``;
 * ``bi_<tag>.dim_date``, ``dim_location``, ``dim_bien``, ``dim_transaction``
   and ``fact_annonces``.
@@ -99,12 +100,11 @@ def publish_cleaned(staged: DataFrame, aliases: DataFrame, wh: Warehouse) -> Sta
     # statistics' input for audit.
     spark = staged.sparkSession
     imputed = spark.table(wh.reload(L.imputed_listings(L.typed_listings(staged, aliases)), "cleaned", "annonces_imputees"))
-    report = iqr_report(imputed, L.OUTLIER_COLUMNS)
-    total = iqr_total(report)
+    report = spark.table(wh.reload(iqr_report(imputed, L.OUTLIER_COLUMNS), "cleaned", "rapport_aberrants"))
+    total = spark.table(wh.reload(iqr_total(report), "cleaned", "rapport_aberrants_total"))
     t = total.first()
     figures = {"outliers_total": t.total, "n_lignes": t.n_lignes, "pct": t.pct}
     log.info("cleaning: %s", figures)
-    wh.reload(report, "cleaned", "rapport_aberrants")
     fq = wh.reload(L.within_bounds(imputed), "cleaned", "annonces")
     sink_csv(wh.spark.table(fq), os.path.join(wh.root, "exports", "annonces_propres"))
     return StageReport("cleaning", fq, figures)

@@ -8,6 +8,7 @@ merged, so a stopped run resumes at the first unmerged batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,50 +42,70 @@ MERGED_FILES_SCHEMA = T.StructType(
 STAGING_SCHEMA = T.StructType([f for f in RAW_TYPED_SCHEMA.fields if f.name in L.LISTING_COLUMNS])
 
 
-def merge_raw_batch(wh: Warehouse, batch: DataFrame, batch_id: str, table: str = "annonces_cumul") -> int:
+def merge_raw_batch(wh: Warehouse, batch: DataFrame, batch_id: str, table: str = "annonces_cumul") -> None:
     """Insert-only merge of one batch of raw lines (typed as read) into a
     staging table: files already merged are skipped, each unseen id is
     inserted with its first line in file order within the batch, staged ids
     keep their row. The merged files are recorded after the rows, so a
-    replay after a stop in between inserts nothing twice. Returns the
-    number of inserted ids."""
+    replay after a stop in between inserts nothing twice. Two jobs: the
+    insert (files are listed when it is planned, so it reads the table as
+    it was before the batch) and the file record."""
     spark = wh.spark
     fq = wh.ensure_table("staging", table, STAGING_SCHEMA)
     log_fq = wh.ensure_table("staging", f"{table}_fichiers", MERGED_FILES_SCHEMA)
     fresh = batch.join(spark.table(log_fq).select("fichier"), "fichier", "left_anti")
     firsts = L.first_line_per_listing(fresh)
     new = firsts.join(spark.table(fq).select("annonce_id"), "annonce_id", "left_anti")
-    ensure_checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    inserted = new.count()
-    if inserted:
-        new.select(*STAGING_SCHEMA.fieldNames()).write.insertInto(fq)
+    new.select(*STAGING_SCHEMA.fieldNames()).write.insertInto(fq)
     files = fresh.groupBy("fichier").agg(F.min("recu_le").alias("recu_le")).withColumn("lot", F.lit(batch_id))
     files.select("fichier", "recu_le", "lot").write.insertInto(log_fq)
     spark.catalog.refreshTable(fq)
     spark.catalog.refreshTable(log_fq)
-    return inserted
+
+
+PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def _period_bounds(start: dt.date, period: str) -> tuple[int, int]:
+    """UTC epoch seconds of the period's first instant and of the next
+    period's first instant."""
+    months = start.year * 12 + start.month - 1 + PERIOD_MONTHS[period]
+    end = dt.date(months // 12, months % 12 + 1, 1)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def secs(d: dt.date) -> int:
+        return int((dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) - epoch).total_seconds())
+
+    return secs(start), secs(end)
 
 
 def merge_history(wh: Warehouse, raw: DataFrame, table: str = "annonces_cumul", period: str = "month") -> DataFrame:
     """Replay a history of deliveries batch by batch, one batch per arrival
     ``period`` (``"month"``, ``"quarter"`` or ``"year"``, UTC), oldest first.
-    Batches whose files are all merged already are skipped, so a stopped
-    replay resumes where it stopped."""
+    Each batch is selected with a plain range on ``recu_le``, which the
+    parquet reader applies, so a batch only types its own lines. Batches
+    whose files are all merged already are skipped, so a stopped replay
+    resumes where it stopped."""
     spark = wh.spark
-    lot = F.date_format(F.trunc(utc_date("recu_le"), period), "yyyy-MM")
     wh.ensure_table("staging", table, STAGING_SCHEMA)
     log_fq = wh.ensure_table("staging", f"{table}_fichiers", MERGED_FILES_SCHEMA)
     merged = spark.table(log_fq).select("fichier")
-    # One row per pending batch: a list bounded by the calendar.
-    pending = [
-        r.lot
-        for r in raw.join(merged, "fichier", "left_anti").select(lot.alias("lot")).distinct().orderBy("lot").collect()
+    # One row per pending period: a list bounded by the calendar.
+    starts = [
+        r.debut
+        for r in raw.join(merged, "fichier", "left_anti")
+        .select(F.trunc(utc_date("recu_le"), period).alias("debut"))
+        .distinct()
+        .orderBy("debut")
+        .collect()
     ]
-    tagged = raw.withColumn("_lot", lot)
-    for b in pending:
-        n = merge_raw_batch(wh, tagged.where(F.col("_lot") == b).drop("_lot"), b, table)
-        log.info("merged batch %s: %d new ids", b, n)
+    for start in starts:
+        lo, hi = _period_bounds(start, period)
+        batch = raw.where(
+            (F.col("recu_le") >= F.timestamp_seconds(F.lit(lo))) & (F.col("recu_le") < F.timestamp_seconds(F.lit(hi)))
+        )
+        merge_raw_batch(wh, batch, start.strftime("%Y-%m"), table)
+        log.info("merged batch %s", start)
     return spark.table(f"{wh.namespace('staging')}.{table}")
 
 

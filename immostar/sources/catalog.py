@@ -58,6 +58,9 @@ class Warehouse:
         self.spark = spark
         self.root = root or output_root(spark)
         self.tag = tag
+        # Tables this object has created or checked: later calls skip the
+        # catalog round trips.
+        self._known: set[str] = set()
 
     def namespace(self, namespace: str) -> str:
         """Catalog namespace, suffixed with the warehouse's tag if it has one."""
@@ -82,6 +85,8 @@ class Warehouse:
         ns = self.namespace(namespace)
         fq = f"{ns}.{name}"
         path = self.path(namespace, name)
+        if fq in self._known:
+            return fq
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
         loc = self._location(fq)
         if loc is not None and loc.removeprefix("file:").rstrip("/") != path.removeprefix("file:").rstrip("/"):
@@ -90,6 +95,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {fq} ({_ddl(schema)}) USING parquet{part} LOCATION '{path}'"
         )
+        self._known.add(fq)
         return fq
 
     def reload(self, df: DataFrame, namespace: str, name: str) -> str:

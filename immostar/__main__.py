@@ -39,7 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     star.add_argument("--as-of-year", type=int, default=L.DEFAULT_AS_OF_YEAR)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("immostar").config(OUTPUT_DIR_CONF, args.out).getOrCreate()
+    spark = (
+        SparkSession.builder.appName("immostar")
+        .config("spark.ui.enabled", "false")
+        .config(OUTPUT_DIR_CONF, args.out)
+        .getOrCreate()
+    )
     configure_for_input(spark, args.raw)
     if args.csv:
         stored = read_delivered_csv(spark, args.raw)

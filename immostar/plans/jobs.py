@@ -15,7 +15,11 @@ default the session's ``immostar.output.dir`` or warehouse folder):
   interquartile outlier report per column and its total;
 * ``features_<tag>.annonces`` and ``<root>/exports/annonces_features``;
 * ``bi_<tag>.dim_date``, ``dim_location``, ``dim_bien``, ``dim_transaction``
-  and ``fact_annonces``.
+  and ``fact_annonces`` (staged first as ``fact_annonces_en_attente`` for the
+  key checks).
+
+The ``<tag>`` names the input and the job, so different jobs over the same
+input never overwrite each other's tables.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Parquet-backed catalog tables.
 
 Tables are external parquet tables at ``<root>/<namespace>/<name>`` and are
-registered in the session catalog under ``<namespace>.<name>``. Because the
+registered in the session catalog under ``<namespace>_<tag>.<name>`` (or
+``<namespace>.<name>`` for an untagged warehouse). Because the
 data lives at a known path, a new session (or another cluster) finds the same
 table again, and a reload replaces its contents with ``INSERT OVERWRITE``.
 Parquet tables cannot enforce keys, so jobs validate keys before they write.

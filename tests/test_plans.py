@@ -28,3 +28,20 @@ def test_plan_is_native(spark, sf0001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, f"{name}: {node}"
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, sf0001):
+    from immostar.plans.staging import staged_listings
+
+    plan = staged_listings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    exch = max(i for i, ln in enumerate(lines) if "Exchange" in ln)
+    part = max(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and "Partial" in ln)
+    assert part > exch, "the partial limit runs below (before) the shuffle"
+
+
+def test_price_quantiles_do_not_hold_groups(spark, sf0001):
+    from immostar.plans.staging import raw_price_stats_by_transaction
+
+    plan = raw_price_stats_by_transaction(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile(" not in plan and "median(" not in plan

@@ -20,7 +20,6 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
     )

@@ -124,7 +124,6 @@ def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
         .option("emptyValue", "")
         .csv(paths)
         .select(

@@ -44,7 +44,11 @@ def _insert_new_ids(spark: SparkSession, rows: DataFrame, path: str) -> None:
     from immostar.streaming.deliveries import path_exists
 
     if path_exists(spark, path):
-        seen = spark.read.schema(rows.schema).parquet(path).select("annonce_id")
+        # Probe the published ids with this batch's ids (small, bounded by the
+        # micro-batch) so the history is scanned without being shuffled; only
+        # the ids that collide come back for the anti-join.
+        batch_ids = rows.select("annonce_id").distinct()
+        seen = spark.read.schema(rows.schema).parquet(path).select("annonce_id").join(batch_ids, "annonce_id", "left_semi")
         rows = rows.join(seen, "annonce_id", "left_anti")
     rows.write.mode("append").parquet(path)
 

@@ -56,9 +56,9 @@ def _insert_new_ids(spark: SparkSession, rows: DataFrame, path: str) -> None:
 def stage_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                           files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """Stage each listing id once, with its first line in file order. Each
-    micro-batch keeps its first line per id (an aggregate combined map-side,
-    so a hot id costs one row per task) and inserts the ids the staging
-    folder does not hold yet."""
+    micro-batch keeps its first line per id (a window group limit applied
+    before the shuffle, so a hot id costs one row per task) and inserts the
+    ids the staging folder does not hold yet."""
     from immostar.plans.listings import first_line_per_listing
 
     paths = paths or StreamPaths(spark, landing_dir, "stage_listings")

@@ -48,7 +48,8 @@ def iqr_report(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     input). Columns whose values are all NULL report NULL fences and 0."""
     long = _long_form(df, cols)
     bounds = iqr_bounds(df, cols, k)
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "colonne string, _pos int")
+    # Every checked column gets a row, even one whose values are all NULL.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "colonne string")
     # The fences table has one row per checked column, so broadcasting it is bounded.
     flagged = long.join(F.broadcast(bounds.select("colonne", "borne_basse", "borne_haute")), "colonne", "left")
     outside = (F.col("_v") < F.col("borne_basse")) | (F.col("_v") > F.col("borne_haute"))
@@ -69,8 +70,7 @@ def iqr_report(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
         n_ab.alias("n_aberrants"),
         n_lignes.alias("n_lignes"),
         F.when(n_lignes > 0, F.lit(100.0) * n_ab / n_lignes).alias("pct"),
-        "_pos",
-    ).orderBy("_pos").drop("_pos")
+    )
 
 
 def iqr_total(report: DataFrame) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Connected components of items linked through shared keys.
+"""Connected components of links, or of items that share keys.
 
-Items that share a key are linked; components are the transitive closure.
-The graph is kept bipartite (item -- key) instead of materialising item
-pairs, so a key shared by a million items costs a million memberships, not
-a trillion edges. Labels converge by alternating two aggregations:
+Links are contracted to stars: in turn, every node passes its smallest
+neighbour to its larger neighbours, then to its smaller ones. Chains shorten
+by about half each time, so the number of steps grows with the logarithm of
+the longest chain. The loop ends only when no link changes.
 
-* each key takes the smallest label among its members;
-* each item takes the smallest label among its keys (and its own).
-
-Every round is two shuffles on the membership table; the loop stops when no
-label changes (about the component diameter in rounds). Labels are
-checkpointed to the session's reliable checkpoint folder each round, which
-cuts the lineage and survives lost executors.
+A popular node or key costs its number of links, never pairs of neighbours:
+the smallest neighbour is an aggregate that combines before the shuffle, and
+the join that hands it back can be split where one node is hot.
 """
 
 from __future__ import annotations
@@ -19,33 +15,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.sources.catalog import ensure_checkpoint_dir
-
-
-def connected_components(memberships: DataFrame, item: str, key: str, max_rounds: int = 10_000) -> DataFrame:
-    """``memberships`` has one row per (item, key). Returns one row per item
-    that has a membership: ``item``, ``component`` (the smallest item of its
-    component in the column's sort order) and ``size``."""
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = memberships.select(F.col(item).alias("_i"), F.col(key).alias("_k")).where(
-        F.col("_i").isNotNull() & F.col("_k").isNotNull()
-    ).distinct()
-    # Keys with a single member link nothing.
-    shared = m.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k")
-    m = m.join(shared, "_k", "left_semi").checkpoint(eager=True)
-    labels = m.select("_i").distinct().select("_i", F.col("_i").alias("_c")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = m.join(labels, "_i").groupBy("_k").agg(F.min("_c").alias("_kc"))
-        item_min = m.join(key_min, "_k").groupBy("_i").agg(F.min("_kc").alias("_nc"))
-        nxt = (
-            labels.join(item_min, "_i", "left")
-            .select("_i", F.least(F.col("_c"), F.coalesce(F.col("_nc"), F.col("_c"))).alias("_c"), (F.col("_nc") < F.col("_c")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.select("_i", "_c")
-        if not moved:
+from immostar.sources.scratch import stored
+
+
+def _summary(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_a", "_b").cast("decimal(38,0)"))).first())
+
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``links`` has one row for each link between ``a`` and ``b``. Returns
+    ``node`` and ``component`` (the smallest node it reaches) for every node
+    with a link to another."""
+    pairs = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("_a"), F.least(a, b).alias("_b")).distinct()
+    pairs = stored(pairs, "links")
+    before = _summary(pairs)
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+        least = both.groupBy("_a").agg(F.min("_b").alias("_m")).select("_a", F.least("_a", "_m").alias("_m"))
+        larger = both.join(least, "_a").where(F.col("_b") > F.col("_a")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct()
+        least = larger.groupBy("_a").agg(F.min("_b").alias("_m"))
+        smaller = larger.join(least, "_a").where(F.col("_b") != F.col("_m")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
+        pairs = stored(smaller.unionByName(least.select("_a", F.col("_m").alias("_b"))).distinct(), "links")
+        after = _summary(pairs)
+        if after == before:
             break
-    sizes = labels.groupBy("_c").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "_c").select(F.col("_i").alias(item), F.col("_c").alias("component"), "size")
+        before = after
+    return pairs.select(F.col("_a").alias("node"), F.col("_b").alias("component")).unionByName(
+        pairs.select(F.col("_b").alias("node"), F.col("_b").alias("component")).distinct()
+    )
+
+
+def connected_components(memberships: DataFrame, item: str, key: str) -> DataFrame:
+    """``memberships`` has one row per (item, key); items that share a key are
+    linked. Returns one row per item that shares a key with another: ``item``,
+    ``component`` (the smallest item of its component in the column's sort
+    order) and ``size``."""
+    m = memberships.select(F.col(item).alias("_i"), F.col(key).alias("_k")).where(F.col("_i").isNotNull() & F.col("_k").isNotNull())
+    first = m.groupBy("_k").agg(F.min("_i").alias("_f"), F.max("_i").alias("_l")).where(F.col("_f") != F.col("_l")).drop("_l")
+    found = stored(link_components(m.join(first, "_k"), "_i", "_f"), "components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias(item), "component", "size")

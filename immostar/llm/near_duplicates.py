@@ -18,6 +18,12 @@ A list is scanned in two steps, so a group of near copies costs its size and
 not its square. First each member is compared with the list's first. Then, in
 lists whose members are still in different components, the pairs across
 components are compared. Pairs within a component can add nothing to it.
+
+Documents that merely share passages, and distant members of a family of
+copies, meet in lists too. Each set carries a sketch: four bits of each of its
+480 sampled shingles. Sets at a similarity of 0.75 have 367 equal ones on
+average, and fewer than 324 in less than 1 case of 100,000; such pairs are not
+compared.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.llm.tables import documents
@@ -39,8 +45,9 @@ from immostar.sources.scratch import stored
 SHINGLE = 5
 PERCENT = 75
 SUBSET = 3
-LISTS = 60
-GROUP = 5
+LISTS = 80
+GROUP = 6
+LEAST_EQUAL = 324
 
 _FACTORS = (mixed(np.arange(1, LISTS * GROUP + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -72,30 +79,43 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(span_hashes(own, begin, begin + n)) if n else np.empty(0, np.uint64)
 
 
-def _keys(sets: list[np.ndarray]) -> list[np.ndarray]:
+def _samples(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest shingle of each set by each hash function."""
+    filled = [i for i, s in enumerate(sets) if len(s)]
+    out = np.zeros((len(sets), len(_FACTORS)), np.uint32)
+    if filled:
+        starts = np.cumsum([0, *(len(sets[i]) for i in filled[:-1])])
+        values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+        for k, factor in enumerate(_FACTORS):
+            out[filled, k] = np.minimum.reduceat(values * factor, starts)
+    return out
+
+
+def _keys(sets: list[np.ndarray], samples: np.ndarray) -> list[np.ndarray]:
     """The keys under which each set is listed."""
-    out: list[list[np.ndarray]] = [[] for _ in sets]
-    large = [i for i, s in enumerate(sets) if len(s) > SMALL]
-    if large:
-        starts = np.cumsum([0, *(len(sets[i]) for i in large[:-1])])
-        values = (np.concatenate([sets[i] for i in large]) >> np.uint64(32)).astype(np.uint32)
-        keys = np.empty((len(large), LISTS), np.uint64)
-        for k in range(LISTS):
-            key = np.full(len(large), k + 1, np.uint64)
-            for factor in _FACTORS[k * GROUP : (k + 1) * GROUP]:
-                key = mixed(key ^ np.minimum.reduceat(values * factor, starts).astype(np.uint64))
-            keys[:, k] = key
-        for i, row in zip(large, keys):
-            out[i].append(row)
-    for i, s in enumerate(sets):
+    keys = np.tile(np.arange(1, LISTS + 1, dtype=np.uint64), (len(sets), 1))
+    for k in range(GROUP):
+        keys = mixed(keys ^ samples[:, k::GROUP])
+    out = []
+    for s, own in zip(sets, keys):
+        parts = [own] if len(s) > SMALL else [own[:0]]
         if SUBSET <= len(s) <= SMALL * 100 // PERCENT:  # the partners of small sets list subsets too
             chosen = np.array(list(combinations(s[: _prefix(len(s))].tolist(), SUBSET)), np.uint64)
-            out[i].append(mixed(mixed(mixed(chosen[:, 0]) ^ chosen[:, 1]) ^ chosen[:, 2]))
-    return [np.concatenate(x) if x else np.empty(0, np.uint64) for x in out]
+            parts.append(mixed(mixed(mixed(chosen[:, 0]) ^ chosen[:, 1]) ^ chosen[:, 2]))
+        out.append(np.concatenate(parts))
+    return out
+
+
+def _sketches(samples: np.ndarray) -> pa.Array:
+    """Four bits of each sample, sixteen samples in a long."""
+    bits = (mixed(samples) & np.uint64(15)).astype(np.uint8)
+    longs = (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
+    return pa.FixedSizeListArray.from_arrays(pa.array(longs.ravel()), longs.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """``doc_id``, set size ``n``, a 128-bit digest of the set, and its keys."""
+    """``doc_id``, set size ``n``, a 128-bit digest of the set, its sketch
+    and its keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,16 +124,17 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 sets.append(own)
                 held += len(own)
                 if held > 200_000 or i + 1 == len(ids):
-                    keys = _keys(sets)
+                    samples = _samples(sets)
+                    keys = _keys(sets, samples)
                     counts = np.cumsum([0, *map(len, keys)])
                     digests = [[int(x.sum()) for x in (own, mixed(own ^ np.uint64(SHINGLE)))] for own in sets]
                     one, two = signed(np.array(digests, np.uint64).reshape(-1, 2).T.copy())
                     listed = pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(signed(np.concatenate(keys))))
-                    yield pa.RecordBatch.from_arrays([ids.slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), listed], ["doc_id", "n", "one", "two", "keys"])
+                    yield pa.RecordBatch.from_arrays([ids.slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), _sketches(samples), listed], ["doc_id", "n", "one", "two", "sketch", "keys"])
                     at, sets, held = at + len(sets), [], 0
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"doc_id {kind}, n long, one long, two long, keys array<long>")
+    return docs.mapInArrow(profile, f"doc_id {kind}, n long, one long, two long, sketch array<long>, keys array<long>")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,9 +154,16 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _close(n: str, m: str):
-    """Sizes that allow a link at all."""
-    return F.lit(100) * F.least(n, m) >= F.lit(PERCENT) * F.greatest(n, m)
+#: The lowest of each four bits is set if any of them is.
+_ANY_OF_FOUR = "{x} | shiftrightunsigned({x}, 1) | shiftrightunsigned({x}, 2) | shiftrightunsigned({x}, 3)"
+
+
+def _close(n: str, m: str, sketch: str, other: str) -> Column:
+    """Whether sizes and sketches of two sets allow a link."""
+    sizes = F.lit(100) * F.least(n, m) >= F.lit(PERCENT) * F.greatest(n, m)
+    words = range(LISTS * GROUP // 16)
+    unequal = " + ".join(f"bit_count(({_ANY_OF_FOUR}) & {int('1' * 16, 16)}L)".format(x=f"({sketch}[{k}] ^ {other}[{k}])") for k in words)
+    return sizes & (F.expr(unequal) <= LISTS * GROUP - LEAST_EQUAL)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -148,24 +176,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     profiles = stored(_profiles(docs), "profiles")
     listed = profiles.where(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-    sets = listed.groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.any_value("n").alias("n"), F.any_value("keys").alias("keys"))
-    rows = stored(sets.select("id", "n", F.explode("keys").alias("key")), "inverted-lists")
-
-    firsts = rows.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).where(F.col("first.id") < F.col("last"))
-    shared = stored(rows.join(firsts.select("key", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")), "key"), "shared-lists")
-    texts = stored(docs.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-
-    pairs = shared.where((F.col("id") != F.col("first")) & _close("n", "first_n")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    sets = listed.groupBy("one", "two").agg(F.min("doc_id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("keys").alias("keys"))
+    sets = stored(sets, "distinct-sets")
+    rows = sets.select("id", F.explode("keys").alias("key"))
+
+    firsts = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last")).drop("last")
+    shared = stored(rows.join(firsts, "key"), "shared-lists")
+    listed_ids = shared.select(F.col("id").alias("doc_id")).distinct()
+    texts = stored(docs.join(listed_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    marks = stored(sets.select("id", "n", "sketch").join(listed_ids, F.col("id") == F.col("doc_id"), "left_semi"), "sketches")
+    marks_of = lambda side: marks.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    allowed = _close("n_a", "n_b", "sketch_a", "sketch_b")
+
+    pairs = shared.where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = pairs.join(marks_of("b"), "b").join(marks_of("a"), "a").where(allowed).select("a", "b")
     links = stored(_linked(pairs, texts), "links-to-first")
 
     groups = stored(link_components(links, "a", "b"), "groups")
-    labelled = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "n", "first", F.coalesce("component", "id").alias("component"))
+    labelled = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "first", F.coalesce("component", "id").alias("component"))
     labelled = stored(labelled, "labelled-lists")
     open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = labelled.join(open_lists, "key")
-    left = rest.where(F.col("id") != F.col("first")).select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = rest.where(F.col("id") != F.col("first")).select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    across = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _close("n_a", "n_b")).select("a", "b").distinct()
+    rest = stored(labelled.where(F.col("id") != F.col("first")).join(open_lists, "key").join(marks, "id"), "open-lists")
+    side = lambda name: rest.select("key", F.col("id").alias(name), F.col("component").alias(f"c_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    across = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & allowed).select("a", "b").distinct()
     links = links.unionByName(_linked(across, texts))
 
     same = listed.select("doc_id", "one", "two").join(sets.select("one", "two", "id"), ["one", "two"]).where(F.col("id") < F.col("doc_id")).select(F.col("id").alias("a"), F.col("doc_id").alias("b"))

@@ -6,8 +6,8 @@ by about half each time, so the number of steps grows with the logarithm of
 the longest chain. The loop ends only when no link changes.
 
 A popular node or key costs its number of links, never pairs of neighbours:
-the smallest neighbour is an aggregate that combines before the shuffle, and
-the join that hands it back can be split where one node is hot.
+the smallest neighbour is an aggregate that combines before the shuffle. It is
+written before it is joined back, so that Spark can split a hot node's rows.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     while before[0]:
         both = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
         least = both.groupBy("_a").agg(F.min("_b").alias("_m")).select("_a", F.least("_a", "_m").alias("_m"))
-        larger = both.join(least, "_a").where(F.col("_b") > F.col("_a")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct()
-        least = larger.groupBy("_a").agg(F.min("_b").alias("_m"))
+        larger = both.join(stored(least, "least-neighbours"), "_a").where(F.col("_b") > F.col("_a")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct()
+        larger = stored(larger, "links-to-larger")
+        least = stored(larger.groupBy("_a").agg(F.min("_b").alias("_m")), "least-neighbours")
         smaller = larger.join(least, "_a").where(F.col("_b") != F.col("_m")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
         pairs = stored(smaller.unionByName(least.select("_a", F.col("_m").alias("_b"))).distinct(), "links")
         after = _summary(pairs)

@@ -15,8 +15,9 @@ edge form a path.
    they cover words.
 
 Keys are pairs of 64-bit hashes (edge and path, edge and window). Aggregates
-combine before the shuffle and joins may be split, so a passage in a third of
-all documents is no single task's work.
+combine before the shuffle. They are written before they are joined back,
+because Spark splits a hot key only in a join of two plain shuffles. So a
+passage in a third of all documents is no single task's work.
 """
 
 from __future__ import annotations
@@ -75,11 +76,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, edge: int = EDGE) -> D
 
     paths = stored(docs.mapInArrow(trace, f"doc_id {kind}, edge long, path long, start long, stop long"), "paths")
     edges = paths.groupBy("edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("path") != F.max("path")).alias("branches"))
-    shared = stored(paths.join(edges.where(F.col("first") < F.col("last")).drop("last"), "edge"), "shared-paths")
+    edges = stored(edges.where(F.col("first") < F.col("last")).drop("last"), "shared-edges")
+    shared = stored(paths.join(edges, "edge"), "shared-paths")
     compact = shared.where(~F.col("branches") & (F.col("doc_id") > F.col("first"))).select("doc_id", "start", "stop")
 
     forks = shared.where("branches").drop("first", "branches")
-    origins = forks.groupBy("edge", "path").agg(F.min("doc_id").alias("origin"))
+    origins = stored(forks.groupBy("edge", "path").agg(F.min("doc_id").alias("origin")), "path-origins")
     forks = stored(forks.join(origins, ["edge", "path"]), "branching-paths")
     copies = forks.where(F.col("doc_id") > F.col("origin")).select("doc_id", "start", "stop")
 
@@ -105,6 +107,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, edge: int = EDGE) -> D
 
     windows = stored(docs.join(open_paths, "doc_id").mapInArrow(unfold, f"doc_id {kind}, edge long, window long, start long"), "windows")
     sources = windows.groupBy("edge", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(F.col("first") < F.col("last")).drop("last")
+    sources = stored(sources, "window-sources")
     single = windows.join(sources, ["edge", "window"]).where(F.col("doc_id") > F.col("first")).select("doc_id", "start", (F.col("start") + window).alias("stop"))
     return compact.unionByName(copies).unionByName(single)
 

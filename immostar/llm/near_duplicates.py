@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = sets.select("id", F.explode("keys").alias("key"))
 
     firsts = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last")).drop("last")
-    shared = stored(rows.join(firsts, "key"), "shared-lists")
+    shared = stored(rows.join(stored(firsts, "first-of-lists"), "key"), "shared-lists")
     listed_ids = shared.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.join(listed_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     marks = stored(sets.select("id", "n", "sketch").join(listed_ids, F.col("id") == F.col("doc_id"), "left_semi"), "sketches")
@@ -196,9 +196,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "first", F.coalesce("component", "id").alias("component"))
     labelled = stored(labelled, "labelled-lists")
     open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = stored(labelled.where(F.col("id") != F.col("first")).join(open_lists, "key").join(marks, "id"), "open-lists")
-    side = lambda name: rest.select("key", F.col("id").alias(name), F.col("component").alias(f"c_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    across = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & allowed).select("a", "b").distinct()
+    rest = stored(labelled.where(F.col("id") != F.col("first")).join(open_lists, "key").drop("first"), "open-lists")
+    own_lists = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as a set has keys at most
+    rest = stored(rest.join(marks.join(own_lists, "id"), "id"), "open-lists-with-sketches")
+    side = lambda name: rest.select("key", F.col("id").alias(name), F.col("component").alias(f"c_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"), F.col("keys").alias(f"keys_{name}"))
+    # A pair that shares several lists is taken from the one with the smallest key.
+    once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
+    across = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & allowed & once).select("a", "b")
     links = links.unionByName(_linked(across, texts))
 
     same = listed.select("doc_id", "one", "two").join(sets.select("one", "two", "id"), ["one", "two"]).where(F.col("id") < F.col("doc_id")).select(F.col("id").alias("a"), F.col("doc_id").alias("b"))

@@ -163,15 +163,16 @@ def fill_forward_backward(
     (first) present value of the ranges before (after) it - one row per
     range."""
     order = [F.col(c) for c in order_by]
+    back = [c.desc() for c in order]  # a running frame; one to the end would be read anew for each row
     if partition_by:
         fwd = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        bwd = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-        return df.withColumn(col, F.coalesce(F.last(col, True).over(fwd), F.first(col, True).over(bwd)))
+        bwd = Window.partitionBy(*partition_by).orderBy(*back).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(col, F.coalesce(F.last(col, True).over(fwd), F.last(col, True).over(bwd)))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id())
     fwd = Window.partitionBy("_rp").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy("_rp").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    local = ranged.withColumn("_f", F.last(col, True).over(fwd)).withColumn("_b", F.first(col, True).over(bwd))
+    bwd = Window.partitionBy("_rp").orderBy(*back).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_f", F.last(col, True).over(fwd)).withColumn("_b", F.last(col, True).over(bwd))
     key = F.struct(*order)
     ends = local.where(F.col(col).isNotNull()).groupBy("_rp").agg(
         F.max(F.struct(key.alias("k"), F.col(col).alias("v"))).alias("_last"),

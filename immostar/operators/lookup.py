@@ -7,32 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup that is inlined into the plan as a literal map.
-INLINE_MAP_LIMIT = 10_000
 
-
-def map_values(df: DataFrame, key: Column, mapping: DataFrame, out: str, limit: int = INLINE_MAP_LIMIT) -> DataFrame:
+def map_values(df: DataFrame, key: Column, mapping: DataFrame, out: str) -> DataFrame:
     """Replace whole values: ``out`` becomes ``mapping[key]`` when ``key`` is a
-    mapped value, else ``key`` itself. ``mapping`` has two columns (from, to).
-
-    A mapping of at most ``limit`` rows (checked with one count) is inlined as
-    a literal map, so the lookup stays inside code generation and needs no
-    join. A larger mapping is joined without a broadcast hint; adaptive
-    execution then picks the join from runtime sizes."""
+    mapped value, else ``key`` itself. ``mapping`` has two columns (from, to);
+    of a repeated ``from`` the smallest ``to`` counts. One join serves every
+    size: Spark broadcasts the mapping where it is small enough."""
     src, dst = mapping.columns[:2]
-    n = mapping.limit(limit + 1).count()
-    if n <= limit:
-        pairs = mapping.select(src, dst).where(F.col(src).isNotNull()).collect()
-        if not pairs:
-            return df.withColumn(out, key)
-        lit_map = F.create_map(*[F.lit(v) for p in pairs for v in (p[0], p[1])])
-        return df.withColumn(out, F.coalesce(F.try_element_at(lit_map, key), key))
-    m = mapping.select(F.col(src).alias("_map_from"), F.col(dst).alias("_map_to")).dropDuplicates(["_map_from"])
-    tmp = df.withColumn("_map_key", key)
-    joined = tmp.join(m, tmp["_map_key"] == m["_map_from"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_map_to"), F.col("_map_key"))).drop(
-        "_map_key", "_map_from", "_map_to"
-    )
+    m = mapping.where(F.col(src).isNotNull()).groupBy(F.col(src).alias("_map_from")).agg(F.min(dst).alias("_map_to"))
+    joined = df.withColumn("_map_key", key).join(m, F.col("_map_key") == F.col("_map_from"), "left")
+    return joined.withColumn(out, F.coalesce("_map_to", "_map_key")).drop("_map_key", "_map_from", "_map_to")
 
 
 def join_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,7 +36,7 @@ from immostar.operators.outliers import iqr_report, iqr_total
 from immostar.operators.star import check_foreign_keys, check_primary_key
 from immostar.plans import listings as L
 from immostar.plans import star as S
-from immostar.sources.catalog import Warehouse, ensure_checkpoint_dir, output_root
+from immostar.sources.catalog import Warehouse, ensure_checkpoint_dir, output_root, qualified
 from immostar.sources.csv import sink_csv
 from immostar.sources.listings import read_city_aliases, read_clean_listings, read_raw_listings
 
@@ -60,7 +60,7 @@ def warehouse_for(spark: SparkSession, source: str, job: str = "", root: str | N
     """A warehouse whose namespaces are tagged by the input's location and the
     job, so that runs over different inputs, or different jobs publishing
     tables of the same name, never share tables in one session."""
-    tag = hashlib.sha1(f"{os.path.abspath(source)}|{job}".encode()).hexdigest()[:10]
+    tag = hashlib.sha1(f"{qualified(spark, source)}|{job}".encode()).hexdigest()[:10]
     return Warehouse(spark, root or os.path.join(output_root(spark), "immostar", tag), tag=tag)
 
 

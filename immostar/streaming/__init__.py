@@ -5,14 +5,13 @@ explicit schema, oldest file first. Every job keeps its progress in a
 checkpoint under the cluster's checkpoint folder and writes through an
 idempotent sink, so a restart after a stop loses and repeats nothing:
 
-* per-listing state that must see a micro-batch in file order (first line
-  of each id, last price of each id) is kept in the published folders
-  themselves: each batch reads only what earlier batches wrote and inserts
-  or replaces its own rows, inside ``foreachBatch``;
-* running counters are streaming aggregations in update mode (state in the
-  state store) whose changed rows are written per micro-batch into a
-  partition that a replay of the same batch overwrites; readers take the
-  latest value per key.
+* state per listing (its latest line, its last price) is a table with one row
+  per id. Each micro-batch merges its rows and writes the next version beside
+  the current one; staging inserts only ids that it does not hold yet;
+* counters are logged per delivered file, in a partition per micro-batch that
+  a replay of the batch overwrites, and added up on reading. The same logs
+  tell which files are done, so a file delivered again counts once. There is
+  no watermark: a file counts however late it arrives.
 
 No Python runs per row or per key: every step is a native Spark operator.
 """

@@ -14,10 +14,13 @@ from immostar.functions.numbers import is_plain_decimal
 from immostar.functions.text import is_na_token, normalize_text
 from immostar.operators.rows import dedup_last
 from immostar.plans.quality import LATE_AFTER_DAYS
+from immostar.sources.catalog import path_exists
 from immostar.sources.listings import FILE_ORDER, LISTING_COLUMNS, RAW_TYPED_SCHEMA, type_raw_columns
 from immostar.streaming.deliveries import (
     DEFAULT_FILES_PER_BATCH,
+    StateTable,
     StreamPaths,
+    lines_of_new_files,
     read_batches,
     read_deliveries,
     run_to_end,
@@ -41,8 +44,6 @@ def _insert_new_ids(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append the rows whose ``annonce_id`` is not yet in the parquet folder
     at ``path``; the folder is the set of ids seen so far, so replaying a
     batch after a restart inserts nothing twice."""
-    from immostar.streaming.deliveries import path_exists
-
     if path_exists(spark, path):
         # Probe the published ids with this batch's ids (small, bounded by the
         # micro-batch) so the history is scanned without being shuffled; only
@@ -81,41 +82,38 @@ def stage_listings_result(spark: SparkSession, landing_dir: str, paths: StreamPa
 
 # ---------------------------------------------------------------- latest state
 
-LATEST_SCHEMA = T.StructType(STAGED_SCHEMA.fields + [T.StructField("vu_le", T.TimestampType())])
+STATE_SCHEMA = T.StructType(STAGED_SCHEMA.fields + [T.StructField(c, RAW_TYPED_SCHEMA[c].dataType) for c in ORDER])
 
 
 def latest_listing_state_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                                 files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
-    """Upsert every line into the listing state: a streaming aggregation keeps
-    the latest line per id in the state store, and each micro-batch logs the
-    ids it changed. Re-delivered copies compare equal and change nothing."""
+    """Upsert every line into the listing state, a table with one row per id:
+    each micro-batch merges its lines and keeps the last in file order.
+    Re-delivered copies and files that arrive late change nothing newer."""
     paths = paths or StreamPaths(spark, landing_dir, "latest_listing_state")
-    lines = type_raw_columns(read_deliveries(spark, landing_dir, files_per_batch))
-    rest = [c for c in LISTING_COLUMNS if c != "annonce_id"]
-    latest = lines.groupBy("annonce_id").agg(F.max(F.struct(*ORDER, *rest)).alias("_l")).select(
-        "annonce_id", *[F.col(f"_l.{c}").alias(c) for c in ORDER + rest]
-    )
-    log_path = paths.sub("changes")
-    writer = latest.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch_partition(b, i, log_path))
-    q = _start(writer, paths, available_now)
+    lines = type_raw_columns(read_deliveries(spark, landing_dir, files_per_batch)).select(*STATE_SCHEMA.fieldNames())
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        state = StateTable(batch.sparkSession, paths.sub("state"), STATE_SCHEMA)
+        state.replace(dedup_last(state.before(batch_id).unionByName(batch), ["annonce_id"], ORDER), batch_id)
+
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def latest_listing_state_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """The listing state table: the latest logged row per id (merge on read)."""
+    """The listing state table."""
     paths = paths or StreamPaths(spark, landing_dir, "latest_listing_state")
-    schema = T.StructType(STAGED_SCHEMA.fields + [T.StructField(c, RAW_TYPED_SCHEMA[c].dataType) for c in ORDER])
-    log = read_batches(spark, paths.sub("changes"), schema).select(*schema.fieldNames())
-    cur = dedup_last(log, ["annonce_id"], ORDER)
-    return cur.select(*LISTING_COLUMNS, F.col("recu_le").alias("vu_le"))
+    state = StateTable(spark, paths.sub("state"), STATE_SCHEMA).latest()
+    return state.select(*LISTING_COLUMNS, F.col("recu_le").alias("vu_le"))
 
 
 # ---------------------------------------------------------------- daily new listings
 
-DAILY_SCHEMA = T.StructType(
-    [T.StructField("jour", T.DateType()), T.StructField("n_lignes", T.LongType()), T.StructField("n_nouveaux", T.LongType())]
+FILE_DAY_SCHEMA = T.StructType(
+    [T.StructField("fichier", T.StringType()), T.StructField("jour", T.DateType()), T.StructField("n_lignes", T.LongType())]
 )
 FIRST_SEEN_SCHEMA = T.StructType([T.StructField("annonce_id", T.StringType()), T.StructField("jour", T.DateType())])
 
@@ -123,23 +121,20 @@ FIRST_SEEN_SCHEMA = T.StructType([T.StructField("annonce_id", T.StringType()), T
 def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                               files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """Per UTC arrival day: lines, and ids whose first line arrives that day.
-    Each micro-batch logs its line counts per day (replacing its own
-    partition on replay) and inserts its new ids with the day of their
-    first line into the first-seen folder, which is the seen-id state."""
-    from immostar.operators.rows import dedup_first
-
+    Each micro-batch logs the line counts of its new files and, per id, the
+    first day in the batch. The log of counts also tells which files are
+    done. A file that arrives late moves its ids' first day back."""
     paths = paths or StreamPaths(spark, landing_dir, "daily_new_listings")
     lines = read_deliveries(spark, landing_dir, files_per_batch).select(
-        "annonce_id", "fichier", "ligne", "recu_le", utc_date("recu_le").alias("jour")
+        "annonce_id", "fichier", "ligne", utc_date("recu_le").alias("jour")
     )
     counts_path, seen_path = paths.sub("counts"), paths.sub("first_seen")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates(["fichier", "ligne"])
-        per_day = once.groupBy("jour").agg(F.count(F.lit(1)).cast("long").alias("n_lignes"))
-        write_batch_partition(per_day, batch_id, counts_path)
-        firsts = dedup_first(once, ["annonce_id"], ORDER).select("annonce_id", "jour")
-        _insert_new_ids(batch.sparkSession, firsts, seen_path)
+        log = read_batches(batch.sparkSession, counts_path, FILE_DAY_SCHEMA)
+        new = lines_of_new_files(batch, batch_id, log)
+        write_batch_partition(batch.groupBy("annonce_id").agg(F.min("jour").alias("jour")), batch_id, seen_path)
+        write_batch_partition(new.groupBy("fichier", "jour").agg(F.count(F.lit(1)).alias("n_lignes")), batch_id, counts_path)
 
     q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
@@ -149,10 +144,10 @@ def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_n
 
 def daily_new_listings_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "daily_new_listings")
-    lines = read_batches(spark, paths.sub("counts"), T.StructType(DAILY_SCHEMA.fields[:2]))
-    per_day = lines.groupBy("jour").agg(F.sum("n_lignes").cast("long").alias("n_lignes"))
+    lines = read_batches(spark, paths.sub("counts"), FILE_DAY_SCHEMA)
+    per_day = lines.groupBy("jour").agg(F.sum("n_lignes").alias("n_lignes"))
     seen = read_batches(spark, paths.sub("first_seen"), FIRST_SEEN_SCHEMA)
-    new = seen.groupBy("jour").agg(F.count(F.lit(1)).cast("long").alias("n_nouveaux"))
+    new = seen.groupBy("annonce_id").agg(F.min("jour").alias("jour")).groupBy("jour").agg(F.count(F.lit(1)).alias("n_nouveaux"))
     out = per_day.join(new, "jour", "left")
     return out.select("jour", "n_lignes", F.coalesce("n_nouveaux", F.lit(0)).cast("long").alias("n_nouveaux"))
 
@@ -161,6 +156,7 @@ def daily_new_listings_result(spark: SparkSession, landing_dir: str, paths: Stre
 
 CITY_COUNT_SCHEMA = T.StructType(
     [
+        T.StructField("fichier", T.StringType()),
         T.StructField("statut", T.StringType()),
         T.StructField("ville", T.StringType()),
         T.StructField("mois", T.DateType()),
@@ -171,45 +167,49 @@ CITY_COUNT_SCHEMA = T.StructType(
 
 def monthly_city_counts_stream(spark: SparkSession, landing_dir: str, aliases: DataFrame, available_now: bool = True,
                                files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
-    """Running counts per normalised city and publication month. Lines
-    published more than 30 days before their file arrived are late: they
-    are counted apart (``statut = 'tardif'``) instead of in the months."""
+    """Listing counts per normalised city and publication month. Dated lines
+    without a city, or published more than 30 days before their file arrived,
+    are counted apart (``statut = 'tardif'``). Each micro-batch logs the
+    counts of its new files; the log also tells which files are done."""
     from immostar.operators.lookup import map_values
 
     paths = paths or StreamPaths(spark, landing_dir, "monthly_city_counts")
-    raw = read_deliveries(spark, landing_dir, files_per_batch)
-    # Copies of a line arrive together with the same arrival time, so a
-    # one-day watermark bounds the de-duplication state.
-    lines = raw.withWatermark("recu_le", "1 day").dropDuplicatesWithinWatermark(["fichier", "ligne"])
-    lines = map_values(lines, normalize_text("ville"), aliases.select("alias", "ville"), "_ville")
-    d = parse_ymd("date_publication")
-    lag = F.datediff(utc_date("recu_le"), d)
-    rows = lines.where(F.col("_ville").isNotNull() & d.isNotNull()).select(
-        F.when(lag > LATE_AFTER_DAYS, F.lit("tardif")).otherwise(F.lit("compte")).alias("statut"),
-        F.col("_ville").alias("ville"),
-        month_start(d).alias("mois"),
-    )
-    counts = rows.groupBy("statut", "ville", "mois").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    lines = read_deliveries(spark, landing_dir, files_per_batch).select("fichier", "ligne", "recu_le", "ville", "date_publication")
     log_path = paths.sub("counts")
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch_partition(b, i, log_path))
-    q = _start(writer, paths, available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = lines_of_new_files(batch, batch_id, read_batches(batch.sparkSession, log_path, CITY_COUNT_SCHEMA))
+        new = map_values(new, normalize_text("ville"), aliases.select("alias", "ville"), "_ville")
+        d = parse_ymd("date_publication")
+        counted = F.col("_ville").isNotNull() & (F.datediff(utc_date("recu_le"), d) <= LATE_AFTER_DAYS)
+        rows = new.where(d.isNotNull()).select(
+            "fichier",
+            F.when(counted, F.lit("compte")).otherwise(F.lit("tardif")).alias("statut"),
+            F.col("_ville").alias("ville"),
+            month_start(d).alias("mois"),
+        )
+        counts = rows.groupBy("fichier", "statut", "ville", "mois").agg(F.count(F.lit(1)).alias("n"))
+        write_batch_partition(counts, batch_id, log_path)
+
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
 
 
 def monthly_city_counts_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None, statut: str = "compte") -> DataFrame:
-    """Latest count per (city, month); ``statut="tardif"`` gives the side
-    output of late lines."""
+    """Count per (city, month); ``statut="tardif"`` gives the side output of
+    lines left out, those without a city under a NULL city."""
     paths = paths or StreamPaths(spark, landing_dir, "monthly_city_counts")
     log = read_batches(spark, paths.sub("counts"), CITY_COUNT_SCHEMA)
-    return log.where(F.col("statut") == statut).groupBy("ville", "mois").agg(F.max("n").cast("long").alias("n"))
+    return log.where(F.col("statut") == statut).groupBy("ville", "mois").agg(F.sum("n").alias("n"))
 
 
 # ---------------------------------------------------------------- quality monitor
 
 MONITOR_SCHEMA = T.StructType(
     [
+        T.StructField("fichier", T.StringType()),
         T.StructField("jour", T.DateType()),
         T.StructField("n_lignes", T.LongType()),
         T.StructField("n_prix_absents", T.LongType()),
@@ -222,21 +222,25 @@ MONITOR_SCHEMA = T.StructType(
 def raw_quality_monitor_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                                files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """Per UTC arrival day: lines, missing prices, unreadable prices and
-    unreadable dates, as running counts for alerting."""
+    unreadable dates, for alerting. Each micro-batch logs the counts of its
+    new files; the log also tells which files are done."""
     paths = paths or StreamPaths(spark, landing_dir, "raw_quality_monitor")
-    raw = read_deliveries(spark, landing_dir, files_per_batch)
-    lines = raw.withWatermark("recu_le", "1 day").dropDuplicatesWithinWatermark(["fichier", "ligne"])
+    lines = read_deliveries(spark, landing_dir, files_per_batch).select("fichier", "ligne", "recu_le", "prix", "date_publication")
+    log_path = paths.sub("counts")
     prix_absent = F.col("prix").isNull() | is_na_token("prix")
     date_present = F.col("date_publication").isNotNull() & ~is_na_token("date_publication")
-    counts = lines.groupBy(utc_date("recu_le").alias("jour")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_lignes"),
-        F.count_if(prix_absent).cast("long").alias("n_prix_absents"),
-        F.count_if(~prix_absent & ~is_plain_decimal("prix")).cast("long").alias("n_prix_illisibles"),
-        F.count_if(date_present & parse_ymd("date_publication").isNull()).cast("long").alias("n_dates_illisibles"),
-    )
-    log_path = paths.sub("counts")
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch_partition(b, i, log_path))
-    q = _start(writer, paths, available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = lines_of_new_files(batch, batch_id, read_batches(batch.sparkSession, log_path, MONITOR_SCHEMA))
+        counts = new.groupBy("fichier", utc_date("recu_le").alias("jour")).agg(
+            F.count(F.lit(1)).alias("n_lignes"),
+            F.count_if(prix_absent).alias("n_prix_absents"),
+            F.count_if(~prix_absent & ~is_plain_decimal("prix")).alias("n_prix_illisibles"),
+            F.count_if(date_present & parse_ymd("date_publication").isNull()).alias("n_dates_illisibles"),
+        )
+        write_batch_partition(counts, batch_id, log_path)
+
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
         run_to_end(q)
     return q
@@ -245,9 +249,7 @@ def raw_quality_monitor_stream(spark: SparkSession, landing_dir: str, available_
 def raw_quality_monitor_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "raw_quality_monitor")
     log = read_batches(spark, paths.sub("counts"), MONITOR_SCHEMA)
-    # Counters only grow, so the latest value per day is the largest.
-    latest = log.groupBy("jour").agg(F.max(F.struct("n_lignes", "n_prix_absents", "n_prix_illisibles", "n_dates_illisibles")).alias("_c"))
-    return latest.select("jour", "_c.*")
+    return log.groupBy("jour").agg(*[F.sum(c).alias(c) for c in MONITOR_SCHEMA.fieldNames()[2:]])
 
 
 # ---------------------------------------------------------------- price change events
@@ -262,6 +264,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("nouveau_prix", T.DoubleType()),
     ]
 )
+FILE_SCHEMA = T.StructType([T.StructField("fichier", T.StringType())])
 LAST_PRICE_SCHEMA = T.StructType(
     [
         T.StructField("annonce_id", T.StringType()),
@@ -269,7 +272,6 @@ LAST_PRICE_SCHEMA = T.StructType(
         T.StructField("fichier", T.StringType()),
         T.StructField("ligne", T.LongType()),
         T.StructField("prix", T.DoubleType()),
-        T.StructField("lot", T.LongType()),
     ]
 )
 
@@ -304,25 +306,24 @@ def price_change_events_of_batch(lines: DataFrame, previous: DataFrame) -> tuple
 def price_change_events_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                                files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """An event each time a listing reappears with a different price than its
-    previous priced line. The last price per id is kept in a log of
-    per-batch last prices; a batch reads only the entries of earlier
-    batches, and writes its events and last prices into its own partitions,
-    so a replay after a restart rewrites the same rows."""
+    previous priced line. A table keeps the last price per id; a log names
+    the files that are done, so a file delivered again makes no event. A file
+    that arrives late is compared with the prices known when it arrives."""
     paths = paths or StreamPaths(spark, landing_dir, "price_change_events")
     raw = read_deliveries(spark, landing_dir, files_per_batch)
-    events_path, state_path = paths.sub("events"), paths.sub("last_prices")
+    events_path, files_path = paths.sub("events"), paths.sub("files")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        lines = type_raw_columns(batch.dropDuplicates(["fichier", "ligne"])).select(
-            "annonce_id", "fichier", "ligne", "recu_le", "prix"
-        ).where(F.col("prix").isNotNull())
-        log = read_batches(sess, state_path, LAST_PRICE_SCHEMA).where(F.col("lot") < batch_id)
-        ids = lines.select("annonce_id").distinct()
-        previous = dedup_last(log.join(ids, "annonce_id", "left_semi").drop("lot"), ["annonce_id"], ORDER)
-        events, lasts = price_change_events_of_batch(lines, previous)
+        prices = StateTable(sess, paths.sub("last_prices"), LAST_PRICE_SCHEMA)
+        new = lines_of_new_files(batch, batch_id, read_batches(sess, files_path, FILE_SCHEMA))
+        lines = type_raw_columns(new).select("annonce_id", *ORDER, "prix").where(F.col("prix").isNotNull()).persist()
+        before, ids = prices.before(batch_id), lines.select("annonce_id").distinct()
+        events, lasts = price_change_events_of_batch(lines, before.join(ids, "annonce_id", "left_semi"))
         write_batch_partition(events, batch_id, events_path)
-        write_batch_partition(lasts, batch_id, state_path)
+        prices.replace(before.join(ids, "annonce_id", "left_anti").unionByName(lasts), batch_id)
+        write_batch_partition(lines.select("fichier").distinct(), batch_id, files_path)
+        lines.unpersist()
 
     q = _start(raw.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:

@@ -14,6 +14,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_date(c: str | Column, pattern: str, strict: bool = False) -> Column:
+    """Text -> date by a Spark date pattern such as ``dd/MM/yyyy``. What does
+    not match gives NULL or, with ``strict``, fails the query."""
+    c = _col(c)
+    date = F.try_to_date(c, pattern)
+    if not strict:
+        return date
+    unread = F.raise_error(F.concat(F.lit(f"not a date written {pattern}: "), c)).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(date, unread))
+
+
 def parse_ymd(c: str | Column, strict: bool = False) -> Column:
     """Text -> date when it is a real calendar day written year-month-day;
     anything else (a time of day, day-first forms, words, ``2023-02-29``)

@@ -3,7 +3,9 @@
 Group statistics are computed as one small aggregate (one row per group) and
 joined back, rather than as a window over all rows: a handful of cities or
 property types would otherwise put the whole table into a few window
-partitions.
+partitions. The group fills take their statistics from ``stats_from`` where it
+is given, so that several fills can share one written table instead of each
+repeating the work before it.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ def _any_null(keys: Sequence[str]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
-def fill_with_global_max(df: DataFrame, col: str) -> DataFrame:
+def fill_with_global_max(df: DataFrame, col: str, stats_from: DataFrame | None = None) -> DataFrame:
     """Fill NULLs with the column's greatest value over all rows (a forward
     fill over rows sorted by the column itself, without the sort). An
     all-NULL column stays NULL."""
-    top = df.agg(F.max(col).alias("_fill_max"))
+    top = (stats_from or df).agg(F.max(col).alias("_fill_max"))
     return attach_scalars(df, top).withColumn(col, F.coalesce(F.col(col), F.col("_fill_max"))).drop("_fill_max")
 
 
@@ -41,6 +43,7 @@ def fill_group_mode(
     by: Sequence[str],
     default: str | None = None,
     null_keys: str = "erase",
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Fill NULLs in ``col`` with the most frequent non-null value of the row's
     group, ties to the smallest value; groups with no value get ``default``.
@@ -52,7 +55,7 @@ def fill_group_mode(
     if null_keys not in NULL_KEYS:
         raise ValueError(null_keys)
     by = list(by)
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (stats_from or df).where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
     modes = counts.groupBy(*by).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col(col).alias("v"))).alias("_m"))
     modes = modes.select(*by, F.col("_m.v").alias("_mode"))
     out = join_stats(df, modes, by)
@@ -69,6 +72,7 @@ def fill_group_median(
     null_keys: str = "erase",
     integral: bool = True,
     small_domain: bool = True,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Fill NULLs in each of ``cols`` with the exact median of its non-null
     values in the row's group (mean of the middle pair). ``integral`` rounds the
@@ -82,13 +86,14 @@ def fill_group_median(
         raise ValueError(null_keys)
     by = list(by)
     cols = list(cols)
+    source = stats_from or df
     if small_domain:
-        stats = df.groupBy(*by).agg(*[small_domain_median(c).alias(f"_med_{c}") for c in cols])
+        stats = source.groupBy(*by).agg(*[small_domain_median(c).alias(f"_med_{c}") for c in cols])
         out = join_stats(df, stats, by)
     else:
         out = df
         for c in cols:
-            out = join_stats(out, grouped_median(df, by, c, f"_med_{c}"), by)
+            out = join_stats(out, grouped_median(source, by, c, f"_med_{c}"), by)
     erase = _any_null(by) if null_keys == "erase" else F.lit(False)
     for c in cols:
         med = F.col(f"_med_{c}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immostar.functions.bins import right_closed_bins
-from immostar.functions.dates import parse_ymd
+from immostar.functions.dates import parse_date, parse_ymd
 from immostar.functions.numbers import parse_plain_decimal, round_half_even_long
 from immostar.functions.text import keyword_label
 from immostar.functions.text import normalize_text as _normalize
@@ -26,10 +26,11 @@ def map_values(df: DataFrame, col: str, mapping: DataFrame, out: str | None = No
     return _map_values(df, F.col(col), mapping, out or col)
 
 
-def parse_dates(df: DataFrame, col: str, strict: bool = False, out: str | None = None) -> DataFrame:
-    """Year-month-day text to date; bad values become NULL, or fail the job
-    when ``strict``."""
-    return df.withColumn(out or col, parse_ymd(col, strict=strict))
+def parse_dates(df: DataFrame, col: str, strict: bool = False, out: str | None = None, pattern: str | None = None) -> DataFrame:
+    """Text to date, written year-month-day or as ``pattern`` says; bad values
+    become NULL, or fail the job when ``strict``."""
+    date = parse_date(col, pattern, strict) if pattern else parse_ymd(col, strict=strict)
+    return df.withColumn(out or col, date)
 
 
 def coerce_integers(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -15,8 +15,7 @@ default the session's ``immostar.output.dir`` or warehouse folder):
   interquartile outlier report per column and its total;
 * ``features_<tag>.annonces`` and ``<root>/exports/annonces_features``;
 * ``bi_<tag>.dim_date``, ``dim_location``, ``dim_bien``, ``dim_transaction``
-  and ``fact_annonces`` (staged first as ``fact_annonces_en_attente`` for the
-  key checks).
+  and ``fact_annonces``.
 
 The ``<tag>`` names the input and the job, so different jobs over the same
 input never overwrite each other's tables.
@@ -39,6 +38,7 @@ from immostar.plans import star as S
 from immostar.sources.catalog import Warehouse, ensure_checkpoint_dir, output_root, qualified
 from immostar.sources.csv import sink_csv
 from immostar.sources.listings import read_city_aliases, read_clean_listings, read_raw_listings
+from immostar.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,8 @@ def publish_cleaned(staged: DataFrame, aliases: DataFrame, wh: Warehouse) -> Sta
     # outlier report and the cleaned rows both read it, and it keeps the
     # statistics' input for audit.
     spark = staged.sparkSession
-    imputed = spark.table(wh.reload(L.imputed_listings(L.typed_listings(staged, aliases)), "cleaned", "annonces_imputees"))
+    rows = stored(L.row_filled_listings(L.typed_listings(staged, aliases)), "typed-listings")
+    imputed = spark.table(wh.reload(L.group_filled_listings(rows), "cleaned", "annonces_imputees"))
     report = spark.table(wh.reload(iqr_report(imputed, L.OUTLIER_COLUMNS), "cleaned", "rapport_aberrants"))
     total = spark.table(wh.reload(iqr_total(report), "cleaned", "rapport_aberrants_total"))
     t = total.first()
@@ -146,25 +147,20 @@ STAR_TABLES = ("dim_date", "dim_location", "dim_bien", "dim_transaction", "fact_
 
 
 def publish_star(feat: DataFrame, wh: Warehouse) -> StageReport:
-    """Validate and publish the star schema: the fact's primary key is checked
-    on the feature rows, dimensions are written first, the fact is built from
-    the written dimensions, its foreign keys are checked, and only then is it
-    written. Every table is replaced."""
-    spark = feat.sparkSession
+    """Validate and publish the star schema. Dimensions and facts are built in
+    scratch tables and all keys are checked there; only then are the published
+    tables replaced. A failed check leaves all of them as they were."""
     bad_pk = check_primary_key(feat.select("annonce_id"), ["annonce_id"]).limit(1).count()
     if bad_pk:
         raise ValidationError("fact annonce_id is missing or repeated; star left unchanged")
     star = S.star_of(feat)
-    dims = {}
-    for name in STAR_TABLES[:4]:
-        fq = wh.reload(star[name], "bi", name)
-        dims[name] = spark.table(fq)
-    # The fact rows are written once to a pending table; the key checks read
-    # it, and only then is it published.
-    fact = spark.table(wh.reload(S.fact_of_dims(feat, dims), "bi", "fact_annonces_en_attente"))
+    dims = {name: stored(star[name], name) for name in STAR_TABLES[:4]}
+    fact = stored(S.fact_of_dims(feat, dims), "fact_annonces")
     for fk, dim in zip(S.FACT_KEYS, STAR_TABLES[:4]):
-        if check_foreign_keys(fact, fk, dims[dim]).limit(1).count():
-            raise ValidationError(f"{fk} has no row in {dim}; fact left unchanged")
+        if not check_foreign_keys(fact, fk, dims[dim]).isEmpty():
+            raise ValidationError(f"{fk} has no row in {dim}; star left unchanged")
+    for name, rows in dims.items():
+        wh.reload(rows, "bi", name)
     fq = wh.reload(fact, "bi", "fact_annonces")
     return StageReport("star", fq)
 

@@ -136,35 +136,45 @@ def with_land_zero_rooms(df: DataFrame) -> DataFrame:
     return fill_constant_where(df, ROOM_COLUMNS, F.col("type_bien") == F.lit(LAND_TYPE), 0)
 
 
-def with_rooms_filled(df: DataFrame) -> DataFrame:
+def with_rooms_filled(df: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Missing rooms and floor from the rounded median of the property type;
     rows without a type lose these values."""
-    return fill_group_median(df, ROOM_COLUMNS, ["type_bien"], null_keys="erase")
+    return fill_group_median(df, ROOM_COLUMNS, ["type_bien"], null_keys="erase", stats_from=stats_from)
 
 
-def with_build_year_filled(df: DataFrame) -> DataFrame:
+def with_build_year_filled(df: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Missing build year from the rounded median of city and type; rows
     without a city or type lose it."""
-    return fill_group_median(df, ["annee_construction"], ["ville", "type_bien"], null_keys="erase")
+    return fill_group_median(df, ["annee_construction"], ["ville", "type_bien"], null_keys="erase", stats_from=stats_from)
 
 
-def with_district_filled(df: DataFrame) -> DataFrame:
+def with_district_filled(df: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Missing district from the city's most frequent one, else ``Unknown``;
     rows without a city lose it."""
-    return fill_group_mode(df, "quartier", ["ville"], default=UNKNOWN_DISTRICT, null_keys="erase")
+    return fill_group_mode(df, "quartier", ["ville"], default=UNKNOWN_DISTRICT, null_keys="erase", stats_from=stats_from)
+
+
+def row_filled_listings(typed: DataFrame) -> DataFrame:
+    """The imputations that need only the row itself: type, transaction, land
+    zeros."""
+    return with_land_zero_rooms(with_transaction_filled(with_type_filled(typed)))
+
+
+def group_filled_listings(rows: DataFrame) -> DataFrame:
+    """The imputations from statistics: date, district, rooms, year. All
+    statistics come from ``rows`` itself, so a written table is only read
+    again for each of them."""
+    df = fill_with_global_max(rows, "date_publication", stats_from=rows)
+    df = with_district_filled(df, rows)
+    df = with_rooms_filled(df, rows)
+    df = with_build_year_filled(df, rows)
+    return df.select(*LISTING_COLUMNS)
 
 
 def imputed_listings(typed: DataFrame) -> DataFrame:
     """All imputations, every statistic taken over all typed rows (before any
-    filter): date, district, type, transaction, land zeros, rooms, year."""
-    df = with_type_filled(typed)
-    df = with_transaction_filled(df)
-    df = with_land_zero_rooms(df)
-    df = fill_with_global_max(df, "date_publication")
-    df = with_district_filled(df)
-    df = with_rooms_filled(df)
-    df = with_build_year_filled(df)
-    return df.select(*LISTING_COLUMNS)
+    filter)."""
+    return group_filled_listings(row_filled_listings(typed))
 
 
 def within_bounds(df: DataFrame) -> DataFrame:

@@ -9,14 +9,17 @@ from pyspark.sql import types as T
 from immostar.functions.text import na_to_null
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header: every field as text first, NA tokens to NULL,
     then each column converted to its type in ``schema`` with ``try_cast``
-    (unreadable values become NULL instead of failing the job)."""
+    (unreadable values become NULL instead of failing the job). With
+    ``multi_line`` quoted fields may hold line breaks; each file is then read
+    by one task."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

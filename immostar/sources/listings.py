@@ -110,16 +110,18 @@ def read_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_raw_columns(read_raw_stored(spark, data_dir))
 
 
-def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
     """Read delivered CSV files (UTF-8, header, doubled quotes) into the stored
     raw shape. Every field is read as text with an explicit schema;
-    ``fichier`` is the file name, ``ligne`` the data line number within the
-    file and ``recu_le`` the file's modification time. Files must not hold
-    embedded newlines, so that Spark can split them."""
+    ``fichier`` is the file's full address, so files of one name in different
+    folders stay apart, ``ligne`` the data line number within the file and
+    ``recu_le`` the file's modification time. With ``multi_line`` quoted fields
+    may hold line breaks; each file is then read by one task."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_COLUMNS])
     raw = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
@@ -128,7 +130,7 @@ def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame
         .csv(paths)
         .select(
             "*",
-            F.col("_metadata.file_name").alias("fichier"),
+            F.col("_metadata.file_path").alias("fichier"),
             F.col("_metadata.file_modification_time").alias("recu_le"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),

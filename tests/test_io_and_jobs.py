@@ -76,6 +76,7 @@ def test_delivered_csv_files_read_back_as_raw_lines(spark, scratch_dir, sf0001):
             for n in sorted(lines):
                 w.writerow(["" if lines[n][c] is None else lines[n][c] for c in LISTING_COLUMNS])
     got = type_raw_columns(read_delivered_csv(spark, folder)).drop("recu_le")
+    got = got.withColumn("fichier", F.element_at(F.split("fichier", "/"), -1))
     want = type_raw_columns(spark.read.parquet(os.path.join(sf0001, "annonces_brutes.parquet"))).drop("recu_le")
     # Copies of a line are written once per line number here.
     want = want.dropDuplicates(["fichier", "ligne"])

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.operators.lookup import attach_scalars, join_stats
-from immostar.operators.quantiles import grouped_median
 from immostar.plans.listings import SALE
 from immostar.sources.listings import read_clean_listings
 
@@ -62,54 +62,51 @@ def learn_type_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sale price estimate
 
-# Grouping levels for the typical price per m2, most specific first.
-PRICE_LEVELS: tuple[tuple[str, ...], ...] = (
-    ("ville", "quartier", "type_bien"),
-    ("ville", "type_bien"),
-    ("ville",),
-    ("type_bien",),
-    (),
-)
-# A level is used when it has at least this many training sales.
-MIN_SUPPORT = 5
-
-
-def estimate_listing_price_of(clean: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Estimate = surface x the median training price per m2 of the most
-    specific group (district and type, city and type, city, type, all) with
-    enough training sales. The five levels are stacked as tagged rows, so
-    one exact grouped-median pass (partial aggregation, no group held in
-    one task) trains every level."""
-    sales = clean.where((F.col("transaction") == SALE) & (F.col("prix") > 0)).select(
-        "annonce_id", "ville", "quartier", "type_bien", "surface", "prix"
+PLACE_AND_TYPE = ("ville", "quartier", "type_bien", "ville_type", "quartier_ville")
+NUMBERS = ("surface", "nb_chambres", "nb_salles_bain", "etage", "annee_construction")
+
+
+def price_inputs(sales: DataFrame) -> DataFrame:
+    """The model's inputs: place and type, alone and combined, the logarithm
+    of the surface, rooms, floor and build year in decades from 2000, and per
+    missing number a flag that names the property type."""
+    kind = F.coalesce("type_bien", F.lit(""))
+    city = F.coalesce("ville", F.lit(""))
+    scaled = {
+        "surface": F.when(F.col("surface") > 0, F.log("surface")),
+        "annee_construction": (F.col("annee_construction") - 2000) / 10,
+    }
+    numbers = [scaled.get(c, F.col(c)).cast("double").alias(c) for c in NUMBERS]
+    rows = sales.select(
+        "annonce_id", "prix", "ville", "quartier", "type_bien",
+        F.concat_ws("|", city, kind).alias("ville_type"),
+        F.concat_ws("|", city, F.coalesce("quartier", F.lit(""))).alias("quartier_ville"),
+        *numbers,
     )
-    train = sales.where(~is_test_row() & (F.col("surface") > 0)).withColumn("_pm2", F.col("prix") / F.col("surface"))
-    test = sales.where(is_test_row())
-    keys = ["ville", "quartier", "type_bien"]
-
-    def tagged(level: int, cols: tuple[str, ...]):
-        return F.struct(
-            F.lit(level).alias("_level"), *[(F.col(k) if k in cols else F.lit(None).cast("string")).alias(k) for k in keys]
-        )
-
-    levels = F.array(*[tagged(i, lvl) for i, lvl in enumerate(PRICE_LEVELS)])
-    stacked = train.select(F.explode(levels).alias("_t"), "_pm2").select("_t.*", "_pm2")
-    by = ["_level", *keys]
-    med = grouped_median(stacked, by, "_pm2", "_m")
-    support = stacked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    stats = join_stats(support, med, by)
-    out = test
-    picks, fallbacks = [], []
-    for i, lvl in enumerate(PRICE_LEVELS):
-        s = stats.where(F.col("_level") == i).select(
-            *lvl, F.col("_m").alias(f"_m{i}"), F.col("_n").alias(f"_n{i}")
-        )
-        out = join_stats(out, s, list(lvl)) if lvl else attach_scalars(out, s)
-        picks.append(F.when(F.col(f"_n{i}") >= min_support, F.col(f"_m{i}")))
-        fallbacks.append(F.col(f"_m{i}"))
-    pm2 = F.coalesce(*picks, *fallbacks)
-    est = F.greatest(F.coalesce(F.col("surface"), F.lit(0.0)), F.lit(1.0)) * pm2
-    res = out.select("annonce_id", "prix", F.greatest(est, F.lit(1.0)).alias("prix_estime"))
+    return rows.select("*", *[F.when(F.col(c).isNull(), kind).alias(f"sans_{c}") for c in NUMBERS])
+
+
+def with_typical_numbers(sales: DataFrame, train: DataFrame) -> DataFrame:
+    """Missing numbers become the mean of the training sales of the property
+    type, or of all where the type has none."""
+    means = lambda mark: [F.avg(c).alias(f"{mark}{c}") for c in NUMBERS]
+    out = join_stats(sales, train.groupBy("type_bien").agg(*means("_type_")), ["type_bien"])
+    out = attach_scalars(out, train.agg(*means("_all_")))
+    filled = {c: F.coalesce(c, f"_type_{c}", f"_all_{c}") for c in NUMBERS}
+    return out.withColumns(filled).select(*sales.columns)
+
+
+def estimate_listing_price_of(clean: DataFrame, num_features: int = 1 << 14) -> DataFrame:
+    """Estimate held-out sales by a linear regression of the price's logarithm
+    on all inputs. Names are hashed, so no vocabulary is collected."""
+    sales = price_inputs(clean.where((F.col("transaction") == SALE) & (F.col("prix") > 0)))
+    sales = with_typical_numbers(sales, sales.where(~is_test_row()))
+    inputs = [*PLACE_AND_TYPE, *NUMBERS, *[f"sans_{c}" for c in NUMBERS]]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="_features", numFeatures=num_features)
+    regression = LinearRegression(featuresCol="_features", labelCol="_log", predictionCol="_pred", regParam=1e-4, solver="l-bfgs")
+    train = hasher.transform(sales.where(~is_test_row())).select("_features", F.log("prix").alias("_log"))
+    scored = regression.fit(train).transform(hasher.transform(sales.where(is_test_row())))
+    res = scored.select("annonce_id", "prix", F.exp("_pred").alias("prix_estime"))
     return res.withColumn("ecart_pct", F.lit(100.0) * F.abs(F.col("prix_estime") - F.col("prix")) / F.col("prix"))
 
 

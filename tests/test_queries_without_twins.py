@@ -40,6 +40,14 @@ def test_price_estimate_error(spark, data_root, dataset):
     assert s.m <= 30 and s.lo > 0 and s.nulls == 0
 
 
+def test_price_estimate_without_a_surface(spark, data_root):
+    clean = read_clean_listings(spark, os.path.join(data_root, "sf0.01"))
+    held_out = clean.withColumn("surface", F.when(~learning.is_test_row(), F.col("surface")))
+    low, high = clean.where("transaction = 'Vente' AND prix > 0").agg(F.percentile("prix", 0.01), F.percentile("prix", 0.99)).first()
+    typical = learning.estimate_listing_price_of(held_out).agg(F.median("prix_estime")).first()[0]
+    assert low < typical < high
+
+
 def _rank_ok(values, got, p):
     n = len(values)
     if got not in values:

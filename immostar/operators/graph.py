@@ -3,7 +3,8 @@
 Links are contracted to stars: in turn, every node passes its smallest
 neighbour to its larger neighbours, then to its smaller ones. Chains shorten
 by about half each time, so the number of steps grows with the logarithm of
-the longest chain. The loop ends only when no link changes.
+the longest chain. The loop ends only when all links form stars: every node has
+one link to a smaller node, and that node has none.
 
 A popular node or key costs its number of links, never pairs of neighbours:
 the smallest neighbour is an aggregate that combines before the shuffle. It is
@@ -18,8 +19,13 @@ from pyspark.sql import functions as F
 from immostar.sources.scratch import stored
 
 
-def _summary(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_a", "_b").cast("decimal(38,0)"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each ``_a`` has one link and is never a ``_b``."""
+    ends = links.select(F.col("_a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("_b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up > 0 AND up + down > 1").isEmpty()
 
 
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -28,8 +34,7 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     with a link to another."""
     pairs = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("_a"), F.least(a, b).alias("_b")).distinct()
     pairs = stored(pairs, "links")
-    before = _summary(pairs)
-    while before[0]:
+    while not _are_stars(pairs):
         both = pairs.unionByName(pairs.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
         least = both.groupBy("_a").agg(F.min("_b").alias("_m")).select("_a", F.least("_a", "_m").alias("_m"))
         larger = both.join(stored(least, "least-neighbours"), "_a").where(F.col("_b") > F.col("_a")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct()
@@ -37,10 +42,6 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         least = stored(larger.groupBy("_a").agg(F.min("_b").alias("_m")), "least-neighbours")
         smaller = larger.join(least, "_a").where(F.col("_b") != F.col("_m")).select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
         pairs = stored(smaller.unionByName(least.select("_a", F.col("_m").alias("_b"))).distinct(), "links")
-        after = _summary(pairs)
-        if after == before:
-            break
-        before = after
     return pairs.select(F.col("_a").alias("node"), F.col("_b").alias("component")).unionByName(
         pairs.select(F.col("_b").alias("node"), F.col("_b").alias("component")).distinct()
     )

@@ -48,6 +48,7 @@ SUBSET = 3
 LISTS = 80
 GROUP = 6
 LEAST_EQUAL = 324
+ROW = -(-LISTS * GROUP // 64)
 
 _FACTORS = (mixed(np.arange(1, LISTS * GROUP + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -107,10 +108,13 @@ def _keys(sets: list[np.ndarray], samples: np.ndarray) -> list[np.ndarray]:
 
 
 def _sketches(samples: np.ndarray) -> pa.Array:
-    """Four bits of each sample, sixteen samples in a long."""
+    """Four bits of each sample, as four rows of ``ROW`` longs: the first bit
+    of every sample, then the second bits, and so on."""
     bits = (mixed(samples) & np.uint64(15)).astype(np.uint8)
-    longs = (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
-    return pa.FixedSizeListArray.from_arrays(pa.array(longs.ravel()), longs.shape[1]).cast(pa.list_(pa.int64()))
+    rows = np.zeros((len(samples), 4, ROW * 8), np.uint8)
+    for k in range(4):
+        rows[:, k, : LISTS * GROUP // 8] = np.packbits(bits >> k & 1, axis=1)
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel().view(np.int64)), 4 * ROW).cast(pa.list_(pa.int64()))
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -154,15 +158,11 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-#: The lowest of each four bits is set if any of them is.
-_ANY_OF_FOUR = "{x} | shiftrightunsigned({x}, 1) | shiftrightunsigned({x}, 2) | shiftrightunsigned({x}, 3)"
-
-
 def _close(n: str, m: str, sketch: str, other: str) -> Column:
     """Whether sizes and sketches of two sets allow a link."""
     sizes = F.lit(100) * F.least(n, m) >= F.lit(PERCENT) * F.greatest(n, m)
-    words = range(LISTS * GROUP // 16)
-    unequal = " + ".join(f"bit_count(({_ANY_OF_FOUR}) & {int('1' * 16, 16)}L)".format(x=f"({sketch}[{k}] ^ {other}[{k}])") for k in words)
+    differ = lambda k: f"(get({sketch}, {k}) ^ get({other}, {k}))"
+    unequal = " + ".join(f"bit_count({' | '.join(differ(k + row * ROW) for row in range(4))})" for k in range(ROW))
     return sizes & (F.expr(unequal) <= LISTS * GROUP - LEAST_EQUAL)
 
 
@@ -203,10 +203,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # A pair that shares several lists is taken from the one with the smallest key.
     once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
     across = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & allowed & once).select("a", "b")
-    links = links.unionByName(_linked(across, texts))
 
-    same = listed.select("doc_id", "one", "two").join(sets.select("one", "two", "id"), ["one", "two"]).where(F.col("id") < F.col("doc_id")).select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    found = link_components(links.unionByName(same), "a", "b")
+    # Each document is linked with the first of its set's group; only links across groups are left to follow.
+    roots = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("one", "two", F.coalesce("component", "id").alias("a"))
+    same = listed.select(F.col("doc_id").alias("b"), "one", "two").join(roots, ["one", "two"]).select("a", "b")
+    found = link_components(same.unionByName(_linked(across, texts)), "a", "b")
     return profiles.select("doc_id", "n").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

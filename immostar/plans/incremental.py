@@ -179,14 +179,19 @@ def refresh_star(feat: DataFrame, wh: Warehouse) -> dict[str, int]:
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star schema of the cleaned listings, then refresh it with
-    the listings cleaned from the raw deliveries: new members and fact rows
-    are appended and existing surrogate keys stay. Returns the fact table."""
+    """Keep a star schema of the cleaned listings and of those cleaned from the
+    raw deliveries. The first run publishes it; every later run appends only
+    new members and fact rows, and existing surrogate keys stay. Returns the
+    fact table."""
     from immostar.plans.jobs import publish_cleaned, publish_staging
 
     wh = warehouse_for(spark, data_dir, "incremental_star_refresh")
     base = spark.table(publish_features(read_clean_listings(spark, data_dir), wh).table)
-    publish_star(base, wh)
+    # The fact table is the last that a first publication creates.
+    if spark.catalog.tableExists(f"{wh.namespace('bi')}.fact_annonces"):
+        refresh_star(base, wh)
+    else:
+        publish_star(base, wh)
     staged = spark.table(publish_staging(read_raw_listings(spark, data_dir), wh).table)
     cleaned = spark.table(publish_cleaned(staged, read_city_aliases(spark, data_dir), wh).table)
     counts = refresh_star(L.listing_features(cleaned), wh)

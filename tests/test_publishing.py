@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immostar.operators.transforms import parse_dates
-from immostar.plans import jobs
+from immostar.plans import incremental, jobs
 from immostar.plans import listings as L
 from immostar.plans import star as S
 from immostar.sources.catalog import Warehouse
@@ -27,6 +27,19 @@ def test_failed_key_check_leaves_the_whole_star(spark, sf0001, tmp_path, monkeyp
     assert before == {t: sorted(map(str, wh.table("bi", t).collect())) for t in jobs.STAR_TABLES}
 
 
+def test_later_star_refreshes_only_append(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "warehouse_for", lambda *_: Warehouse(spark, str(tmp_path / "wh"), tag="later_refresh"))
+    clean = read_clean_listings(spark, sf0001)
+    monkeypatch.setattr(incremental, "read_clean_listings", lambda *_: clean.where("prix > 500000"))
+    before = incremental.incremental_star_refresh(spark, sf0001)
+    files, rows = set(before.inputFiles()), set(before.collect())
+    monkeypatch.setattr(incremental, "read_clean_listings", lambda *_: clean)
+    after = incremental.incremental_star_refresh(spark, sf0001)
+    added = clean.where("NOT coalesce(prix > 500000, false)").count()
+    assert added and after.count() == len(rows) + added
+    assert files <= set(after.inputFiles()) and rows <= set(after.collect())
+
+
 def test_statistics_read_the_written_rows(spark, sf0001):
     """The deduplication runs once, before the rows are written."""
     typed = L.typed_listings(L.first_line_per_listing(read_raw_listings(spark, sf0001)), read_city_aliases(spark, sf0001))

@@ -6,8 +6,11 @@ from the step and the character. After an insertion or deletion two walks
 fall into step again soon, so texts at a small edit distance give walks that
 differ in few places.
 
-The walk restarts every ``SEGMENT`` characters. Many segments are walked at
-once, and a very long text takes no longer than its share.
+One walk goes through the whole text, however long. For every kind of character
+and every step at which the walk can reach it, a table holds the step at which
+the walk leaves it, so a character costs one lookup. The random table repeats
+after ``PERIOD`` steps; the walk itself goes on. Many texts are walked at once,
+the ends of the few longest ones one by one.
 
 A fingerprint samples the walk: all of its first 32 steps, then 32 steps of
 each stretch twice as long as the one before, one hexadecimal digit for each.
@@ -30,15 +33,27 @@ from immostar.llm.tables import documents
 from immostar.llm.words import mixed
 from immostar.sources.scratch import stored
 
-SEGMENT = 2048
-# Half of the steps move on; the margin lets nearly every walk reach its end.
-STEPS = 2 * SEGMENT + 256
+PERIOD = 1 << 12
+KINDS = 64  # of characters
+FEW = 16  # texts that are walked faster one by one
 DIGITS = 32
 CONTEXT = 4  # characters that a noted digit depends on
 BATCH_CHARS = 2 << 20
 SIMILAR = 0.75
 
-_MOVES = (mixed(np.arange(STEPS * 64, dtype=np.uint64)) & np.uint64(1)).astype(np.uint8).reshape(STEPS, 64)
+_KIND = (mixed(np.arange(0x110000, dtype=np.uint64)) & np.uint64(KINDS - 1)).astype(np.uint8)
+
+
+def _leaving_steps() -> np.ndarray:
+    """For each kind of character and each step at which the walk reaches it,
+    the step at which the walk stands on the next one, modulo ``PERIOD``."""
+    moves = (mixed(np.arange(PERIOD * KINDS, dtype=np.uint64)) & np.uint64(1)).astype(bool).reshape(PERIOD, KINDS)
+    on = [np.flatnonzero(moves[:, kind]) for kind in range(KINDS)]
+    return np.stack([(x[np.searchsorted(x, np.arange(PERIOD)) % len(x)] + 1) % PERIOD for x in on])
+
+
+_LEAVES = _leaving_steps()
+_LEAVES_LISTED = _LEAVES.tolist()
 
 
 def _sampled_steps(stretch: int) -> np.ndarray:
@@ -50,64 +65,54 @@ def _sampled_steps(stretch: int) -> np.ndarray:
 
 
 _SAMPLES = np.concatenate([_sampled_steps(k) for k in range(40)])
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
-
-def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """The fingerprints of texts given as arrays of code points."""
+_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
+
+
+def _steps_taken(points: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each character of ``points`` the steps that the walk of its text
+    spends on it. The texts start at ``begin``."""
+    kinds = _KIND[points]
+    reached = np.zeros(len(points) + 1, np.int64)  # each text starts at step 0
+    longest = np.argsort(-sizes, kind="stable")
+    begin, sizes = begin[longest], sizes[longest]
+    together = int(sizes[FEW]) if len(sizes) > FEW else 0
+    going = len(sizes) - np.cumsum(np.bincount(np.minimum(sizes, together), minlength=together + 1))
+    leaves, step = _LEAVES.ravel(), np.zeros(len(sizes), np.int64)
+    rows = kinds.astype(np.int64) * PERIOD
+    here = begin.copy()
+    for n in going[:together].tolist():
+        here, step = here[:n], step[:n]
+        step = leaves[rows[here] + step]
+        here = here + 1
+        reached[here] = step
+    for lo, size in zip(begin[:FEW].tolist(), sizes[:FEW].tolist()):
+        if size > together:
+            now = int(reached[lo + together]) if together else 0
+            rest = [now := _LEAVES_LISTED[kind][now] for kind in kinds[lo + together : lo + size].tobytes()]
+            reached[lo + together + 1 : lo + size + 1] = np.array(rest, np.int32)
+    return (reached[1:] - reached[:-1]) & (PERIOD - 1)
+
+
+def fingerprints(texts: list[str]) -> list[str]:
+    """The fingerprint of each text; that of an empty one is empty."""
+    gap = "\0" * CONTEXT  # digits must not depend on the text behind
+    points = np.frombuffer("".join(x for t in texts for x in (t, gap)).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(t) for t in texts], np.int64)
-    n_segments = -(-sizes // SEGMENT)
-    first = np.cumsum(n_segments) - n_segments
     begin = np.cumsum(sizes + CONTEXT) - sizes - CONTEXT
-    gap = np.zeros(CONTEXT, np.uint32)  # digits must not depend on the text behind
-    flat = np.concatenate([gap[:0], *(x for t in texts for x in (t, gap))]).astype(np.uint64)
-    noted = flat[: len(flat) - CONTEXT + 1].copy()
-    for k in range(1, CONTEXT):
-        noted = noted * np.uint64(0x100000001B3) + flat[k : len(flat) - CONTEXT + 1 + k]
-    noted = (mixed(noted) & np.uint64(15)).astype(np.uint8)
-    moves_by = (mixed(flat) & np.uint64(63)).astype(np.uint8)
-
-    owner = np.repeat(np.arange(len(texts)), n_segments)
-    segment = np.arange(len(owner)) - first[owner]
-    at = begin[owner] + segment * SEGMENT
-    stop = np.minimum(at + SEGMENT, (begin + sizes)[owner])
-
-    # Samples of each segment, by step: where in the output each one goes.
-    walked = segment * STEPS
-    lo, hi = np.searchsorted(_SAMPLES, walked), np.searchsorted(_SAMPLES, walked + STEPS)
-    count = hi - lo
-    who = np.repeat(np.arange(len(owner)), count)
-    sample = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(lo, count)
-    step = _SAMPLES[sample] - walked[who]
-    by_step = np.argsort(step, kind="stable")
-    who, sample, bounds = who[by_step], sample[by_step], np.searchsorted(step[by_step], np.arange(STEPS + 1))
-    out = np.full(len(texts) * len(_SAMPLES), ord("."), np.uint8)
-    target = owner[who] * len(_SAMPLES) + sample
-    digits = np.frombuffer(b"0123456789abcdef", np.uint8)
-
-    # Longest first, so that segments that have ended can be dropped.
-    alive = np.argsort(at - stop, kind="stable")
-    place, ends = at.copy(), stop
-    here, until = place[alive], ends[alive]
-    for k in range(STEPS):
-        if k % 64 == 0:
-            going = here < until
-            place[alive] = here
-            alive, here, until = alive[going], here[going], until[going]
-            if not len(alive):
-                break
-        b, e = bounds[k], bounds[k + 1]
-        if b < e:
-            place[alive] = here
-            spot = place[who[b:e]]
-            inside = spot < ends[who[b:e]]
-            out[target[b:e][inside]] = digits[noted[spot[inside]]]
-        here = here + (_MOVES[k][moves_by[np.minimum(here, len(moves_by) - 1)]] & (here < until))
-    rows = out.reshape(len(texts), len(_SAMPLES))
-    return [row.tobytes().rstrip(b".").decode() for row in rows]
+    left = np.cumsum(_steps_taken(points, begin, sizes))
+    out = []
+    for lo, size in zip(begin.tolist(), sizes.tolist()):
+        if not size:
+            out.append("")
+            continue
+        before = left[lo - 1] if lo else 0
+        steps = _SAMPLES[: np.searchsorted(_SAMPLES, left[lo + size - 1] - before)]
+        at = lo + np.searchsorted(left[lo : lo + size], steps + before, "right")
+        noted = points[at].astype(np.uint64)
+        for k in range(1, CONTEXT):
+            noted = noted * np.uint64(0x100000001B3) + points[at + k]
+        out.append(_HEX[mixed(noted) & np.uint64(15)].tobytes().decode())
+    return out
 
 
 def likeness(one: str, two: str) -> float:
@@ -158,9 +163,9 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     def compare(rows: list[dict]) -> pa.RecordBatch:
         own = [(a, b) for a, b in zip(rows, rows[1:]) if not a["place"] & 1]
         edited = [a["text"][: len(a["text"]) - len(a["text"]) // 2] + b["text"][: len(a["text"]) // 2] for a, b in own]
-        prints = fingerprints([_code_points(r["text"]) for r in rows])
+        prints = fingerprints([*(r["text"] for r in rows), *edited])
         by_row = {id(r): p for r, p in zip(rows, prints)}
-        changed = fingerprints([_code_points(t) for t in edited])
+        changed = prints[len(rows) :]
         columns = {
             "doc_id": pa.array([None if a["nameless"] else a["doc_id"] for a, _ in own], pa.int64()),
             "n_chars": pa.array([len(a["text"]) for a, _ in own], pa.int64()),

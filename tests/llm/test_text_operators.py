@@ -167,6 +167,15 @@ def test_fingerprints(docs, nothing):
     assert edit_fingerprints.edit_fingerprints(nothing).collect() == []
 
 
+def test_long_texts_fall_into_step_after_an_insertion():
+    rng, found = random.Random(3), []
+    for _ in range(20):
+        text = "".join(rng.choice(string.ascii_lowercase + "   ") for _ in range(20_000))
+        one, two = edit_fingerprints.fingerprints([text, text[:50] + "ten more. " + text[50:]])
+        found.append(edit_fingerprints.likeness(one, two))
+    assert np.mean(found) > 0.8
+
+
 def test_source_mix(docs, nothing):
     mix = mixing.source_mix(docs).collect()
     assert sorted((r.doc_id, r.size) for r in mix) == sorted((i, len(SPACED.findall(t))) for i, t in TEXTS)

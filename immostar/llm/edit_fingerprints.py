@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from immostar.llm.tables import documents
 from immostar.llm.words import mixed
+from immostar.operators.graph import link_components
 from immostar.sources.scratch import stored
 
 PERIOD = 1 << 12
@@ -40,6 +42,7 @@ DIGITS = 32
 CONTEXT = 4  # characters that a noted digit depends on
 BATCH_CHARS = 2 << 20
 SIMILAR = 0.75
+BLOCK = 512  # fingerprints of a list that are compared at once
 
 _KIND = (mixed(np.arange(0x110000, dtype=np.uint64)) & np.uint64(KINDS - 1)).astype(np.uint8)
 
@@ -65,6 +68,8 @@ def _sampled_steps(stretch: int) -> np.ndarray:
 
 
 _SAMPLES = np.concatenate([_sampled_steps(k) for k in range(40)])
+_WEIGHTS = 2.0 ** np.maximum(np.arange(len(_SAMPLES)) // DIGITS - 1, 0)
+_WHOLE = np.cumsum([0.0, *_WEIGHTS])
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -115,15 +120,25 @@ def fingerprints(texts: list[str]) -> list[str]:
     return out
 
 
+def _likeness_to_each(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Of a fingerprint with ``size`` digits to each row of ``others``. Rows
+    are filled up with dots."""
+    equal = (others[:, :size] == one[:size]) @ _WEIGHTS[:size]
+    return np.maximum(0.0, equal / _WHOLE[np.maximum(size, sizes)] * 16 - 1) / 15
+
+
+def _digits(prints: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.array([len(p) for p in prints], np.int64)
+    width = int(sizes.max())
+    return np.frombuffer("".join(p.ljust(width, ".") for p in prints).encode(), np.uint8).reshape(len(prints), width), sizes
+
+
 def likeness(one: str, two: str) -> float:
     """From 0 (nothing in common but chance) to 1 (equal)."""
     if one == two:
         return 1.0
-    size = max(len(one), len(two))
-    a, b = (np.frombuffer(x.ljust(size, ".").encode(), np.uint8) for x in (one, two))
-    part = np.arange(size) // DIGITS
-    weight = np.where(part == 0, 1.0, 2.0 ** (part - 1.0)) * ((a != ord(".")) | (b != ord(".")))
-    return float(max(0.0, (weight * (a == b)).sum() / weight.sum() * 16 - 1) / 15)
+    rows, sizes = _digits([one, two])
+    return float(_likeness_to_each(rows[0], sizes[0], rows[1:], sizes[1:])[0])
 
 
 def _with_neighbours(docs: DataFrame) -> DataFrame:
@@ -198,34 +213,87 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     return _with_neighbours(docs).select("place", "doc_id", "nameless", "text").mapInArrow(walk, kinds)
 
 
-def similar_documents(prints: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """From ``doc_id`` and ``fingerprint``, the documents that are alike:
-    ``doc_id``, ``similar_to`` (a smaller id) and ``likeness`` (at least ``least``).
-
-    The last three full stretches, which weigh most, are each cut into four
-    bands of eight sampled digits. Documents with an equal band are candidates;
-    each is compared with the smallest id of the band, so that many copies
-    cost one comparison each. The most similar of these is returned."""
-    prints = prints.where(F.col("doc_id").isNotNull()).select("doc_id", "fingerprint")
+def _bands(prints: DataFrame) -> DataFrame:
+    """``id`` and each ``key`` under which its fingerprint is listed: the last
+    three full stretches, which weigh most, are each cut into four bands of
+    eight sampled digits."""
     stretch = F.expr(f"explode(sequence(greatest(cast(length(fingerprint) div {DIGITS} as int) - 3, 0), greatest(cast(length(fingerprint) div {DIGITS} as int) - 1, 0)))")
-    parts = prints.where(F.length("fingerprint") > 0).select("doc_id", "fingerprint", stretch.alias("stretch"))
+    parts = prints.select("id", "fingerprint", stretch.alias("stretch"))
     digits = [F.concat(*[F.expr(f"substr(fingerprint, stretch * {DIGITS} + {1 + band + 4 * k}, 1)") for k in range(DIGITS // 4)]) for band in range(4)]
-    bands = parts.select("doc_id", F.posexplode(F.array(*[F.xxhash64("stretch", F.lit(b), d) for b, d in enumerate(digits)])).alias("band", "key")).drop("band")
-    firsts = bands.groupBy("key").agg(F.min("doc_id").alias("similar_to"), F.max("doc_id").alias("last")).where(F.col("similar_to") < F.col("last")).drop("last")
-    pairs = bands.join(firsts, "key").where(F.col("similar_to") < F.col("doc_id")).select("doc_id", "similar_to").distinct()
-    both = pairs.join(prints, "doc_id").join(prints.select(F.col("doc_id").alias("similar_to"), F.col("fingerprint").alias("other")), "similar_to")
+    return parts.select("id", F.explode(F.array(*[F.xxhash64("stretch", F.lit(b), d) for b, d in enumerate(digits)])).alias("key"))
+
+
+def _links(ids: list[int], prints: list[str], components: list[int], least: float) -> Iterator[tuple[int, int]]:
+    """Links that join all fingerprints which reach each other by likeness.
+    Those of one component are joined already."""
+    rows, sizes = _digits(prints)
+    component = np.array(components)
+    waiting = np.arange(len(ids))
+    reached: list[int] = []
+    while len(waiting):
+        if not reached:
+            reached, waiting = [int(waiting[0])], waiting[1:]
+        one = reached.pop()
+        alike = _likeness_to_each(rows[one], sizes[one], rows[waiting], sizes[waiting]) >= least
+        yield from ((ids[one], ids[two]) for two in waiting[alike].tolist())
+        alike |= component[waiting] == component[one]
+        reached += waiting[alike].tolist()
+        waiting = waiting[~alike]
+
+
+def _linked(members: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) among the ``members`` (``key``, ``part``, ``id``,
+    ``component``) of each part of a list."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found: list[tuple[int, int]] = []
+        for _, part in groupby(rows, key=lambda row: row[:2]):
+            _, _, ids, components, own = zip(*part)
+            found += _links(ids, own, components, least)
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    rows = members.join(prints, "id").select("key", "part", "id", "component", "fingerprint")
+    return rows.repartition("key", "part").sortWithinPartitions("key", "part", "id").mapInArrow(compare, "a long, b long")
 
-    @F.pandas_udf("double")
-    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([likeness(a, b) for a, b in zip(one, two)], dtype=float)
 
-    scored = both.select("doc_id", "similar_to", alike("fingerprint", "other").alias("likeness")).where(F.col("likeness") >= least)
-    best = scored.groupBy("doc_id").agg(F.max(F.struct("likeness", -F.col("similar_to"))).alias("best"))
-    return best.select("doc_id", (-F.col("best.col2")).alias("similar_to"), F.col("best.likeness").alias("likeness"))
+def similar_documents(prints: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """From ``doc_id`` and ``fingerprint``, the documents that reach a smaller
+    id by links of likeness ``least`` or more: ``doc_id`` and ``similar_to``,
+    the smallest such id.
+
+    Equal fingerprints are one from the start. Those with an equal band are in
+    one list. A list is compared in parts of about ``BLOCK``, each together with
+    the list's first, so a large group of near copies costs its size and not
+    its square. Only in long lists that are still in several components, the
+    parts are compared with each other too."""
+    named = prints.where(F.col("doc_id").isNotNull() & (F.length("fingerprint") > 0)).select("doc_id", "fingerprint")
+    distinct = stored(named.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
+    bands = _bands(distinct)
+    lists = bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.ceil(F.count("id") / BLOCK).cast("int").alias("parts")).where("first < last").drop("last")
+    shared = stored(bands.join(lists, "key").withColumn("own", F.expr("cast(pmod(xxhash64(id), parts) as int)")), "similar-lists")
+
+    parts = F.expr("explode(if(id = first, sequence(0, parts - 1), array(own)))")
+    links = stored(_linked(shared.select("key", parts.alias("part"), "id", F.col("id").alias("component")), distinct, least), "similar-links")
+    groups = stored(link_components(links, "a", "b"), "similar-groups")
+
+    long = shared.where("parts > 1").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    still_open = long.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    both = F.expr("explode(transform(array_remove(sequence(0, parts - 1), own), other -> least(own, other) * cast(parts as long) + greatest(own, other)))")
+    across = _linked(long.join(still_open, "key").select("key", both.alias("part"), "id", "component"), distinct, least)
+
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across)
+    found = link_components(joined, "a", "b").withColumnRenamed("node", "id")
+    roots = distinct.join(found, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("similar_to"))
+    return named.join(roots, "fingerprint").where(F.col("similar_to") < F.col("doc_id")).groupBy("doc_id").agg(F.min("similar_to").alias("similar_to"))
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and its edited text, and name an earlier
-    document that is alike, if banding finds one."""
+    """Fingerprint every document and its edited text, and name the first
+    document of the group of similar ones that it belongs to, if another."""
     prints = stored(edit_fingerprints(documents(spark, data_dir)), "fingerprints")
-    return prints.join(similar_documents(prints), "doc_id", "left").drop("likeness")
+    return prints.join(similar_documents(prints), "doc_id", "left")

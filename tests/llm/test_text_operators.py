@@ -176,6 +176,31 @@ def test_long_texts_fall_into_step_after_an_insertion():
     assert np.mean(found) > 0.8
 
 
+def altered(print_: str, rng: random.Random, share: float) -> str:
+    """Each digit is drawn anew with a chance of ``share``."""
+    return "".join(rng.choice("0123456789abcdef") if rng.random() < share else x for x in print_)
+
+
+def test_similar_documents_are_linked_without_the_first(spark, monkeypatch):
+    """Loose copies of one fingerprint; only each one's own copy is alike."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK", 8)
+    rng, prints = random.Random(4), {}
+    base = altered("0" * 256, rng, 1)
+    for i in range(60):
+        loose = base[:200] + altered(base[200:], rng, 0.9)
+        # Of each eight digits of the loose part, the copy has one that differs.
+        prints[i], prints[100 + i] = loose, "".join("10"[x == "1"] if k in (*range(200, 204), *range(224, 228)) else x for k, x in enumerate(loose))
+    group = {i: i for i in prints}
+    for i in prints:
+        for j in prints:
+            if edit_fingerprints.likeness(prints[i], prints[j]) >= edit_fingerprints.SIMILAR and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    assert len(set(group.values())) > 50
+    found = edit_fingerprints.similar_documents(spark.createDataFrame(list(prints.items()), "doc_id long, fingerprint string")).collect()
+    assert {r.doc_id: r.similar_to for r in found} == {i: g for i, g in group.items() if g < i}
+
+
 def test_source_mix(docs, nothing):
     mix = mixing.source_mix(docs).collect()
     assert sorted((r.doc_id, r.size) for r in mix) == sorted((i, len(SPACED.findall(t))) for i, t in TEXTS)

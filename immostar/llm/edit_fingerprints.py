@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.llm.tables import documents
-from immostar.llm.words import mixed
+from immostar.llm.words import mixed, signed
 from immostar.operators.graph import link_components
 from immostar.sources.scratch import stored
 
@@ -42,6 +42,8 @@ DIGITS = 32
 CONTEXT = 4  # characters that a noted digit depends on
 BATCH_CHARS = 2 << 20
 SIMILAR = 0.75
+BANDS = 24
+SAMPLED = 7  # digits of a band
 BLOCK = 512  # fingerprints of a list that are compared at once
 
 _KIND = (mixed(np.arange(0x110000, dtype=np.uint64)) & np.uint64(KINDS - 1)).astype(np.uint8)
@@ -213,14 +215,36 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     return _with_neighbours(docs).select("place", "doc_id", "nameless", "text").mapInArrow(walk, kinds)
 
 
+def _sampled_digits() -> np.ndarray:
+    """For each length of a fingerprint the places of the digits in its bands.
+    A place is drawn as often as its weight asks, and two lengths draw the same
+    one unless it lies beyond the shorter."""
+    n = len(_SAMPLES)
+    chance = ((mixed(np.arange(1, n * BANDS * SAMPLED + 1, dtype=np.uint64)) >> np.uint64(11)) + 0.5) / 2.0**53
+    turn = -np.log(chance).reshape(n, -1) / _WEIGHTS[:, None]
+    first = turn == np.minimum.accumulate(turn)
+    return np.maximum.accumulate(np.where(first, np.arange(n)[:, None], 0))
+
+
+_BAND_DIGITS = _sampled_digits()
+
+
 def _bands(prints: DataFrame) -> DataFrame:
-    """``id`` and each ``key`` under which its fingerprint is listed: the last
-    three full stretches, which weigh most, are each cut into four bands of
-    eight sampled digits."""
-    stretch = F.expr(f"explode(sequence(greatest(cast(length(fingerprint) div {DIGITS} as int) - 3, 0), greatest(cast(length(fingerprint) div {DIGITS} as int) - 1, 0)))")
-    parts = prints.select("id", "fingerprint", stretch.alias("stretch"))
-    digits = [F.concat(*[F.expr(f"substr(fingerprint, stretch * {DIGITS} + {1 + band + 4 * k}, 1)") for k in range(DIGITS // 4)]) for band in range(4)]
-    return parts.select("id", F.explode(F.array(*[F.xxhash64("stretch", F.lit(b), d) for b, d in enumerate(digits)])).alias("key"))
+    """``id`` and each ``key`` under which its fingerprint is listed: ``BANDS``
+    groups of ``SAMPLED`` digits, drawn by weight. Two fingerprints agree in a
+    drawn digit as often as their likeness says, whatever their lengths."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sizes = _digits(batch.column("fingerprint").to_pylist())
+            at = _BAND_DIGITS[sizes - 1]
+            drawn = (at * 256 + np.take_along_axis(rows, at, 1)).astype(np.uint64)
+            key = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(rows), 1))
+            for k in range(SAMPLED):
+                key = mixed(key ^ drawn[:, k::SAMPLED])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), BANDS)), pa.array(signed(key.ravel()))], ["id", "key"])
+
+    return prints.select("id", "fingerprint").mapInArrow(keys, "id long, key long")
 
 
 def _links(ids: list[int], prints: list[str], components: list[int], least: float) -> Iterator[tuple[int, int]]:
@@ -267,7 +291,7 @@ def similar_documents(prints: DataFrame, least: float = SIMILAR) -> DataFrame:
     the smallest such id.
 
     Equal fingerprints are one from the start. Those with an equal band are in
-    one list. A list is compared in parts of about ``BLOCK``, each together with
+    one list; at a likeness of 0.75, 98 of 100 pairs have one. A list is compared in parts of about ``BLOCK``, each together with
     the list's first, so a large group of near copies costs its size and not
     its square. Only in long lists that are still in several components, the
     parts are compared with each other too."""

@@ -201,6 +201,20 @@ def test_similar_documents_are_linked_without_the_first(spark, monkeypatch):
     assert {r.doc_id: r.similar_to for r in found} == {i: g for i, g in group.items() if g < i}
 
 
+def test_similar_documents_are_found_near_the_threshold(spark):
+    """Pairs at a likeness of 0.75 to 0.8, against comparing each pair."""
+    rng, prints, alike = random.Random(6), {}, 0
+    while alike < 600:
+        one = altered("0" * rng.randint(200, 330), rng, 1)
+        two = altered(one, rng, 0.23)[: len(one) - rng.randint(0, 3)]
+        if 0.75 <= edit_fingerprints.likeness(one, two) < 0.8:
+            prints[2 * alike], prints[2 * alike + 1] = one, two
+            alike += 1
+    found = edit_fingerprints.similar_documents(spark.createDataFrame(list(prints.items()), "doc_id long, fingerprint string")).collect()
+    assert all(r.doc_id == r.similar_to + 1 for r in found)
+    assert len(found) >= 0.96 * alike
+
+
 def test_source_mix(docs, nothing):
     mix = mixing.source_mix(docs).collect()
     assert sorted((r.doc_id, r.size) for r in mix) == sorted((i, len(SPACED.findall(t))) for i, t in TEXTS)

@@ -22,8 +22,8 @@ components are compared. Pairs within a component can add nothing to it.
 Documents that merely share passages, and distant members of a family of
 copies, meet in lists too. Each set carries a sketch: four bits of each of its
 480 sampled shingles. Sets at a similarity of 0.75 have 367 equal ones on
-average, and fewer than 324 in less than 1 case of 100,000; such pairs are not
-compared.
+average, and fewer than 324 in less than 1 case of 100,000; such pairs of large
+sets are not compared.
 """
 
 from __future__ import annotations
@@ -159,11 +159,12 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _close(n: str, m: str, sketch: str, other: str) -> Column:
-    """Whether sizes and sketches of two sets allow a link."""
+    """Whether sizes and sketches of two sets allow a link. Sketches say nothing
+    certain, so pairs with a small set go by size alone."""
     sizes = F.lit(100) * F.least(n, m) >= F.lit(PERCENT) * F.greatest(n, m)
     differ = lambda k: f"(get({sketch}, {k}) ^ get({other}, {k}))"
     unequal = " + ".join(f"bit_count({' | '.join(differ(k + row * ROW) for row in range(4))})" for k in range(ROW))
-    return sizes & (F.expr(unequal) <= LISTS * GROUP - LEAST_EQUAL)
+    return sizes & ((F.least(n, m) <= SMALL) | (F.expr(unequal) <= LISTS * GROUP - LEAST_EQUAL))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -152,6 +152,14 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).collect() == []
 
 
+def test_sketches_never_part_small_sets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAST_EQUAL", near_duplicates.LISTS * near_duplicates.GROUP + 1)  # no sketches are close enough
+    words = [f"w{i}" for i in range(20)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "other"]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1}
+
+
 def test_fingerprints(docs, nothing):
     found = edit_fingerprints.edit_fingerprints(docs).collect()
     order, expected = sorted(TEXTS), []

@@ -14,8 +14,9 @@ inside a Spark plan. Nothing outside this subpackage imports it.
 * ``languages``        - language by cross-parsing
 * ``near_duplicates``  - exact Jaccard links on word shingles
 * ``mixing``           - sampling of sources to target weights
+* ``packing``          - training sequences of one length from uneven examples
 * ``vector_codes``     - short codes for vectors from fitted codebooks
 
 Shared helpers: ``words`` (vectorised words and hashes), ``tables``
-(inputs of the queries), ``encoding`` (tokenizer with a memory).
+(inputs of the queries), ``encoding`` and ``word_ids`` (tokenizers with a memory).
 """

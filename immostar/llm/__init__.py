@@ -15,6 +15,7 @@ inside a Spark plan. Nothing outside this subpackage imports it.
 * ``near_duplicates``  - exact Jaccard links on word shingles
 * ``mixing``           - sampling of sources to target weights
 * ``packing``          - training sequences of one length from uneven examples
+* ``conversation_prefixes`` - tree of the beginnings that conversations share
 * ``vector_codes``     - short codes for vectors from fitted codebooks
 
 Shared helpers: ``words`` (vectorised words and hashes), ``tables``

@@ -122,24 +122,24 @@ def _stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, kept: Sequence[str], width: int) -> DataFrame:
-    """One row for each block of vectors: the kept columns as lists, and for
-    each part its points in tree order, the order, and the nodes."""
+    """One row for each block of vectors: the kept columns as lists, and in
+    ``trees`` for each part its points in tree order, the order, and the nodes."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for lo in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(lo, BLOCK)
-                rows = scaled(batch.column("_vector").flatten().to_numpy(zero_copy_only=False)).reshape(batch.num_rows, PARTS, width)
+                rows = scaled(batch.column("vector").flatten().to_numpy(zero_copy_only=False)).reshape(batch.num_rows, PARTS, width)
                 trees = []
                 for part in range(PARTS):
                     order, nodes = cover_tree(rows[:, part])
                     points = rows[order, part]
                     trees.append({"points": points.astype("<i4").tobytes(), "places": order.astype("<i4").tobytes(), "nodes": nodes.astype("<i8").tobytes()})
                 lists = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in kept]
-                yield pa.RecordBatch.from_arrays([*lists, pa.array([trees], _TREES)], [*kept, "_trees"])
+                yield pa.RecordBatch.from_arrays([*lists, pa.array([trees], _TREES)], [*kept, "trees"])
 
-    lists = [f"`{c}` array<{vectors.schema[c].dataType.simpleString()}>" for c in kept]
-    return vectors.select(*[F.col(f"`{c}`") for c in kept], "_vector").mapInArrow(plant, ", ".join([*lists, "_trees array<struct<points: binary, places: binary, nodes: binary>>"]))
+    lists = [f"{c} array<{vectors.schema[c].dataType.simpleString()}>" for c in kept]
+    return vectors.mapInArrow(plant, ", ".join([*lists, "trees array<struct<points: binary, places: binary, nodes: binary>>"]))
 
 
 def _grown(trees: list[dict], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -155,7 +155,7 @@ def _sums(blocks: DataFrame, books: np.ndarray) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((parts, entries, width + 1), np.int64)
         for batch in batches:
-            for trees in batch.column("_trees").to_pylist():
+            for trees in batch.column("trees").to_pylist():
                 for part, (points, _, nodes) in enumerate(_grown(trees, width)):
                     labels, whole = nearest(points, nodes, books[part])
                     running = np.zeros((len(points) + 1, width + 1), np.int64)
@@ -169,7 +169,7 @@ def _sums(blocks: DataFrame, books: np.ndarray) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, entry, *total[part, entry].T)], ["part", "entry", *columns])
 
     columns = [f"s{i}" for i in range(width + 1)]
-    found = blocks.select("_trees").mapInArrow(add, ", ".join(f"{c} long" for c in ("part", "entry", *columns)))
+    found = blocks.select("trees").mapInArrow(add, ", ".join(f"{c} long" for c in ("part", "entry", *columns)))
     return found.groupBy("part", "entry").agg(*[F.sum(c).alias(c) for c in columns])
 
 
@@ -181,19 +181,22 @@ def codebooks_digest(books: np.ndarray) -> str:
 def vector_codes(vectors: DataFrame, vector: str = "embedding", by: str = "vec_id") -> tuple[DataFrame, np.ndarray]:
     """Fit codebooks to the column ``vector`` and code every row with them.
 
-    Returns the rows' other columns with ``code`` (the number of each part's
-    entry, two hex digits each) and ``error`` (squared distances from the
-    entries, summed over the parts), and the codebooks as an array of parts,
-    entries and components.
+    Returns the rows' other columns (but for any named ``code`` or ``error``) with
+    ``code`` (the number of each part's entry, two hex digits each) and ``error``
+    (squared distances from the entries, summed over the parts), and the
+    codebooks as an array of parts, entries and components.
 
     The first entries are the parts of the ``ENTRIES`` rows with the smallest
     ``by``, or of all rows if there are fewer; equal distances go to the
-    earlier entry, and an entry that nothing uses stays. Rows are left out if
-    their vector is null, holds a null or a non-finite component, or differs in length from that of
-    the smallest ``by``, which must be a multiple of ``PARTS``. Rows with a null
-    ``by`` are coded too and come last; of equal ones the smaller vector comes
-    first. Components beyond 256 count as 256."""
-    kept = [c for c in vectors.columns if c != vector]
+    earlier entry, and an entry that nothing uses stays. Rows with a null ``by``
+    are coded too and come last; of equal ones the smaller vector comes first.
+    Components beyond 256 count as 256.
+
+    Rows are left out if their vector is null, holds a null or a non-finite
+    component, has a length that is no multiple of ``PARTS``, or differs in length from the
+    first that is left."""
+    columns = [c for c in vectors.columns if c not in (vector, "code", "error")]
+    kept = [f"kept{i}" for i in range(len(columns))]
     values = F.col(f"`{vector}`")
     sound = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))) & ~F.isnan(x))
     usable = vectors.where(sound & (F.size(values) > 0) & (F.size(values) % PARTS == 0))
@@ -206,15 +209,16 @@ def vector_codes(vectors: DataFrame, vector: str = "embedding", by: str = "vec_i
     width = size // PARTS
     books = scaled(np.array([r.v for r in first])).reshape(len(first), PARTS, width).swapaxes(0, 1).copy()
 
-    blocks = stored(_blocks(usable.withColumn("_vector", values), kept, width), "cover-trees")
+    rows = usable.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(columns, kept)], values.alias("vector"))
+    blocks = stored(_blocks(rows, kept, width), "cover-trees")
     for _ in range(ROUNDS if first else 0):
         for part, entry, n, *total in _sums(blocks, books).collect():
             books[part, entry] = [x // n for x in total]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, trees in enumerate(batch.column("_trees").to_pylist()):
-                columns = [batch.column(c).slice(i, 1).flatten() for c in kept]
+            for i, trees in enumerate(batch.column("trees").to_pylist()):
+                others = [batch.column(k).slice(i, 1).flatten() for k in kept]
                 n = len(trees[0]["places"]) // 4
                 names, error = np.empty((n, PARTS), "S2"), np.zeros(n, np.int64)
                 for part, (points, places, nodes) in enumerate(_grown(trees, width)):
@@ -222,10 +226,10 @@ def vector_codes(vectors: DataFrame, vector: str = "embedding", by: str = "vec_i
                     names[places, part] = _HEX[labels]
                     error[places] += ((points - books[part][labels]) ** 2).sum(axis=1)
                 codes = pa.array(names.view(f"S{2 * PARTS}").ravel().astype(f"U{2 * PARTS}"))
-                yield pa.RecordBatch.from_arrays([*columns, codes, pa.array(error)], [*kept, "code", "error"])
+                yield pa.RecordBatch.from_arrays([*others, codes, pa.array(error)], [*kept, "code", "error"])
 
-    kinds = [f"`{c}` {vectors.schema[c].dataType.simpleString()}" for c in kept]
-    return blocks.mapInArrow(code, ", ".join([*kinds, "code string", "error long"])), books
+    kinds = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in kept]
+    return blocks.mapInArrow(code, ", ".join([*kinds, "code string", "error long"])).toDF(*columns, "code", "error"), books
 
 
 def coded_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

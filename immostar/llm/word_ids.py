@@ -97,10 +97,11 @@ class WordIds:
                 found = [np.frombuffer(x, "<u4") for x in self.library([t or "" for t in column.slice(lo, 500).to_pylist()])]
                 yield lo, np.concatenate(found), np.cumsum([0, *map(len, found)])
             return
-        for block in map(_pieces, word_blocks(column)):
-            # Added tokens are found before letters are folded.
-            text = block.data.tobytes() if self.folds else b""
-            block.lower = self.folds and not any(t in text for t in self.added)
+        for block in word_blocks(column):
+            text = block.data.tobytes()
+            if not any(t in text for t in self.added):  # these are found before letters are folded or words cut
+                block = _pieces(block)
+                block.lower = self.folds
             distinct, first, of = np.unique(block.hashes(), return_index=True, return_inverse=True)
             if len(self.places) + len(distinct) > MEMORY_PIECES or self.held > MEMORY_IDS:
                 self._forget()

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immostar.operators.lookup import attach_scalars, join_stats
 from immostar.operators.quantiles import grouped_median, small_domain_median
+from immostar.operators.running import OrderedGroups
 
 NULL_KEYS = ("keep", "erase")
 
@@ -160,37 +161,8 @@ def fill_forward_backward(
 ) -> DataFrame:
     """Forward fill ``col`` along ``order_by`` (within ``partition_by``
     groups), then backward fill what is still missing at the start.
-    ``order_by`` must give a total order (add a unique tie-break).
-
-    With group keys the fills are windows over each group. Without them no
-    window spans the whole table: rows are range-partitioned by the order,
-    filled within each range, and each range takes as carry-in the last
-    (first) present value of the ranges before (after) it - one row per
-    range."""
-    order = [F.col(c) for c in order_by]
-    back = [c.desc() for c in order]  # a running frame; one to the end would be read anew for each row
-    if partition_by:
-        fwd = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        bwd = Window.partitionBy(*partition_by).orderBy(*back).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(col, F.coalesce(F.last(col, True).over(fwd), F.last(col, True).over(bwd)))
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_rp", F.spark_partition_id())
-    fwd = Window.partitionBy("_rp").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy("_rp").orderBy(*back).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_f", F.last(col, True).over(fwd)).withColumn("_b", F.last(col, True).over(bwd))
-    key = F.struct(*order)
-    ends = local.where(F.col(col).isNotNull()).groupBy("_rp").agg(
-        F.max(F.struct(key.alias("k"), F.col(col).alias("v"))).alias("_last"),
-        F.min(F.struct(key.alias("k"), F.col(col).alias("v"))).alias("_first"),
-    )
-    # One row per range partition: a bounded table.
-    before = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy("_rp").rowsBetween(1, Window.unboundedFollowing)
-    carries = ends.select(
-        "_rp",
-        F.last(F.col("_last.v"), True).over(before).alias("_in_f"),
-        F.first(F.col("_first.v"), True).over(after).alias("_in_b"),
-    )
-    filled = local.join(F.broadcast(carries), "_rp", "left")
-    value = F.coalesce(F.col("_f"), F.col("_in_f"), F.col("_b"), F.col("_in_b"))
-    return filled.withColumn(col, value).drop("_rp", "_f", "_b", "_in_f", "_in_b")
+    ``order_by`` must give a total order (add a unique tie-break). No task
+    holds a whole group, nor the whole table where there are no groups."""
+    rows = OrderedGroups(df, partition_by, order_by, "ordered-fill", partitions)
+    filled = rows.running(_fill_before=("last", F.col(col)), _fill_after=("next", F.col(col)))
+    return filled.withColumn(col, F.coalesce("_fill_before", "_fill_after")).select(*df.columns)

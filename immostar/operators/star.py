@@ -5,12 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.sources.catalog import ensure_checkpoint_dir
-
-MEMBERS_PER_PARTITION = 1_000_000
+from immostar.operators.running import OrderedGroups
 
 
 def extract_dimension(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
@@ -18,36 +16,15 @@ def extract_dimension(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return df.select(*attrs).distinct()
 
 
-def _order(attrs: Sequence[str]) -> list[Column]:
-    return [F.col(a).asc_nulls_last() for a in attrs]
-
-
-def assign_surrogate_keys(dim: DataFrame, attrs: Sequence[str], id_col: str, partitions: int | None = None) -> DataFrame:
-    """Number the members 1..N in ascending attribute order (code-point order
-    for strings, NULLs last), so ids repeat for the same members.
-
-    No single task sorts the whole dimension: members are range-partitioned
-    by the attributes, numbered within their partition, and shifted by the
-    number of members in earlier partitions (a running sum over one row per
-    partition)."""
+def assign_surrogate_keys(dim: DataFrame, attrs: Sequence[str], id_col: str, after: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number the members from ``after`` + 1 in ascending attribute order
+    (code-point order for strings, NULLs last), so ids repeat for the same
+    members. No single task sorts the whole dimension."""
     attrs = list(attrs)
-    if partitions is None:
-        # Size the ranges from the member count: a handful of members get one
-        # task, a large dimension about a million members per task.
-        ensure_checkpoint_dir(dim.sparkSession)
-        dim = dim.checkpoint(eager=True)
-        members = dim.count()
-        limit = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(limit, -(-members // MEMBERS_PER_PARTITION)))
-    ranged = dim.repartitionByRange(partitions, *_order(attrs)).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*_order(attrs))))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a bounded table.
-    offsets = sizes.withColumn(
-        "_off", F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_part", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    keyed = local.join(F.broadcast(offsets), "_part")
-    return keyed.select((F.col("_off") + F.col("_rn")).cast("long").alias(id_col), *attrs)
+    last = [F.col(a).isNull().alias(f"_no_{a}") for a in attrs]
+    order = [c for a in attrs for c in (f"_no_{a}", a)]
+    members = OrderedGroups(dim.select(*attrs, *last), [], order, "dimension-members", partitions)
+    return members.running(_id=("sum", F.lit(1))).select((F.col("_id") + after).cast("long").alias(id_col), *attrs)
 
 
 def lookup_keys(df: DataFrame, dim: DataFrame, attrs: Sequence[str], id_col: str) -> DataFrame:

@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immostar.functions.dates import utc_date
-from immostar.operators.star import assign_surrogate_keys, check_foreign_keys, check_primary_key
+from immostar.operators.star import assign_surrogate_keys, check_primary_key
+from immostar.operators.transforms import date_parts
 from immostar.plans import listings as L
 from immostar.plans import star as S
-from immostar.plans.jobs import (
-    STAR_TABLES,
-    ValidationError,
-    ensure_checkpoint_dir,
-    publish_features,
-    publish_star,
-    warehouse_for,
-)
+from immostar.plans.jobs import ValidationError, checked_star, publish_features, publish_star, star_releases, warehouse_for
 from immostar.sources.catalog import Warehouse
 from immostar.sources.listings import RAW_TYPED_SCHEMA, read_city_aliases, read_clean_listings, read_raw_listings
 
@@ -130,65 +124,53 @@ def _new_members(feat: DataFrame, dim: DataFrame, id_col: str, attrs: tuple[str,
     """Members of ``feat`` absent from ``dim`` (NULL matching NULL), numbered
     after the dimension's largest key in attribute order."""
     key = F.struct(*[F.col(a) for a in attrs])
-    seen = dim.select(key.alias("_k"))
-    fresh = feat.select(*attrs).distinct().withColumn("_k", key).join(seen, "_k", "left_anti").drop("_k")
-    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    numbered = assign_surrogate_keys(fresh, attrs, id_col)
-    return numbered.join(F.broadcast(top), F.lit(True)).select(
-        (F.col(id_col) + F.col("_top")).cast("long").alias(id_col), *attrs
-    )
+    fresh = feat.select(*attrs).distinct().withColumn("_k", key).join(dim.select(key.alias("_k")), "_k", "left_anti").drop("_k")
+    return assign_surrogate_keys(fresh, attrs, id_col, after=dim.agg(F.max(id_col)).first()[0] or 0)
 
 
 def refresh_star(feat: DataFrame, wh: Warehouse) -> dict[str, int]:
-    """Append new dimension members (existing keys never change) and fact
-    rows for listings not yet in the fact table. Keys are checked before
-    the fact rows are appended."""
-    spark = feat.sparkSession
-    ensure_checkpoint_dir(spark)
+    """Add new dimension members (existing keys never change) and fact rows for
+    listings not yet in the fact table; returns how many of each. Only new rows are written. They
+    appear in all five tables at once, after the key checks."""
+    if not check_primary_key(feat.select("annonce_id"), ["annonce_id"]).isEmpty():
+        raise ValidationError("new listings have missing or repeated ids; star left unchanged")
+    releases = star_releases(wh)
+    draft, star = releases.draft(), releases.tables()
+    new = feat.join(star["fact_annonces"].select("annonce_id"), "annonce_id", "left_anti")
     counts = {}
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        written = draft.write(name, rows)
+        counts[name] = written.count()
+        if not counts[name]:
+            draft.leave_out(name)
+        return written
+
     dims = {}
     for name, (id_col, attrs) in DIMENSIONS.items():
-        fq = f"{wh.namespace('bi')}.{name}"
-        dim = spark.table(fq)
-        extra = _new_members(feat, dim, id_col, attrs).checkpoint(eager=True)
-        counts[name] = extra.count()
-        if counts[name]:
-            cols = dim.columns
-            if name == "dim_date":
-                d = F.col("date_publication")
-                extra = extra.select(
-                    id_col, "date_publication", F.year(d).alias("annee_publication"),
-                    F.month(d).alias("mois_publication"), F.quarter(d).alias("trimestre_publication"),
-                )
-            extra.select(*cols).write.insertInto(fq)
-            spark.catalog.refreshTable(fq)
-        dims[name] = spark.table(fq)
-    fact_fq = f"{wh.namespace('bi')}.fact_annonces"
-    if check_primary_key(feat.select("annonce_id"), ["annonce_id"]).limit(1).count():
-        raise ValidationError("new listings have missing or repeated ids; fact left unchanged")
-    new_rows = feat.join(spark.table(fact_fq).select("annonce_id"), "annonce_id", "left_anti")
-    fact = spark.table(wh.reload(S.fact_of_dims(new_rows, dims), "bi", "fact_annonces_nouvelles"))
-    for fk, dim in zip(S.FACT_KEYS, STAR_TABLES[:4]):
-        if check_foreign_keys(fact, fk, dims[dim]).limit(1).count():
-            raise ValidationError(f"{fk} has no row in {dim}; fact left unchanged")
-    counts["fact_annonces"] = fact.count()
-    if counts["fact_annonces"]:
-        fact.select(*spark.table(fact_fq).columns).write.insertInto(fact_fq)
-        spark.catalog.refreshTable(fact_fq)
+        members = _new_members(new, star[name], id_col, attrs)
+        if name == "dim_date":
+            members = date_parts(members, "date_publication", ("annee_publication", "mois_publication", "trimestre_publication"))
+        dims[name] = star[name].unionByName(add(name, members.select(*star[name].columns)))
+    checked_star(draft, dims, add("fact_annonces", S.fact_of_dims(new, dims)))
+    if any(counts.values()):
+        draft.publish(adding=True)
+    else:
+        draft.discard()
+    releases.register(wh.namespace("bi"))
     return counts
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a star schema of the cleaned listings and of those cleaned from the
-    raw deliveries. The first run publishes it; every later run appends only
+    raw deliveries. The first run publishes it; every later run adds only
     new members and fact rows, and existing surrogate keys stay. Returns the
     fact table."""
     from immostar.plans.jobs import publish_cleaned, publish_staging
 
     wh = warehouse_for(spark, data_dir, "incremental_star_refresh")
     base = spark.table(publish_features(read_clean_listings(spark, data_dir), wh).table)
-    # The fact table is the last that a first publication creates.
-    if spark.catalog.tableExists(f"{wh.namespace('bi')}.fact_annonces"):
+    if star_releases(wh).newest():
         refresh_star(base, wh)
     else:
         publish_star(base, wh)

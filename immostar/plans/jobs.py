@@ -15,7 +15,8 @@ default the session's ``immostar.output.dir`` or warehouse folder):
   interquartile outlier report per column and its total;
 * ``features_<tag>.annonces`` and ``<root>/exports/annonces_features``;
 * ``bi_<tag>.dim_date``, ``dim_location``, ``dim_bien``, ``dim_transaction``
-  and ``fact_annonces``.
+  and ``fact_annonces``: views of the newest release under ``<root>/bi``, whose
+  five tables change together (:mod:`immostar.sources.releases`).
 
 The ``<tag>`` names the input and the job, so different jobs over the same
 input never overwrite each other's tables.
@@ -35,9 +36,10 @@ from immostar.operators.outliers import iqr_report, iqr_total
 from immostar.operators.star import check_foreign_keys, check_primary_key
 from immostar.plans import listings as L
 from immostar.plans import star as S
-from immostar.sources.catalog import Warehouse, ensure_checkpoint_dir, output_root, qualified
+from immostar.sources.catalog import Warehouse, output_root, qualified
 from immostar.sources.csv import sink_csv
 from immostar.sources.listings import read_city_aliases, read_clean_listings, read_raw_listings
+from immostar.sources.releases import Draft, Releases
 from immostar.sources.scratch import stored
 
 log = logging.getLogger(__name__)
@@ -146,23 +148,33 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 STAR_TABLES = ("dim_date", "dim_location", "dim_bien", "dim_transaction", "fact_annonces")
 
 
-def publish_star(feat: DataFrame, wh: Warehouse) -> StageReport:
-    """Validate and publish the star schema. Dimensions and facts are built in
-    scratch tables and all keys are checked there; only then are the published
-    tables replaced. A failed check leaves all of them as they were."""
-    bad_pk = check_primary_key(feat.select("annonce_id"), ["annonce_id"]).limit(1).count()
-    if bad_pk:
-        raise ValidationError("fact annonce_id is missing or repeated; star left unchanged")
-    star = S.star_of(feat)
-    dims = {name: stored(star[name], name) for name in STAR_TABLES[:4]}
-    fact = stored(S.fact_of_dims(feat, dims), "fact_annonces")
+def star_releases(wh: Warehouse) -> Releases:
+    """The star's tables, which always change together."""
+    return Releases(wh.spark, os.path.join(wh.root, "bi"))
+
+
+def checked_star(draft: Draft, dims: dict[str, DataFrame], fact: DataFrame) -> None:
+    """Fail, and leave nothing behind, if a fact key has no dimension row."""
     for fk, dim in zip(S.FACT_KEYS, STAR_TABLES[:4]):
         if not check_foreign_keys(fact, fk, dims[dim]).isEmpty():
+            draft.discard()
             raise ValidationError(f"{fk} has no row in {dim}; star left unchanged")
-    for name, rows in dims.items():
-        wh.reload(rows, "bi", name)
-    fq = wh.reload(fact, "bi", "fact_annonces")
-    return StageReport("star", fq)
+
+
+def publish_star(feat: DataFrame, wh: Warehouse) -> StageReport:
+    """Publish a new star schema. Dimensions and facts are written once, to
+    folders that nobody reads yet, and all keys are checked there; then the five
+    tables are switched at once. A failed check, or a stop at any point, leaves
+    the old star."""
+    if not check_primary_key(feat.select("annonce_id"), ["annonce_id"]).isEmpty():
+        raise ValidationError("fact annonce_id is missing or repeated; star left unchanged")
+    releases = star_releases(wh)
+    draft, star = releases.draft(), S.star_of(feat)
+    dims = {name: draft.write(name, star[name]) for name in STAR_TABLES[:4]}
+    checked_star(draft, dims, draft.write("fact_annonces", S.fact_of_dims(feat, dims)))
+    draft.publish()
+    releases.register(wh.namespace("bi"))
+    return StageReport("star", f"{wh.namespace('bi')}.fact_annonces")
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 OUTPUT_DIR_CONF = "immostar.output.dir"
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system of ``path``, and the path as it takes it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
@@ -26,13 +27,13 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of ``path``, scheme included, on whatever file system
     the cluster uses. A remote address does not depend on the working folder."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.makeQualified(p).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster uses."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from immostar.operators.impute import fill_forward_backward
 from immostar.operators.running import STRETCH, OrderedGroups
 
 SCHEMA = "g string, other string, t long, v long"
@@ -52,3 +53,22 @@ def test_running_values(spark, by):
 def test_no_rows(spark):
     groups = OrderedGroups(spark.createDataFrame([], SCHEMA), ["g"], ["t"])
     assert groups.running(n=("sum", F.lit(1))).collect() == []
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_ordered_fill_of_many_rows_with_other_columns(spark, by):
+    """Two million rows, so that partition limits come from samples."""
+    rows = spark.range(2_000_000).select(
+        F.pmod(F.xxhash64("id"), F.lit(5)).alias("g"),
+        ((F.col("id") * 7_368_787) % 2_000_003).alias("t"),
+        F.when(F.xxhash64("id", F.lit(1)) % 50 == 0, F.col("id")).alias("v"),
+        F.repeat(F.lit("x"), (F.col("id") % 30).cast("int")).alias("other"),
+    )
+    found = fill_forward_backward(rows, "v", ["t"], by)
+    assert found.columns == rows.columns
+    plain = rows.drop("other").toPandas().sort_values("t")
+    fill = (lambda f: getattr(plain.groupby("g")["v"], f)()) if by else (lambda f: getattr(plain["v"], f)())
+    plain["v"] = fill("ffill")
+    plain["v"] = fill("bfill")
+    got = found.drop("other").toPandas().sort_values("t")
+    assert (got[["t", "v"]].to_numpy() == plain[["t", "v"]].to_numpy()).all()

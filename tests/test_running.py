@@ -70,5 +70,5 @@ def test_ordered_fill_of_many_rows_with_other_columns(spark, by):
     fill = (lambda f: getattr(plain.groupby("g")["v"], f)()) if by else (lambda f: getattr(plain["v"], f)())
     plain["v"] = fill("ffill")
     plain["v"] = fill("bfill")
-    got = found.drop("other").toPandas().sort_values("t")
+    got = found.toPandas().sort_values("t")
     assert (got[["t", "v"]].to_numpy() == plain[["t", "v"]].to_numpy()).all()

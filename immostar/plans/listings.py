@@ -7,6 +7,8 @@ below are the business rules of the pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,10 +104,10 @@ def normalize_city(df: DataFrame, aliases: DataFrame, col: str = "ville", out: s
     return map_values(df, normalize_text(col), aliases.select("alias", "ville"), out)
 
 
-def typed_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
+def typed_listings(staged: DataFrame, aliases: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Normalise cities and cast: dates by the strict year-month-day rule,
     price, counts, floor and year rounded half to even to bigint, surface kept
-    as double."""
+    as double. Columns named in ``also`` come along as they are."""
     out = normalize_city(staged, aliases)
     cols = []
     for c in LISTING_COLUMNS:
@@ -117,7 +119,7 @@ def typed_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
             cols.append(F.col(c).cast("double").alias(c))
         else:
             cols.append(F.col(c))
-    return out.select(*cols)
+    return out.select(*cols, *also)
 
 
 def with_type_filled(typed: DataFrame) -> DataFrame:

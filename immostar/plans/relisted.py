@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.operators.graph import connected_components
+from immostar.operators.quantiles import small_domain_median
 from immostar.plans.staging import typed_listings_of
+from immostar.sources.scratch import stored
 
 # A title longer than this (in characters) is specific enough to identify a property.
 LONG_TITLE_CHARS = 200
@@ -45,3 +47,29 @@ def cluster_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame
     """One row per staged listing: its cluster (the smallest id of the
     cluster) and the cluster's size."""
     return clusters_of(typed_listings_of(spark, data_dir))
+
+
+ROOM_AND_YEAR_COLUMNS = ("nb_chambres", "nb_salles_bain", "etage", "annee_construction")
+
+
+def merged_properties(typed: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record for each cluster of listings. Texts are the most frequent
+    value among them (the smallest of equally frequent ones), numbers the exact
+    median, prices and dates the range; each over the values present."""
+    return typed.join(clusters.select("annonce_id", "groupe"), "annonce_id").groupBy("groupe").agg(
+        F.count(F.lit(1)).alias("n_annonces"),
+        *[F.mode(c, True).alias(c) for c in ("ville", "quartier", "type_bien", "transaction")],
+        small_domain_median("surface").alias("surface"),
+        *[F.bround(small_domain_median(c), 0).cast("long").alias(c) for c in ROOM_AND_YEAR_COLUMNS],
+        F.min("prix").alias("prix_min"),
+        F.max("prix").alias("prix_max"),
+        F.min("date_publication").alias("premiere_publication"),
+        F.max("date_publication").alias("derniere_publication"),
+    )
+
+
+def merge_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per property: the staged listings of each cluster merged, so
+    that market figures count a property once."""
+    typed = stored(typed_listings_of(spark, data_dir), "typed-listings")
+    return merged_properties(typed, clusters_of(typed))

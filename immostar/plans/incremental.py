@@ -22,7 +22,7 @@ from immostar.plans import listings as L
 from immostar.plans import star as S
 from immostar.plans.jobs import ValidationError, checked_star, publish_features, publish_star, star_releases, warehouse_for
 from immostar.sources.catalog import Warehouse
-from immostar.sources.listings import RAW_TYPED_SCHEMA, read_city_aliases, read_clean_listings, read_raw_listings
+from immostar.sources.listings import RAW_TYPED_SCHEMA, lines_beyond, read_city_aliases, read_clean_listings, read_raw_listings
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ MERGED_FILES_SCHEMA = T.StructType(
         T.StructField("fichier", T.StringType()),
         T.StructField("recu_le", T.TimestampType()),
         T.StructField("lot", T.StringType()),
+        T.StructField("derniere_ligne", T.LongType()),
     ]
 )
 STAGING_SCHEMA = T.StructType([f for f in RAW_TYPED_SCHEMA.fields if f.name in L.LISTING_COLUMNS])
@@ -38,21 +39,22 @@ STAGING_SCHEMA = T.StructType([f for f in RAW_TYPED_SCHEMA.fields if f.name in L
 
 def merge_raw_batch(wh: Warehouse, batch: DataFrame, batch_id: str, table: str = "annonces_cumul") -> None:
     """Insert-only merge of one batch of raw lines (typed as read) into a
-    staging table: files already merged are skipped, each unseen id is
+    staging table: lines already merged are skipped, each unseen id is
     inserted with its first line in file order within the batch, staged ids
-    keep their row. The merged files are recorded after the rows, so a
+    keep their row. The merged lines are recorded after the rows, so a
     replay after a stop in between inserts nothing twice. Two jobs: the
     insert (files are listed when it is planned, so it reads the table as
-    it was before the batch) and the file record."""
+    it was before the batch) and the record. The table is bucketed by id, so
+    only the batch is shuffled, however long the history is."""
     spark = wh.spark
-    fq = wh.ensure_table("staging", table, STAGING_SCHEMA)
+    fq = wh.ensure_table("staging", table, STAGING_SCHEMA, bucketed_by="annonce_id")
     log_fq = wh.ensure_table("staging", f"{table}_fichiers", MERGED_FILES_SCHEMA)
-    fresh = batch.join(spark.table(log_fq).select("fichier"), "fichier", "left_anti")
+    fresh = lines_beyond(batch, spark.table(log_fq))
     firsts = L.first_line_per_listing(fresh)
     new = firsts.join(spark.table(fq).select("annonce_id"), "annonce_id", "left_anti")
     new.select(*STAGING_SCHEMA.fieldNames()).write.insertInto(fq)
-    files = fresh.groupBy("fichier").agg(F.min("recu_le").alias("recu_le")).withColumn("lot", F.lit(batch_id))
-    files.select("fichier", "recu_le", "lot").write.insertInto(log_fq)
+    files = fresh.groupBy("fichier").agg(F.min("recu_le").alias("recu_le"), F.lit(batch_id).alias("lot"), F.max("ligne").alias("derniere_ligne"))
+    files.write.insertInto(log_fq)
     spark.catalog.refreshTable(fq)
     spark.catalog.refreshTable(log_fq)
 
@@ -78,16 +80,16 @@ def merge_history(wh: Warehouse, raw: DataFrame, table: str = "annonces_cumul",
     ``period`` (``"month"``, ``"quarter"`` or ``"year"``, UTC), oldest first.
     Each batch is selected with a plain range on ``recu_le``, which the
     parquet reader applies, so a batch only types its own lines. Batches
-    whose files are all merged already are skipped, so a stopped replay
+    whose lines are all merged already are skipped, so a stopped replay
     resumes where it stopped."""
     spark = wh.spark
-    wh.ensure_table("staging", table, STAGING_SCHEMA)
+    wh.ensure_table("staging", table, STAGING_SCHEMA, bucketed_by="annonce_id")
     log_fq = wh.ensure_table("staging", f"{table}_fichiers", MERGED_FILES_SCHEMA)
-    merged = spark.table(log_fq).select("fichier")
+    merged = spark.table(log_fq)
     # One row per pending period: a list bounded by the calendar.
     starts = [
         r.debut
-        for r in raw.join(merged, "fichier", "left_anti")
+        for r in lines_beyond(raw, merged)
         .select(F.trunc(utc_date("recu_le"), period).alias("debut"))
         .distinct()
         .orderBy("debut")

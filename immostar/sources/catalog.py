@@ -98,9 +98,11 @@ class Warehouse:
                 return r.data_type
         return None
 
-    def ensure_table(self, namespace: str, name: str, schema: T.StructType, partitioned_by: tuple[str, ...] = ()) -> str:
+    def ensure_table(self, namespace: str, name: str, schema: T.StructType, partitioned_by: tuple[str, ...] = (), bucketed_by: str | None = None) -> str:
         """Create the namespace and the typed table if absent; returns the
-        qualified name. A table registered at another root is re-pointed
+        qualified name. ``bucketed_by`` deals the rows to as many buckets as the
+        session has shuffle partitions, so joins on that column need not
+        shuffle the table. A table registered at another root is re-pointed
         (its old files are left alone)."""
         ns = self.namespace(namespace)
         fq = f"{ns}.{name}"
@@ -112,8 +114,9 @@ class Warehouse:
         if loc is not None and loc.removeprefix("file:").rstrip("/") != path.removeprefix("file:").rstrip("/"):
             self.spark.sql(f"DROP TABLE {fq}")
         part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+        buckets = f" CLUSTERED BY ({bucketed_by}) INTO {self.spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS" if bucketed_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {fq} ({_ddl(schema)}) USING parquet{part} LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {fq} ({_ddl(schema)}) USING parquet{part}{buckets} LOCATION '{path}'"
         )
         self._known.add(fq)
         return fq

@@ -110,6 +110,15 @@ def read_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_raw_columns(read_raw_stored(spark, data_dir))
 
 
+def lines_beyond(lines: DataFrame, handled: DataFrame) -> DataFrame:
+    """The lines that ``handled`` does not cover. It names files (``fichier``) with
+    the last line taken from each (``derniere_ligne``; null for all lines), so a
+    file delivered again gives only what it has grown by."""
+    done = handled.groupBy(F.col("fichier").alias("_f")).agg(F.max(F.coalesce("derniere_ligne", F.lit((1 << 63) - 1))).alias("_l"))
+    joined = lines.join(done, F.col("fichier").eqNullSafe(F.col("_f")), "left")
+    return joined.where(F.col("_l").isNull() | (F.col("ligne") > F.col("_l"))).drop("_f", "_l")
+
+
 def read_delivered_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
     """Read delivered CSV files (UTF-8, header, doubled quotes) into the stored
     raw shape. Every field is read as text with an explicit schema;

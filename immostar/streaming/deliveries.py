@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from immostar.sources.catalog import checkpoint_root, output_root, path_exists, qualified
-from immostar.sources.listings import RAW_STORED_SCHEMA
+from immostar.sources.listings import RAW_STORED_SCHEMA, lines_beyond
 
 # Files per micro-batch; lines of one file always arrive together.
 DEFAULT_FILES_PER_BATCH = 128
@@ -80,12 +80,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def lines_of_new_files(batch: DataFrame, batch_id: int, log: DataFrame) -> DataFrame:
-    """The batch's lines, each once, without files that an earlier batch
-    handled. ``log`` names them by ``fichier`` and ``lot``; entries of this
-    batch do not count, so a replay after a restart does the same again."""
-    handled = log.where(F.col("lot") < batch_id).select(F.col("fichier").alias("_f")).distinct()
-    return batch.join(handled, F.col("fichier").eqNullSafe(F.col("_f")), "left_anti").dropDuplicates(["fichier", "ligne"])
+def new_lines(batch: DataFrame, batch_id: int, log: DataFrame) -> DataFrame:
+    """The batch's lines, each once, without those that an earlier batch
+    handled. ``log`` names them by ``fichier``, ``derniere_ligne`` and ``lot``;
+    entries of this batch do not count, so a replay after a restart does the
+    same again."""
+    return lines_beyond(batch.dropDuplicates(["fichier", "ligne"]), log.where(F.col("lot") < batch_id))
 
 
 class StateTable:

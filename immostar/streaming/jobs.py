@@ -5,7 +5,7 @@ published so far."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,11 +16,12 @@ from immostar.operators.rows import dedup_last
 from immostar.plans.quality import LATE_AFTER_DAYS
 from immostar.sources.catalog import path_exists
 from immostar.sources.listings import FILE_ORDER, LISTING_COLUMNS, RAW_TYPED_SCHEMA, type_raw_columns
+from immostar.streaming.changelog import ChangeLog
 from immostar.streaming.deliveries import (
     DEFAULT_FILES_PER_BATCH,
     StateTable,
     StreamPaths,
-    lines_of_new_files,
+    new_lines,
     read_batches,
     read_deliveries,
     run_to_end,
@@ -31,6 +32,10 @@ ORDER = list(FILE_ORDER)
 STAGED_SCHEMA = T.StructType([f for f in RAW_TYPED_SCHEMA.fields if f.name in LISTING_COLUMNS])
 
 
+def _last_line() -> Column:
+    return F.max("ligne").alias("derniere_ligne")
+
+
 def _start(writer, paths: StreamPaths, available_now: bool):
     writer = writer.option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,10 +115,50 @@ def latest_listing_state_result(spark: SparkSession, landing_dir: str, paths: St
     return state.select(*LISTING_COLUMNS, F.col("recu_le").alias("vu_le"))
 
 
+# ---------------------------------------------------------------- change log of the listing state
+
+
+def listing_change_log_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
+                              files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None, rewrite_every: int = 8):
+    """Log every line as a change of its listing's state, and rewrite the log
+    into one row per id after every ``rewrite_every`` micro-batches, and once more when
+    all files present have been read. Between rewrites a micro-batch writes its own lines
+    only, so this suits many small batches over a large state."""
+    paths = paths or StreamPaths(spark, landing_dir, "listing_change_log")
+    lines = type_raw_columns(read_deliveries(spark, landing_dir, files_per_batch))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log = listing_change_log(batch.sparkSession, paths)
+        log.add(batch, batch_id)
+        if (batch_id + 1) % rewrite_every == 0:
+            log.rewrite()
+
+    q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
+    if available_now:
+        run_to_end(q)
+        listing_change_log(spark, paths).rewrite()
+    return q
+
+
+def listing_change_log(spark: SparkSession, paths: StreamPaths) -> ChangeLog:
+    return ChangeLog(spark, paths.sub("log"), STATE_SCHEMA, ["annonce_id"], ORDER)
+
+
+def listing_change_log_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """The log as it is, with the time of each entry."""
+    paths = paths or StreamPaths(spark, landing_dir, "listing_change_log")
+    return listing_change_log(spark, paths).read().select(*LISTING_COLUMNS, F.col("recu_le").alias("vu_le"))
+
+
 # ---------------------------------------------------------------- daily new listings
 
 FILE_DAY_SCHEMA = T.StructType(
-    [T.StructField("fichier", T.StringType()), T.StructField("jour", T.DateType()), T.StructField("n_lignes", T.LongType())]
+    [
+        T.StructField("fichier", T.StringType()),
+        T.StructField("derniere_ligne", T.LongType()),
+        T.StructField("jour", T.DateType()),
+        T.StructField("n_lignes", T.LongType()),
+    ]
 )
 FIRST_SEEN_SCHEMA = T.StructType([T.StructField("annonce_id", T.StringType()), T.StructField("jour", T.DateType())])
 
@@ -121,8 +166,8 @@ FIRST_SEEN_SCHEMA = T.StructType([T.StructField("annonce_id", T.StringType()), T
 def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,
                               files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """Per UTC arrival day: lines, and ids whose first line arrives that day.
-    Each micro-batch logs the line counts of its new files and, per id, the
-    first day in the batch. The log of counts also tells which files are
+    Each micro-batch logs the counts of its new lines and, per id, the
+    first day in the batch. The log of counts also tells which lines are
     done. A file that arrives late moves its ids' first day back."""
     paths = paths or StreamPaths(spark, landing_dir, "daily_new_listings")
     lines = read_deliveries(spark, landing_dir, files_per_batch).select(
@@ -132,9 +177,9 @@ def daily_new_listings_stream(spark: SparkSession, landing_dir: str, available_n
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log = read_batches(batch.sparkSession, counts_path, FILE_DAY_SCHEMA)
-        new = lines_of_new_files(batch, batch_id, log)
+        new = new_lines(batch, batch_id, log)
         write_batch_partition(batch.groupBy("annonce_id").agg(F.min("jour").alias("jour")), batch_id, seen_path)
-        write_batch_partition(new.groupBy("fichier", "jour").agg(F.count(F.lit(1)).alias("n_lignes")), batch_id, counts_path)
+        write_batch_partition(new.groupBy("fichier", "jour").agg(_last_line(), F.count(F.lit(1)).alias("n_lignes")), batch_id, counts_path)
 
     q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
     if available_now:
@@ -157,6 +202,7 @@ def daily_new_listings_result(spark: SparkSession, landing_dir: str, paths: Stre
 CITY_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("fichier", T.StringType()),
+        T.StructField("derniere_ligne", T.LongType()),
         T.StructField("statut", T.StringType()),
         T.StructField("ville", T.StringType()),
         T.StructField("mois", T.DateType()),
@@ -170,7 +216,7 @@ def monthly_city_counts_stream(spark: SparkSession, landing_dir: str, aliases: D
     """Listing counts per normalised city and publication month. Dated lines
     without a city, or published more than 30 days before their file arrived,
     are counted apart (``statut = 'tardif'``). Each micro-batch logs the
-    counts of its new files; the log also tells which files are done."""
+    counts of its new lines; the log also tells which lines are done."""
     from immostar.operators.lookup import map_values
 
     paths = paths or StreamPaths(spark, landing_dir, "monthly_city_counts")
@@ -178,17 +224,18 @@ def monthly_city_counts_stream(spark: SparkSession, landing_dir: str, aliases: D
     log_path = paths.sub("counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = lines_of_new_files(batch, batch_id, read_batches(batch.sparkSession, log_path, CITY_COUNT_SCHEMA))
+        new = new_lines(batch, batch_id, read_batches(batch.sparkSession, log_path, CITY_COUNT_SCHEMA))
         new = map_values(new, normalize_text("ville"), aliases.select("alias", "ville"), "_ville")
         d = parse_ymd("date_publication")
         counted = F.col("_ville").isNotNull() & (F.datediff(utc_date("recu_le"), d) <= LATE_AFTER_DAYS)
         rows = new.where(d.isNotNull()).select(
             "fichier",
+            "ligne",
             F.when(counted, F.lit("compte")).otherwise(F.lit("tardif")).alias("statut"),
             F.col("_ville").alias("ville"),
             month_start(d).alias("mois"),
         )
-        counts = rows.groupBy("fichier", "statut", "ville", "mois").agg(F.count(F.lit(1)).alias("n"))
+        counts = rows.groupBy("fichier", "statut", "ville", "mois").agg(_last_line(), F.count(F.lit(1)).alias("n"))
         write_batch_partition(counts, batch_id, log_path)
 
     q = _start(lines.writeStream.foreachBatch(sink), paths, available_now)
@@ -210,6 +257,7 @@ def monthly_city_counts_result(spark: SparkSession, landing_dir: str, paths: Str
 MONITOR_SCHEMA = T.StructType(
     [
         T.StructField("fichier", T.StringType()),
+        T.StructField("derniere_ligne", T.LongType()),
         T.StructField("jour", T.DateType()),
         T.StructField("n_lignes", T.LongType()),
         T.StructField("n_prix_absents", T.LongType()),
@@ -231,8 +279,9 @@ def raw_quality_monitor_stream(spark: SparkSession, landing_dir: str, available_
     date_present = F.col("date_publication").isNotNull() & ~is_na_token("date_publication")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = lines_of_new_files(batch, batch_id, read_batches(batch.sparkSession, log_path, MONITOR_SCHEMA))
+        new = new_lines(batch, batch_id, read_batches(batch.sparkSession, log_path, MONITOR_SCHEMA))
         counts = new.groupBy("fichier", utc_date("recu_le").alias("jour")).agg(
+            _last_line(),
             F.count(F.lit(1)).alias("n_lignes"),
             F.count_if(prix_absent).alias("n_prix_absents"),
             F.count_if(~prix_absent & ~is_plain_decimal("prix")).alias("n_prix_illisibles"),
@@ -249,7 +298,7 @@ def raw_quality_monitor_stream(spark: SparkSession, landing_dir: str, available_
 def raw_quality_monitor_result(spark: SparkSession, landing_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     paths = paths or StreamPaths(spark, landing_dir, "raw_quality_monitor")
     log = read_batches(spark, paths.sub("counts"), MONITOR_SCHEMA)
-    return log.groupBy("jour").agg(*[F.sum(c).alias(c) for c in MONITOR_SCHEMA.fieldNames()[2:]])
+    return log.groupBy("jour").agg(*[F.sum(c).alias(c) for c in MONITOR_SCHEMA.fieldNames()[3:]])
 
 
 # ---------------------------------------------------------------- price change events
@@ -264,7 +313,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("nouveau_prix", T.DoubleType()),
     ]
 )
-FILE_SCHEMA = T.StructType([T.StructField("fichier", T.StringType())])
+FILE_SCHEMA = T.StructType([T.StructField("fichier", T.StringType()), T.StructField("derniere_ligne", T.LongType())])
 LAST_PRICE_SCHEMA = T.StructType(
     [
         T.StructField("annonce_id", T.StringType()),
@@ -307,7 +356,7 @@ def price_change_events_stream(spark: SparkSession, landing_dir: str, available_
                                files_per_batch: int = DEFAULT_FILES_PER_BATCH, paths: StreamPaths | None = None):
     """An event each time a listing reappears with a different price than its
     previous priced line. A table keeps the last price per id; a log names
-    the files that are done, so a file delivered again makes no event. A file
+    the lines that are done, so a file delivered again makes no event twice. A file
     that arrives late is compared with the prices known when it arrives."""
     paths = paths or StreamPaths(spark, landing_dir, "price_change_events")
     raw = read_deliveries(spark, landing_dir, files_per_batch)
@@ -316,13 +365,13 @@ def price_change_events_stream(spark: SparkSession, landing_dir: str, available_
     def sink(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         prices = StateTable(sess, paths.sub("last_prices"), LAST_PRICE_SCHEMA)
-        new = lines_of_new_files(batch, batch_id, read_batches(sess, files_path, FILE_SCHEMA))
+        new = new_lines(batch, batch_id, read_batches(sess, files_path, FILE_SCHEMA))
         lines = type_raw_columns(new).select("annonce_id", *ORDER, "prix").where(F.col("prix").isNotNull()).persist()
         before, ids = prices.before(batch_id), lines.select("annonce_id").distinct()
         events, lasts = price_change_events_of_batch(lines, before.join(ids, "annonce_id", "left_semi"))
         write_batch_partition(events, batch_id, events_path)
         prices.replace(before.join(ids, "annonce_id", "left_anti").unionByName(lasts), batch_id)
-        write_batch_partition(lines.select("fichier").distinct(), batch_id, files_path)
+        write_batch_partition(lines.groupBy("fichier").agg(_last_line()), batch_id, files_path)
         lines.unpersist()
 
     q = _start(raw.writeStream.foreachBatch(sink), paths, available_now)

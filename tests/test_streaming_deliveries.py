@@ -7,7 +7,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from immostar.sources.listings import RAW_STORED_SCHEMA
+from immostar.plans.incremental import merge_history
+from immostar.sources.catalog import Warehouse
+from immostar.sources.listings import RAW_STORED_SCHEMA, type_raw_columns
 from immostar.streaming import jobs as J
 from immostar.streaming.deliveries import StreamPaths
 
@@ -69,3 +71,30 @@ def test_repeated_and_late_files(spark, deliver, tmp_path):
     assert read["monthly_city_counts"](statut="tardif") == [(None, may, 1)]
     assert read["raw_quality_monitor"]() == [(day(-9), 2, 0, 0, 0), (day(0), 2, 0, 0, 0), (day(1), 2, 0, 1, 0)]
     assert [(r[0], r[1], r[4], r[5]) for r in read["price_change_events"]()] == [("1", "b", 100.0, 200.0)]
+
+
+def test_grown_files_give_their_new_lines(spark, deliver, tmp_path):
+    """File b comes again with two more lines."""
+    landing, add = deliver
+    aliases = spark.createDataFrame([("rabat", "Rabat")], "alias string, ville string")
+    jobs = {"daily_new_listings": {}, "monthly_city_counts": {"aliases": aliases}, "raw_quality_monitor": {}, "price_change_events": {}}
+    add(A, 0)
+    add(B, 1)
+    for job, extra in jobs.items():
+        run(spark, job, landing, tmp_path, **extra)
+    later = DAY + dt.timedelta(1)
+    add([*B, line("b", 3, later, "1", "300"), line("b", 4, later, "5", None)], 2)
+    read = {job: run(spark, job, landing, tmp_path, **extra) for job, extra in jobs.items()}
+    assert read["daily_new_listings"]() == [(DAY.date(), 2, 2), (later.date(), 4, 2)]
+    assert read["monthly_city_counts"]() == [("Rabat", dt.date(2024, 5, 1), 5)]
+    assert read["raw_quality_monitor"]() == [(DAY.date(), 2, 0, 0, 0), (later.date(), 4, 1, 1, 0)]
+    assert [(r[0], r[2], r[4], r[5]) for r in read["price_change_events"]()] == [("1", 1, 100.0, 200.0), ("1", 3, 200.0, 300.0)]
+
+
+def test_grown_files_are_merged_into_staging(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), tag="grown_files")
+    raw = lambda rows: type_raw_columns(spark.createDataFrame(rows, RAW_STORED_SCHEMA))
+    merge_history(warehouse, raw(A + B))
+    grown = raw([*A, *B, line("b", 3, B[0][-1], "7", "1")])
+    assert sorted(r.annonce_id for r in merge_history(warehouse, grown).collect()) == ["1", "2", "3", "7"]
+    assert merge_history(warehouse, grown).count() == 4

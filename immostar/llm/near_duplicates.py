@@ -15,15 +15,17 @@ decide:
   the lists.
 
 A list is scanned in two steps, so a group of near copies costs its size and
-not its square. First each member is compared with the list's first. Then, in
-lists whose members are still in different components, the pairs across
-components are compared. Pairs within a component can add nothing to it.
-
-Documents that merely share passages, and distant members of a family of
-copies, meet in lists too. Each set carries a sketch: four bits of each of its
-480 sampled shingles. Sets at a similarity of 0.75 have 367 equal ones on
-average, and fewer than 324 in less than 1 case of 100,000; such pairs of large
-sets are not compared.
+not its square. First each member is compared with the list's first, unless
+their sketches (four bits of each of a set's 480 sampled shingles) rule it out. Then the
+lists whose members are still in different components are compared as blocks:
+one matrix product gives the overlaps of all members. A family of copies that
+are not quite similar enough is thus ruled out without a row for each pair,
+and only as many links come out as it takes to join what is linked.
+
+Blocks hold the ``MARKS`` smallest shingle hashes of a set, which for nearly all
+documents is the whole set. Of larger sets these hashes share a part that follows
+from sizes and similarity, and at 0.75 fall short of it by more than ``SLACK`` in
+less than 1 case of 100,000; those that don't are compared as texts.
 """
 
 from __future__ import annotations
@@ -48,6 +50,9 @@ SUBSET = 3
 LISTS = 80
 GROUP = 6
 LEAST_EQUAL = 324
+MARKS = 1024
+SLACK = 68
+BLOCK = 2000
 ROW = -(-LISTS * GROUP // 64)
 
 _FACTORS = (mixed(np.arange(1, LISTS * GROUP + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -167,6 +172,89 @@ def _close(n: str, m: str, sketch: str, other: str) -> Column:
     return sizes & ((F.least(n, m) <= SMALL) | (F.expr(unequal) <= LISTS * GROUP - LEAST_EQUAL))
 
 
+def _marks(texts: DataFrame) -> DataFrame:
+    """The ``size`` of each text's shingle set and its smallest hashes."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, sizes, marks = 0, [], []
+            for i, own in enumerate(shingle_sets(batch.column("text"))):
+                sizes.append(len(own))
+                marks.append(own[:MARKS].tobytes())
+                if len(marks) == 1000 or i + 1 == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(marks)), pa.array(sizes), pa.array(marks, pa.binary())], ["id", "size", "marks"])
+                    at, sizes, marks = at + len(marks), [], []
+
+    return texts.select("id", "text").mapInArrow(mark, f"id {texts.schema['id'].dataType.simpleString()}, size long, marks binary")
+
+
+def block_links(components: np.ndarray, sizes: np.ndarray, marks: list[np.ndarray]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Pairs of members of different components: links that join all that are
+    linked, and pairs of large sets that may be."""
+    values, inverse, counts = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+    shared = np.flatnonzero(counts > 1)
+    column = np.full(len(values), -1)
+    column[shared] = np.arange(len(shared))
+    place = column[inverse]
+    both = np.zeros((len(marks), len(marks)), np.float32)
+    for lo in range(0, len(shared), 4096):
+        own = (place >= lo) & (place < lo + 4096)
+        part = np.zeros((len(marks), min(4096, len(shared) - lo)), np.float32)
+        part[owner[own], place[own] - lo] = 1
+        both += part @ part.T
+    apart, small = components[:, None] != components, sizes <= MARKS
+    whole = small[:, None] & small
+    linked = apart & whole & (100 * both >= PERCENT * (sizes[:, None] + sizes - both))
+    fitting = 100 * np.minimum(sizes[:, None], sizes) >= PERCENT * np.maximum(sizes[:, None], sizes)
+    # At the least similarity two sets share PERCENT / (100 + PERCENT) of both sizes.
+    expected = MARKS * PERCENT / (100 + PERCENT) * (sizes[:, None] + sizes) / np.maximum(sizes[:, None], sizes)
+    maybe = np.argwhere(np.triu(apart & ~whole & fitting & (both >= expected - SLACK)))
+    links, free = [], np.ones(len(marks), bool)
+    for root in np.flatnonzero(linked.any(axis=1)).tolist():
+        reached, free[root] = [root] if free[root] else [], False
+        while reached:
+            one = reached.pop()
+            new = np.flatnonzero(linked[one] & free).tolist()
+            free[new] = False
+            links += [(one, two) for two in new]
+            reached += new
+    return links, list(map(tuple, maybe.tolist()))
+
+
+def _linked_in_lists(rows: DataFrame) -> DataFrame:
+    """Compare the members of each list (``key``; ``id``, ``component``, ``size``,
+    ``marks``). Long lists are dealt into blocks, and every two blocks compared.
+    Returns pairs ``a``, ``b``, ``sure`` where the sets were compared whole."""
+    lengths = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(lengths, "key").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(i, F.col("own")) * F.col("blocks") + F.greatest(i, F.col("own")))
+    dealt = dealt.select("key", F.explode(others).alias("pair"), "id", "component", "size", "marks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            ids, components, sizes, marks = zip(*held)
+            names = {c: i for i, c in enumerate(dict.fromkeys(components))}
+            links, maybe = block_links(np.array([names[c] for c in components]), np.array(sizes), [np.frombuffer(m, np.uint64) for m in marks])
+            a, b = ([ids[pair[side]] for pair in links + maybe] for side in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind), pa.array([True] * len(links) + [False] * len(maybe), pa.bool_())], ["a", "b", "sure"])
+
+        held, block, kind = [], None, None
+        for batch in batches:
+            kind = batch.schema.field("id").type
+            for key, pair, *row in zip(*[batch.column(c).to_pylist() for c in ("key", "pair", "id", "component", "size", "marks")]):
+                if (key, pair) != block and held:
+                    yield found()
+                    held = []
+                block = key, pair
+                held.append(row)
+        if held:
+            yield found()
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return dealt.repartition("key", "pair").sortWithinPartitions("key", "pair").mapInArrow(compare, f"a {kind}, b {kind}, sure boolean")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id that it reaches by
@@ -196,19 +284,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(link_components(links, "a", "b"), "groups")
     labelled = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", "first", F.coalesce("component", "id").alias("component"))
     labelled = stored(labelled, "labelled-lists")
-    open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = stored(labelled.where(F.col("id") != F.col("first")).join(open_lists, "key").drop("first"), "open-lists")
-    own_lists = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as a set has keys at most
-    rest = stored(rest.join(marks.join(own_lists, "id"), "id"), "open-lists-with-sketches")
-    side = lambda name: rest.select("key", F.col("id").alias(name), F.col("component").alias(f"c_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"), F.col("keys").alias(f"keys_{name}"))
-    # A pair that shares several lists is taken from the one with the smallest key.
-    once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
-    across = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & allowed & once).select("a", "b")
+    # Lists with the same members say the same.
+    members = [F.bit_xor(F.xxhash64(F.lit(i), "id")).alias(f"members{i}") for i in (1, 2)]
+    open_lists = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
+    open_lists = open_lists.groupBy("members1", "members2").agg(F.min("key").alias("key")).select("key")
+    rest = stored(labelled.join(open_lists, "key").select("key", "id", "component"), "open-lists")
+    open_texts = texts.withColumnRenamed("doc_id", "id").join(rest.select("id").distinct(), "id", "left_semi")
+    across = stored(_linked_in_lists(rest.join(stored(_marks(open_texts), "open-sets"), "id")), "links-across")
+    joined = across.where("sure").select("a", "b").unionByName(_linked(across.where("NOT sure").select("a", "b").distinct(), texts))
 
     # Each document is linked with the first of its set's group; only links across groups are left to follow.
     roots = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("one", "two", F.coalesce("component", "id").alias("a"))
     same = listed.select(F.col("doc_id").alias("b"), "one", "two").join(roots, ["one", "two"]).select("a", "b")
-    found = link_components(same.unionByName(_linked(across, texts)), "a", "b")
+    found = link_components(same.unionByName(joined), "a", "b")
     return profiles.select("doc_id", "n").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostar.llm.tables import documents
+from immostar.llm.tables import documents, unused
 from immostar.llm.words import ALPHANUMERIC, Block, run_hashes, signed, window_minima, word_blocks
 from immostar.sources.scratch import stored
 
@@ -168,5 +168,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that share no window with the
     benchmark. A row without an id goes if any row without an id has a hit."""
-    hit = benchmark_leaks(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left_anti")
+    of = unused(docs, "hit_id")
+    hit = benchmark_leaks(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias(of)).distinct()
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col(of)), "left_anti")

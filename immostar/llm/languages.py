@@ -94,7 +94,7 @@ class Parser:
     def __call__(self, text: str) -> tuple[str, float]:
         """The language and how far it is ahead of the next, from 0 to 1."""
         words = _WORD.findall(text.lower())
-        if not words or not self.languages:
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         if len(self.known) > MEMORY_WORDS:
             self.known.clear()

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from immostar.llm.tables import unused
 from immostar.sources.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -90,7 +91,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_rows(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, as often as the mix takes them. Rows
     that share an id and a source are taken alike."""
-    copies = source_mix(docs).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("_copies"))
-    copies = copies.withColumnsRenamed({"doc_id": "_id", "source": "_source"})
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    of, origin, copies, copy = (unused(docs, n) for n in ("taken_id", "taken_source", "copies", "copy"))
+    taken = source_mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias(of), F.col("source").alias(origin)).agg(F.max("copies").alias(copies))
+    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(of)) & F.col("source").eqNullSafe(F.col(origin)))
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).select(*[F.col(f"`{c}`") for c in docs.columns])

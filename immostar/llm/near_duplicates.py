@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostar.llm.tables import documents
+from immostar.llm.tables import documents, unused
 from immostar.llm.words import mixed, signed, span_hashes, word_blocks
 from immostar.operators.graph import link_components
 from immostar.sources.scratch import stored
@@ -306,9 +306,19 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without near duplicates: of each
-    group the document with the smallest id stays, once. Rows without an id
-    are compared with nothing and stay."""
-    later = near_duplicates(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti")
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(kept.where(F.col("doc_id").isNull()))
+    """The rows of ``docs``, all columns, without near duplicates: one document of
+    each group stays, once, that with the smallest id. Different texts that share an
+    id are different documents, and each of them stays if its group has no other.
+    Rows without an id are compared with nothing and stay."""
+    node, shared, least = (unused(docs, n) for n in ("node", "shared_id", "least_text"))
+    text = F.xxhash64("text")
+    texts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(text).alias(least), F.max(text).alias("most"))
+    texts = texts.where(F.col(least) < F.col("most")).select(F.col("doc_id").alias(shared), least)
+    named = docs.join(texts, F.col("doc_id") == F.col(shared), "left")
+    # The further texts of an id are named by numbers above all ids.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    named = named.withColumn(node, F.when(F.col(least) != text, own).otherwise(F.col("doc_id").cast("long")))
+    later = near_duplicates(named.select(F.col(node).alias("doc_id"), "text")).where(F.col("component_id") < F.col("doc_id"))
+    kept = named.join(later.select(F.col("doc_id").alias(node)).distinct(), node, "left_anti")
+    kept = kept.where(F.col(node).isNotNull()).dropDuplicates([node]).unionByName(kept.where(F.col(node).isNull()))
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -281,3 +281,9 @@ def test_lexicon_sees_through_disguises():
 def test_cross_parsing_counts_longest_matches():
     automaton = languages.suffix_automaton("abcab")
     assert [languages.phrases(t, automaton) for t in ("abcab", "cabc", "abab", "xa", "")] == [1, 2, 2, 2, 0]
+
+
+def test_signs_and_numbers_have_no_language(spark):
+    rows = [(0, "½ ²"), (1, "Ⅻ 12 ½"), (2, "½ two"), (3, None)]
+    found = languages.text_languages(spark.createDataFrame(rows, "doc_id long, text string"), {"en": " one two ", "xx": " zzz "})
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "und", 1: "und", 2: "en", 3: "und"}

@@ -12,10 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 #: Where the tokenizer lies; variables are filled in by the process that opens it.
 DEFAULT_TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
@@ -27,12 +27,15 @@ _SAFE_CUT = re.compile(r"(?<=\S)\s")
 # White space on whose class regular expression libraries differ.
 _RARE_SPACES = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff]")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?]*)")
+_MARKS = "!-&(-/:-@\\[-`{-~"  # ASCII punctuation without the apostrophe
+# A word with what may stand around it; the tokenizer encodes the three parts apart.
+_PLAIN = re.compile(f"(\n?)( ?[{_LETTERS}]+)([{_MARKS}]*)")
 
 # Byte-level vocabularies write printable bytes as themselves and the others
 # as the code points from 256 on, in order.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_NAMES = "".join(chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256))
 
 
 def safe_parts(text: str, size: int) -> Iterator[str]:
@@ -48,6 +51,21 @@ def safe_parts(text: str, size: int) -> Iterator[str]:
     yield text[lo:]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+class _Memory(dict):
+    """Values by piece; a piece that is asked for first is learned then."""
+
+    def __init__(self, learn: Callable):
+        self.learn = learn
+
+    def __missing__(self, piece: str):
+        value = self[piece] = self.learn(piece)
+        return value
+
+
 class Encoder:
     """Token ids (as little-endian 32-bit integers) or only their number, for
     whole texts, without added special tokens."""
@@ -62,33 +80,30 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lengths_only = lengths_only
-        self.known: dict = {}
+        self.known = _Memory(self._learn)
         spec = json.loads(source)
         split = spec.get("pre_tokenizer") or {}
         self.cuttable = (
             spec.get("normalizer") is None
             and (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) == ("ByteLevel", True, False)
             and spec["model"].get("type") == "BPE"
-            and all(re.fullmatch(rf"\S*[^\s{_LETTERS}.,;:!?]\S*", t["content"]) for t in spec.get("added_tokens", []))
+            and all(re.fullmatch(rf"(?![{_LETTERS}]*[{_MARKS}]*$)\S+", t["content"]) for t in spec.get("added_tokens", []))
         )
 
-    def _value(self, ids: list[int]):
-        return len(ids) if self.lengths_only else np.array(ids, "<u4").tobytes()
-
     def _encode(self, texts: list[str]) -> list:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [len(e) for e in found] if self.lengths_only else [self._value(e.ids) for e in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
-        for piece in pieces:
-            plain = _PLAIN.fullmatch(piece)
-            if plain is None:
-                others.append(piece)
-                continue
-            ids = [t.id for part in plain.groups() if part for t in tokenize(part.encode().decode("latin-1").translate(_BYTE_NAMES))]
-            known[piece] = self._value(ids)
-        known.update(zip(others, self._encode(others)))
+        return [len(e) if self.lengths_only else _packed(e.ids) for e in found]
+
+    def _learn(self, piece: str):
+        plain = _PLAIN.fullmatch(piece)
+        if plain is None:
+            return self._encode([piece])[0]
+        line, word, marks = plain.groups()
+        if line or marks:
+            known = self.known
+            return known[line] + known[word] + known[marks]
+        tokens = self.tokenizer.model.tokenize(charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0])
+        return len(tokens) if self.lengths_only else _packed([t.id for t in tokens])
 
     def __call__(self, texts: list[str]) -> list:
         """For each text its ids or their number. Texts are taken in batches
@@ -110,15 +125,12 @@ class Encoder:
         return out
 
     def _flush(self, batch: list[tuple[int, str]], out: list) -> None:
-        pieces = [_PIECES.findall(part) for _, part in batch]
-        new = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(new) > MEMORY_PIECES:
-            self.known.clear()
-            new = set().union(*pieces)
-        self._learn(new)
         look_up = self.known.__getitem__
-        for (i, _), own in zip(batch, pieces):
-            value = sum(map(look_up, own)) if self.lengths_only else b"".join(map(look_up, own))
+        for i, part in batch:
+            if len(self.known) > MEMORY_PIECES:
+                self.known.clear()
+            own = map(look_up, _PIECES.findall(part))
+            value = sum(own) if self.lengths_only else b"".join(own)
             out[i] = value if out[i] is None else out[i] + value
 
 

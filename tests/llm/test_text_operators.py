@@ -66,11 +66,22 @@ def library_ids() -> list[tuple]:
 def test_encoder_equals_library():
     tokenizer, encoder, rng = Tokenizer.from_file(os.path.expandvars(DEFAULT_TOKENIZER)), Encoder(DEFAULT_TOKENIZER, False), random.Random(1)
     parts = [" ", "  ", "\n", "\r\n", "a", "don't", "x1", "²", "é", "日本", "<|endoftext|>", "!?", ". ", "\x1c", "\xa0", "​", "ß", "a b", "Ünï.,", "'s", "\x85"]
-    for _ in range(2000):
+    parts += ["\n\n", "\t", "Wort", " the", "###", "\\", "]", "^_`", "{|}~", "<|", "|>", "endoftext"]
+    for _ in range(6000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
         assert encoder([text])[0] == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_long_texts_are_cut_without_changing_their_tokens():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 9))) for _ in range(5000)]
+    text = "".join(w + rng.choice([" ", " ", "\n", "  ", ", ", "\n\n"]) for w in rng.choices(words, k=500_000))
+    assert len(text) > 2_000_000
+    ids = Tokenizer.from_file(os.path.expandvars(DEFAULT_TOKENIZER)).encode(text, add_special_tokens=False).ids
+    assert Encoder(DEFAULT_TOKENIZER, False)([text, ""]) == [np.array(ids, "<u4").tobytes(), b""]
+    assert Encoder(DEFAULT_TOKENIZER, True)([text, ""]) == [len(ids), 0]
+
+
 def test_token_counts(docs, nothing):
     found = sorted(map(tuple, token_counts.token_counts(docs, limit=100).collect()))
     assert found == sorted((i, len(t.encode()), len(ids), len(ids) > 100) for (i, t), (_, ids) in zip(TEXTS, library_ids()))

@@ -8,26 +8,23 @@ third of them. :func:`grouped_quantiles` computes the same exact values
 0) without ever holding a whole group in one task:
 
 1. count rows per ``(group, value)`` - combined map-side, so a hot group
-   shrinks to its distinct values before the shuffle - and checkpoint these
-   counts, which every later step reads;
-2. cut each group's value range into ``buckets`` equal-width buckets and
-   total the counts per bucket; a running sum over at most ``buckets`` rows per
-   group gives each bucket's starting rank;
-3. find the bucket holding each target rank, and take a running count over the
-   distinct values of those buckets only;
-4. interpolate between the values at ``floor`` and ``ceil`` of the rank.
+   shrinks to its distinct values before the shuffle;
+2. sort the counts by group and value over all partitions and write them once.
+   Spark draws the limits of the partitions from a sample of the values, so a
+   few extreme ones don't crowd all others into one task;
+3. a running count gives the ranks that each value holds
+   (:mod:`immostar.operators.running`), and one aggregate picks the values at
+   ``floor`` and ``ceil`` of each rank and interpolates between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.sources.catalog import ensure_checkpoint_dir
-
-DEFAULT_BUCKETS = 1024
+from immostar.operators.running import OrderedGroups
 
 
 def _group_struct(by: Sequence[str]):
@@ -40,12 +37,13 @@ def grouped_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group: one row per group that has at
     least one non-null value, with the group columns and one double column per
     probability. NULL (and NaN) values are ignored; group keys may be NULL and
-    then form their own group."""
+    then form their own group. ``partitions`` sets into how many parts the
+    sorted counts are cut; Spark chooses by default."""
     by = list(by)
     if len(probs) != len(names):
         raise ValueError("one name per probability")
@@ -53,61 +51,24 @@ def grouped_quantiles(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # Every later step reads the counts; materialise them once in the
-    # reliable checkpoint folder instead of re-deriving them from the input.
-    ensure_checkpoint_dir(df.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    ext = counts.groupBy("_g").agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n")
-    )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucket = (
-        F.when(
-            F.col("_hi") > F.col("_lo"),
-            F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)),
-        )
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
-    cb = counts.join(ext.select("_g", "_lo", "_hi"), "_g").select("_g", bucket.alias("_b"), "_v", "_c")
-    btot = cb.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
-    running = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    boff = btot.withColumn("_off", F.sum("_bc").over(running) - F.col("_bc"))
-
-    targets = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(i).alias("i")) for i, p in enumerate(probs)])
-    t = (
-        ext.select("_g", "_n", F.explode(targets).alias("_t"))
-        .select("_g", F.col("_t.i").alias("_i"), ((F.col("_n") - 1) * F.col("_t.p")).alias("_r"))
-        .withColumn("_klo", F.floor("_r"))
-        .withColumn("_khi", F.ceil("_r"))
-    )
-    need = t.select("_g", F.explode(F.array("_klo", "_khi")).alias("_k")).distinct()
-    located = need.join(boff, "_g").where(
-        (F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_bc"))
-    ).select("_g", "_k", "_b", "_off")
-    wanted = located.select("_g", "_b").distinct()
-    in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    inb = cb.join(wanted, ["_g", "_b"], "left_semi").withColumn("_cum", F.sum("_c").over(in_bucket))
-    rel = F.col("_k") - F.col("_off")
-    hit = (
-        located.join(inb, ["_g", "_b"])
-        .where((rel < F.col("_cum")) & (rel >= F.col("_cum") - F.col("_c")))
-        .select("_g", "_k", "_v")
-    )
-    lo = hit.select("_g", F.col("_k").alias("_klo"), F.col("_v").alias("_vlo"))
-    hi = hit.select("_g", F.col("_k").alias("_khi"), F.col("_v").alias("_vhi"))
-    q = F.col("_vlo") + (F.col("_r") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo"))
-    res = t.join(lo, ["_g", "_klo"]).join(hi, ["_g", "_khi"]).select("_g", "_i", q.alias("_q"))
-    wide = res.groupBy("_g").agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    )
-    return wide.select(*[F.col(f"_g.{b}").alias(b) for b in by], *names)
+    ordered = OrderedGroups(counts, ["_g"], ["_v"], "value-counts", partitions)
+    ranked = ordered.running(_upto=("sum", F.col("_c")), _n=("total", F.col("_c")))
+
+    def at(rank):
+        """The group's value that holds this rank."""
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    ranks = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    found = [F.struct(F.max(r - F.floor(r)).alias("part"), at(F.floor(r)).alias("lo"), at(F.ceil(r)).alias("hi")) for r in ranks]
+    picked = ranked.groupBy("_g").agg(*[f.alias(f"_q{i}") for i, f in enumerate(found)])
+    between = lambda q: F.col(f"{q}.lo") + F.col(f"{q}.part") * (F.col(f"{q}.hi") - F.col(f"{q}.lo"))
+    return picked.select(*[F.col(f"_g.{b}").alias(b) for b in by], *[between(f"_q{i}").alias(name) for i, name in enumerate(names)])
 
 
-def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even
     count); see :func:`grouped_quantiles`."""
-    return grouped_quantiles(df, by, value, [0.5], [name], buckets)
+    return grouped_quantiles(df, by, value, [0.5], [name])
 
 
 def small_domain_median(col: str):

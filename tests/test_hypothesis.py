@@ -25,11 +25,11 @@ def python_quantile(values, p):
 
 
 @SETTINGS
-@given(rows=ROWS, buckets=st.sampled_from([1, 3, 1024]))
-def test_grouped_quantiles_match_python(spark, rows, buckets):
+@given(rows=ROWS, partitions=st.sampled_from([1, 3, None]))
+def test_grouped_quantiles_match_python(spark, rows, partitions):
     df = spark.createDataFrame(rows, "g string, v long")
     probs = [0.0, 0.3, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", probs, ["a", "b", "c", "d", "e"], buckets=buckets).collect()}
+    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", probs, ["a", "b", "c", "d", "e"], partitions=partitions).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:

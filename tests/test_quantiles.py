@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from immostar.operators.quantiles import approx_quantiles, grouped_quantiles
+from immostar.operators.running import STRETCH, OrderedGroups
 
 
 def test_exact_quantiles_match_percentile(spark):
@@ -17,7 +18,7 @@ def test_exact_quantiles_match_percentile(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    ours = {r.g: r for r in grouped_quantiles(df, ["g"], "v", probs, names, buckets=16).collect()}
+    ours = {r.g: r for r in grouped_quantiles(df, ["g"], "v", probs, names, partitions=16).collect()}
     ref = {
         r.g: r
         for r in df.groupBy("g").agg(F.percentile("v", probs).alias("p")).where(F.col("p").isNotNull()).collect()
@@ -28,6 +29,14 @@ def test_exact_quantiles_match_percentile(spark):
             assert abs(getattr(ours[g], name) - r.p[i]) <= 1e-6 * max(1.0, abs(r.p[i])), (g, name)
 
 
+def test_extreme_values_do_not_crowd_the_others(spark):
+    values = spark.range(20_000).select(F.when(F.col("id") == 7, 1e15).otherwise(F.col("id") / 1000).alias("v"))
+    sizes = [r["count"] for r in OrderedGroups(values, [], ["v"], partitions=8).rows.groupBy(STRETCH).count().collect()]
+    assert max(sizes) < 20_000 / 4
+    found = grouped_quantiles(values, [], "v", [0.25, 0.5, 1.0], ["a", "b", "c"], partitions=8).first()
+    assert list(found) == values.agg(F.percentile("v", [0.25, 0.5, 1.0])).first()[0]
+
+
 def test_quartiles_of_one_to_four(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "v long")
     r = grouped_quantiles(df, [], "v", [0.25, 0.5, 0.75], ["a", "b", "c"]).collect()[0]

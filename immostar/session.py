@@ -51,9 +51,8 @@ def configure_for_input(spark: SparkSession, paths: Sequence[str], target_partit
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
         "spark.sql.shuffle.partitions": str(shuffle_partitions_for(n, target_partition_bytes)),
     }
-    applied = {}
-    for key, value in wanted.items():
-        if key == "spark.sql.shuffle.partitions" or spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
-            applied[key] = value
+    explicit = spark.conf.getAll
+    applied = {key: value for key, value in wanted.items() if key not in explicit}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     return applied

@@ -3,8 +3,11 @@
 Both sides keep, for each window of ten words, the smallest of its word
 5-gram hashes. A window shared by a document and a benchmark item has the same
 smallest hash in both, so a join of the kept hashes misses no shared window.
-Each hit is then extended on the words themselves: every window of the item
-that occurs in the document marks the words it covers.
+Each hit is then extended on the words themselves: the document's windows
+around it are looked up among those of the benchmark, and each one found marks
+the words it covers. Windows are looked up by their words, and items that share
+a passage are listed once for it, so a phrase of many items and many documents
+doesn't meet in pairs.
 
 Items of fewer than ten words are a single window; their length is looked up
 at every place of a document. A bitmap of fixed size over the benchmark's
@@ -14,12 +17,11 @@ less selective, never wrong.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.llm.tables import documents, unused
@@ -31,29 +33,33 @@ GRAM = 5
 BITMAP_BITS = 24
 
 
-def _fingerprints(block: Block, window: int, gram: int, short: list[int], whole: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the hashes kept for them. ``short``: lengths of short items to
-    look up everywhere. ``whole``: rows are items; a short one is one window."""
-    words = block.hashes()
-    row = np.repeat(np.arange(block.rows()), np.diff(block.bounds))
-    rows, found = [], []
+def _fingerprints(block: Block, window: int, gram: int, short: list[int], whole: bool) -> tuple[np.ndarray, ...]:
+    """For all windows of a block: row, first word, number of words and the
+    hash kept. ``short``: lengths of short items to look up everywhere.
+    ``whole``: rows are items; a short one is one window."""
+    words, counts = block.hashes(), np.diff(block.bounds)
+    row = np.repeat(np.arange(block.rows()), counts)
+    found = [(np.empty(0, np.int64), 0, np.empty(0, np.uint64))]
     if len(words) >= window:
         grams = run_hashes(words, gram)
-        inside = row[: len(words) - window + 1] == row[window - 1 :]
-        place = window_minima(grams, window - gram + 1)[inside]
-        new = np.ones(len(place), bool)
-        new[1:] = place[1:] != place[:-1]
-        rows.append(row[place[new]])
-        found.append(grams[place[new]])
+        at = np.flatnonzero(row[: len(words) - window + 1] == row[window - 1 :])
+        found.append((at, window, grams[window_minima(grams, window - gram + 1)[at]]))
     for n in short:
         runs = run_hashes(words, n)
         inside = row[: len(runs)] == row[n - 1 : n - 1 + len(runs)]
         if whole:
-            inside &= np.diff(block.bounds)[row[: len(runs)]] == n
-        rows.append(row[: len(runs)][inside])
-        found.append(runs[inside])
-    empty = np.empty(0, np.int64)
-    return np.concatenate([empty, *rows]), np.concatenate([empty.astype(np.uint64), *found])
+            inside &= counts[row[: len(runs)]] == n
+        at = np.flatnonzero(inside)
+        found.append((at, n, runs[at]))
+    first = np.concatenate([at for at, _, _ in found])
+    length = np.concatenate([np.full(len(at), n) for at, n, _ in found])
+    return row[first], first - block.bounds[row[first]], length, np.concatenate([kept for _, _, kept in found])
+
+
+def _spelled(block: Block, row: np.ndarray, first: np.ndarray, length: np.ndarray) -> list[str]:
+    """The words of windows, joined by spaces."""
+    texts = {r: _words(block, r) for r in np.unique(row).tolist()}
+    return [b" ".join(texts[r][lo : lo + n]).decode() for r, lo, n in zip(row.tolist(), first.tolist(), length.tolist())]
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -67,12 +73,6 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return held.view(np.uint64)
 
 
-def _windows(words: list[bytes], window: int) -> Iterator[tuple[int, int, bytes]]:
-    n = min(window, len(words))
-    for i in range(len(words) - n + 1 if n else 0):
-        yield i, i + n, b" ".join(words[i : i + n])
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words
     covered by a window of the benchmark) and ``items`` (ids, as sorted
@@ -85,44 +85,74 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     kind = docs.schema["doc_id"].dataType.simpleString()
     items = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("item")).distinct()
 
-    def item_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("item"), ALPHANUMERIC, lower=True):
-                row, found = _fingerprints(block, window, gram, list(range(1, window)), whole=True)
-                n = np.minimum(np.diff(block.bounds)[row], window)
-                ids, texts = (batch.column(c).take(pa.array(row + block.first)) for c in ("item_id", "item"))
-                yield pa.RecordBatch.from_arrays([ids, texts, pa.array(n), pa.array(signed(found))], ["item_id", "item", "n", "hash"])
-
-    keys = stored(items.mapInArrow(item_hashes, "item_id string, item string, n long, hash long").distinct(), "benchmark-hashes")
-    short = sorted(r.n for r in keys.select("n").where(F.col("n") < window).distinct().collect())
+                row, first, n, kept = _fingerprints(block, window, gram, list(range(1, window)), whole=True)
+                ids = batch.column("item_id").take(pa.array(row + block.first))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(_spelled(block, row, first, n), pa.string()), pa.array(n, pa.int64()), pa.array(signed(kept))], ["item_id", "words", "n", "hash"])
+
+    owned = items.mapInArrow(item_windows, "item_id string, words string, n long, hash long").groupBy("words", "n", "hash")
+    windows = stored(owned.agg(F.sort_array(F.collect_set("item_id")).alias("items")).withColumn("owners", F.md5(F.to_json("items"))), "benchmark-windows")
+    lists = windows.groupBy("owners").agg(F.first("items").alias("items"))
+    keys = windows.select("hash").distinct()
+    short = sorted(r.n for r in windows.select("n").where(F.col("n") < window).distinct().collect())
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(keys))
 
     def doc_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = bitmap.value
         for batch in batches:
             for block in word_blocks(batch.column("text"), ALPHANUMERIC, lower=True):
-                row, found = _fingerprints(block, window, gram, short, whole=False)
-                low = found & np.uint64((1 << BITMAP_BITS) - 1)
+                row, _, _, kept = _fingerprints(block, window, gram, short, whole=False)
+                low = kept & np.uint64((1 << BITMAP_BITS) - 1)
                 known = (held[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) == 1
+                known[1:] &= (kept[1:] != kept[:-1]) | (row[1:] != row[:-1])
                 if known.any():
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[known] + block.first)), pa.array(signed(found[known]))], ["doc_id", "hash"])
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[known] + block.first)), pa.array(signed(kept[known]))], ["doc_id", "hash"])
 
-    hits = docs.mapInArrow(doc_hashes, f"doc_id {kind}, hash long").join(keys, "hash").groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item")).alias("candidates"))
+    hits = docs.mapInArrow(doc_hashes, f"doc_id {kind}, hash long").join(keys, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hits"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), ALPHANUMERIC, lower=True):
                 part = batch.slice(block.first, block.rows())
-                n_hit, found = [], []
-                for i, candidates in enumerate(part.column("candidates").to_pylist()):
-                    n, names = _extended(block, i, candidates, window) if candidates else (0, [])
-                    n_hit.append(n)
-                    found.append(names)
+                around: list[list] = [[] for _ in range(block.rows())]
+                rows = np.flatnonzero(part.column("hits").is_valid().to_numpy(zero_copy_only=False))
+                hit = part.take(pa.array(rows))
+                for own in word_blocks(hit.column("text"), ALPHANUMERIC, lower=True):
+                    row, first, n, kept = _fingerprints(own, window, gram, short, whole=False)
+                    near = np.isin(signed(kept), hit.column("hits").slice(own.first, own.rows()).flatten().to_numpy())
+                    row, first, n = row[near], first[near], n[near]
+                    for r, *place in zip(rows[row + own.first].tolist(), first.tolist(), n.tolist(), _spelled(own, row, first, n)):
+                        around[r].append(dict(zip(("first", "n", "words"), place)))
                 counts = pa.array(np.diff(block.bounds), pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), counts, pa.array(around, _AROUND)], ["doc_id", "n_words", "around"])
 
     joined = docs.join(hits.withColumnRenamed("doc_id", "hit_id"), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-    return joined.select("doc_id", "text", "candidates").mapInArrow(extend, f"doc_id {kind}, n_words long, n_hit long, items array<string>")
+    extended = joined.select("doc_id", "text", "hits").mapInArrow(extend, f"doc_id {kind}, n_words long, around array<struct<first: long, n: long, words: string>>")
+    rows = stored(extended.withColumn("row", F.monotonically_increasing_id()), "benchmark-hits")
+
+    shared = rows.select("row", F.inline("around")).join(windows.select("words", "owners"), "words")
+    found = stored(shared.groupBy("row").agg(_covered(F.sort_array(F.collect_list(F.struct("first", "n")))).alias("n_hit"), F.collect_set("owners").alias("owners")), "benchmark-passages")
+    named = found.select("row", F.explode("owners").alias("owners")).join(lists, "owners").groupBy("row").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    none = F.array().cast("array<string>")
+    out = rows.drop("around").join(found.drop("owners"), "row", "left").join(named, "row", "left")
+    return out.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"))
+
+
+_AROUND = pa.list_(pa.struct({"first": pa.int64(), "n": pa.int64(), "words": pa.string()}))
+
+
+def _covered(spans: Column) -> Column:
+    """How many words the spans (``first``, ``n``), in order, cover together."""
+    zero = F.lit(0).cast("long")
+
+    def add(held: Column, span: Column) -> Column:
+        end = span["first"] + span["n"]
+        more = F.greatest(zero, end - F.greatest(held["upto"], span["first"]))
+        return F.struct(F.greatest(held["upto"], end).alias("upto"), (held["words"] + more).alias("words"))
+
+    return F.aggregate(spans, F.struct(zero.alias("upto"), zero.alias("words")), add, lambda held: held["words"])
 
 
 def _words(block: Block, row: int) -> list[bytes]:
@@ -134,28 +164,6 @@ def _words(block: Block, row: int) -> list[bytes]:
     return [text[s:e] for s, e in zip((block.starts[lo:hi] - base).tolist(), (block.ends[lo:hi] - base).tolist())]
 
 
-def _extended(block: Block, row: int, candidates: list[dict], window: int) -> tuple[int, list[str]]:
-    """Words of a document that windows of its candidates cover, and the ids
-    of the items that have such windows."""
-    owners: dict[bytes, set[str]] = defaultdict(set)
-    lengths = set()
-    for item in candidates:
-        for own in word_blocks(pa.array([item["item"]]), ALPHANUMERIC, lower=True):
-            for lo, hi, key in _windows(_words(own, 0), window):
-                owners[key].add(item["item_id"])
-                lengths.add(hi - lo)
-    words = _words(block, row)
-    hit, found = np.zeros(len(words), bool), set()
-    for n in lengths:
-        if n > len(words):
-            continue
-        for lo, hi, key in _windows(words, n):
-            if key in owners:
-                hit[lo:hi] = True
-                found |= owners[key]
-    return int(hit.sum()), sorted(found)
-
-
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents held against the benchmark: how many of their words lie in
     shared passages of ten words, and a digest of the items concerned."""

@@ -3,7 +3,7 @@ columns named like their own helpers. All texts are made up."""
 
 from collections import Counter
 
-from immostar.llm.benchmark_leaks import without_leaks
+from immostar.llm.benchmark_leaks import benchmark_leaks, without_leaks
 from immostar.llm.mixing import mixed_rows, source_mix
 from immostar.llm.near_duplicates import first_of_each_group
 
@@ -43,3 +43,13 @@ def test_leaks_go_whatever_the_columns(spark):
     benchmark = spark.createDataFrame([(7, words("b", 12))], "item_id long, text string")
     assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [1]
     assert without_leaks(docs.limit(0), benchmark).collect() == []
+
+
+def test_a_passage_of_many_items_is_found_in_many_documents(spark):
+    phrase = words("shared", 12)
+    items = spark.createDataFrame([(i, f"{words(f'i{i}x', 9)} {phrase} {words(f'j{i}x', 9)}") for i in range(60)], "item_id long, text string")
+    texts = [(i, f"{words(f'd{i}x')} {phrase} {words(f'e{i}x')}") for i in range(80)]
+    docs = spark.createDataFrame([*texts, texts[0], (0, "another text"), (None, phrase)], "doc_id long, text string")
+    found = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in benchmark_leaks(docs, items).collect())
+    everyone = tuple(sorted(str(i) for i in range(60)))
+    assert found == Counter([*[(i, 72, 12, everyone) for i in range(80)], (0, 72, 12, everyone), (0, 2, 0, ()), (None, 12, 12, everyone)])

@@ -59,7 +59,7 @@ def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], only_copies_tie: bool = False) -> DataFrame:
     """Keep, for each key, the row that comes first in ``order`` (ascending).
 
     Written as ``row_number() = 1``, which Spark plans as a partial
@@ -67,9 +67,12 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     first row per key, so a key holding a large share of all rows crosses
     the network as one row per task. Ties on ``order`` fall back to the
     other columns, so the result is deterministic; identical copies count
-    as one."""
+    as one. Where ``order`` leaves nothing but copies tied, say so with
+    ``only_copies_tie``: columns that nobody reads later are then not
+    shuffled."""
     keys, order = list(keys), list(order)
-    return _keep_one(df, keys, [F.col(c).asc_nulls_first() for c in order] + _tie_breaks(df, keys + order))
+    ties = [] if only_copies_tie else _tie_breaks(df, keys + order)
+    return _keep_one(df, keys, [F.col(c).asc_nulls_first() for c in order] + ties)
 
 
 def dedup_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

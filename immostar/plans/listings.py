@@ -86,10 +86,10 @@ FEATURE_COLUMNS = (
 
 def first_line_per_listing(raw: DataFrame) -> DataFrame:
     """Staging rows: for each ``annonce_id`` (compared exactly as stored) the
-    line that comes first in file order, with the 13 listing columns."""
-    return dedup_first(raw.select(*LISTING_COLUMNS, *FILE_ORDER), ["annonce_id"], list(FILE_ORDER)).select(
-        *LISTING_COLUMNS
-    )
+    line that comes first in file order, with the 13 listing columns. Lines of
+    one file and number are copies, so file order decides alone."""
+    firsts = dedup_first(raw.select(*LISTING_COLUMNS, *FILE_ORDER), ["annonce_id"], list(FILE_ORDER), only_copies_tie=True)
+    return firsts.select(*LISTING_COLUMNS)
 
 
 def title_type_label(titre) -> F.Column:

@@ -29,6 +29,7 @@ from immostar.sources.listings import (
     read_raw_listings,
     read_raw_stored,
 )
+from immostar.sources.scratch import stored
 
 __all__ = [
     "read_raw_listings",
@@ -181,13 +182,13 @@ def filter_listing_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.within_bounds(typed)
 
 
-def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Excessive rooms, bathrooms and prices replaced by the city-and-type
-    median, as an alternative to dropping those rows."""
-    typed = typed_listings_of(spark, data_dir).select(
-        "annonce_id", "ville", "type_bien", "prix", "nb_chambres", "nb_salles_bain"
-    )
-    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
+def _limited_columns_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed listings' limited columns and groups, written once: each
+    median reads them again."""
+    typed = typed_listings_of(spark, data_dir).select("annonce_id", "ville", "type_bien", *L.OUTLIER_LIMITS)
+    return stored(typed, "typed-listings")
+
+
     return out.select("annonce_id", "prix", "nb_chambres", "nb_salles_bain")
 
 
@@ -195,22 +196,22 @@ def outlier_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """Dropping versus replacing excessive values, per limited column
     (bedrooms, bathrooms, price) of the typed listings: non-null values,
     values above the limit, and the column mean as is, without the excessive
+def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excessive rooms, bathrooms and prices replaced by the city-and-type
+    median, as an alternative to dropping those rows."""
+    typed = _limited_columns_of(spark, data_dir)
+    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
     values, and with them replaced by the city-and-type median."""
-    typed = typed_listings_of(spark, data_dir).select(
-        "annonce_id", "ville", "type_bien", "prix", "nb_chambres", "nb_salles_bain"
-    )
-    replaced = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
-    cols = list(L.OUTLIER_LIMITS)
-    both = typed.select("annonce_id", *cols).join(
-        replaced.select("annonce_id", *[F.col(c).alias(f"_r_{c}") for c in cols]), "annonce_id"
-    )
+    given = _limited_columns_of(spark, data_dir).withColumns({f"_v_{c}": F.col(c) for c in L.OUTLIER_LIMITS})
+    both = replace_above_with_group_median(given, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
+    both = both.where(F.col("annonce_id").isNotNull())
     entries = F.array(
         *[
             F.struct(
                 F.lit(c).alias("colonne"),
                 F.lit(float(lim)).alias("limite"),
-                F.col(c).cast("double").alias("v"),
-                F.col(f"_r_{c}").cast("double").alias("r"),
+                F.col(f"_v_{c}").cast("double").alias("v"),
+                F.col(c).cast("double").alias("r"),
             )
             for c, lim in L.OUTLIER_LIMITS.items()
         ]

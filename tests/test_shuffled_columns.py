@@ -49,3 +49,10 @@ def test_bounds_do_not_shuffle_titles(spark, listings):
     kept = staging.filter_listing_bounds(spark, listings)
     assert "titre" not in window_columns(kept)
     assert [r.annonce_id for r in kept.collect()] == ["1"]
+
+
+def test_outlier_medians_read_written_listings(spark, listings):
+    replaced = staging.replace_outliers_with_group_median(spark, listings)
+    assert not window_columns(replaced)
+    # Listing 2 has no property type, so its excessive price has no median.
+    assert sorted((r.annonce_id, r.prix) for r in replaced.collect()) == [("1", 900000), ("2", None), ("3", None)]

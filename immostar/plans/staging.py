@@ -230,4 +230,4 @@ def raw_price_stats_by_transaction(spark: SparkSession, data_dir: str) -> DataFr
     """Price distribution per transaction text, straight from the deliveries:
     first line per id, price rounded, summary statistics per kind."""
     typed = typed_listings_of(spark, data_dir).select("transaction", "prix")
-    return group_describe(typed, "prix", ["transaction"])
+    return group_describe(stored(typed, "typed-prices"), "prix", ["transaction"])

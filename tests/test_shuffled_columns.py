@@ -56,3 +56,9 @@ def test_outlier_medians_read_written_listings(spark, listings):
     assert not window_columns(replaced)
     # Listing 2 has no property type, so its excessive price has no median.
     assert sorted((r.annonce_id, r.prix) for r in replaced.collect()) == [("1", 900000), ("2", None), ("3", None)]
+
+
+def test_price_statistics_read_written_prices(spark, listings):
+    stats = staging.raw_price_stats_by_transaction(spark, listings)
+    assert not window_columns(stats)
+    assert [(r.transaction, r.n, r.minimum, r.maximum) for r in stats.collect()] == [("Vente", 2, 900000, 30000000)]

@@ -141,12 +141,20 @@ def fill_publication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_district_by_city_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing districts from the city's most frequent district, else Unknown."""
     typed = typed_listings_of(spark, data_dir).select("annonce_id", "ville", "quartier")
-    return L.with_district_filled(typed)
+    return L.with_district_filled(stored(typed, "typed-listings"))
+
+
+def _typed_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed listings, missing property types taken from the title. Lines are
+    labelled before the first of each listing is picked, so that their long
+    titles are not shuffled."""
+    labelled = L.with_type_filled(read_raw_listings(spark, data_dir))
+    return L.typed_listings(L.first_line_per_listing(labelled), read_city_aliases(spark, data_dir))
 
 
 def fill_type_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing property types from the title keywords."""
-    return L.with_type_filled(typed_listings_of(spark, data_dir)).select("annonce_id", "type_bien")
+    return _typed_with_types(spark, data_dir).select("annonce_id", "type_bien")
 
 
 def fill_transaction_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +163,7 @@ def fill_transaction_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terrain_zeroed(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = L.with_type_filled(typed_listings_of(spark, data_dir))
-    return L.with_land_zero_rooms(typed)
+    return L.with_land_zero_rooms(_typed_with_types(spark, data_dir))
 
 
 def fill_terrain_zero_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +174,13 @@ def fill_terrain_zero_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_rooms_by_type_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rooms and floor from the property type's rounded median."""
     df = _terrain_zeroed(spark, data_dir).select("annonce_id", "type_bien", *L.ROOM_COLUMNS)
-    return L.with_rooms_filled(df)
+    return L.with_rooms_filled(stored(df, "typed-listings"))
 
 
 def fill_build_year_by_city_type_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing build years from the city-and-type rounded median."""
-    typed = L.with_type_filled(typed_listings_of(spark, data_dir))
-    return L.with_build_year_filled(typed.select("annonce_id", "ville", "type_bien", "annee_construction"))
+    typed = _typed_with_types(spark, data_dir)
+    return L.with_build_year_filled(stored(typed.select("annonce_id", "ville", "type_bien", "annee_construction"), "typed-listings"))
 
 
 def filter_listing_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +196,11 @@ def _limited_columns_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(typed, "typed-listings")
 
 
+def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excessive rooms, bathrooms and prices replaced by the city-and-type
+    median, as an alternative to dropping those rows."""
+    typed = _limited_columns_of(spark, data_dir)
+    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
     return out.select("annonce_id", "prix", "nb_chambres", "nb_salles_bain")
 
 
@@ -196,11 +208,6 @@ def outlier_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """Dropping versus replacing excessive values, per limited column
     (bedrooms, bathrooms, price) of the typed listings: non-null values,
     values above the limit, and the column mean as is, without the excessive
-def replace_outliers_with_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Excessive rooms, bathrooms and prices replaced by the city-and-type
-    median, as an alternative to dropping those rows."""
-    typed = _limited_columns_of(spark, data_dir)
-    out = replace_above_with_group_median(typed, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))
     values, and with them replaced by the city-and-type median."""
     given = _limited_columns_of(spark, data_dir).withColumns({f"_v_{c}": F.col(c) for c in L.OUTLIER_LIMITS})
     both = replace_above_with_group_median(given, L.OUTLIER_LIMITS, ["ville", "type_bien"], large_domain=("prix",))

@@ -62,3 +62,9 @@ def test_price_statistics_read_written_prices(spark, listings):
     stats = staging.raw_price_stats_by_transaction(spark, listings)
     assert not window_columns(stats)
     assert [(r.transaction, r.n, r.minimum, r.maximum) for r in stats.collect()] == [("Vente", 2, 900000, 30000000)]
+
+
+def test_types_are_read_from_titles_before_the_shuffle(spark, listings):
+    types = staging.fill_type_from_title(spark, listings)
+    assert "titre" not in window_columns(types)
+    assert {r.type_bien for r in types.collect()} == {"Villa"}

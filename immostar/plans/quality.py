@@ -70,10 +70,10 @@ def quarantine_of(stored: DataFrame, keep_raw: bool = False) -> DataFrame:
         unreadable("prix").alias("mauvais_prix"),
         unreadable("surface").alias("mauvaise_surface"),
     ]
-    lines = each_line_once(stored)
     extra = [c for c in LISTING_COLUMNS if c != "annonce_id"] if keep_raw else []
-    out = lines.select("fichier", "ligne", "annonce_id", "recu_le", *flags, *extra)
-    return out.where(F.col("mauvaise_date") | F.col("mauvais_prix") | F.col("mauvaise_surface"))
+    out = stored.select("fichier", "ligne", "annonce_id", "recu_le", *flags, *extra)
+    # Copies of a line are equally unreadable, so only what is kept is shuffled.
+    return each_line_once(out.where(F.col("mauvaise_date") | F.col("mauvais_prix") | F.col("mauvaise_surface")))
 
 
 def quarantine_unparseable_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,9 @@ def test_types_are_read_from_titles_before_the_shuffle(spark, listings):
     types = staging.fill_type_from_title(spark, listings)
     assert "titre" not in window_columns(types)
     assert {r.type_bien for r in types.collect()} == {"Villa"}
+
+
+def test_only_unreadable_lines_are_compared(spark, listings):
+    lines = quality.quarantine_of(spark.read.parquet(f"{listings}/annonces_brutes.parquet"))
+    assert lines._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"
+    assert [(r.annonce_id, r.mauvais_prix) for r in lines.collect()] == [("3", True)]

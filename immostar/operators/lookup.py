@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immostar.sources.scratch import stored
+
 
 def map_values(df: DataFrame, key: Column, mapping: DataFrame, out: str) -> DataFrame:
     """Replace whole values: ``out`` becomes ``mapping[key]`` when ``key`` is a
@@ -22,13 +24,14 @@ def map_values(df: DataFrame, key: Column, mapping: DataFrame, out: str) -> Data
 def join_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics back onto rows, matching NULL keys to
     NULL keys. Statistics tables hold one row per group, so the join never
-    multiplies rows; adaptive execution broadcasts them when they are small
-    and falls back to a shuffle join when they are not."""
+    multiplies rows. They are written first: Spark then knows their size when it
+    plans the join, and does not shuffle the rows for statistics that are small
+    enough to broadcast."""
     keys = list(keys)
     if not keys:
         return attach_scalars(df, stats)
     cond = None
-    s = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    s = stored(stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys]), "group-statistics")
     for k in keys:
         c = df[k].eqNullSafe(s[f"_s_{k}"])
         cond = c if cond is None else cond & c

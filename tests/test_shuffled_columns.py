@@ -74,3 +74,16 @@ def test_only_unreadable_lines_are_compared(spark, listings):
     lines = quality.quarantine_of(spark.read.parquet(f"{listings}/annonces_brutes.parquet"))
     assert lines._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"
     assert [(r.annonce_id, r.mauvais_prix) for r in lines.collect()] == [("3", True)]
+
+
+def test_small_statistics_do_not_shuffle_the_rows(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        rows = spark.range(100_000).select("id", (F.col("id") % 3).alias("g"))
+        joined = join_stats(rows, rows.groupBy("g").agg(F.max("id").alias("top")), ["g"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert joined.where("top - id < 3 AND id % 3 = g").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -3,12 +3,13 @@ different ids, linked through shared details and grouped transitively."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.operators.graph import connected_components
 from immostar.operators.quantiles import small_domain_median
-from immostar.plans.staging import typed_listings_of
+from immostar.plans import listings as L
+from immostar.sources.listings import read_city_aliases, read_raw_listings
 from immostar.sources.scratch import stored
 
 # A title longer than this (in characters) is specific enough to identify a property.
@@ -17,23 +18,34 @@ LONG_TITLE_CHARS = 200
 DETAIL_COLUMNS = ("ville", "quartier", "type_bien", "surface", "prix")
 
 
-def relisting_keys(typed: DataFrame) -> DataFrame:
+def long_title_key(titre: str) -> Column:
+    """A digest of the exact title when it is long, else NULL."""
+    return F.when(F.length(titre) > LONG_TITLE_CHARS, F.sha2(F.to_json(F.struct(F.lit("title").alias("k"), F.col(titre).alias("titre"))), 256))
+
+
+def listings_with_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed listings, written once, with the key of a long title as
+    ``titre``. Lines get it before the first of each listing is picked, so that
+    long titles are not shuffled."""
+    keyed = read_raw_listings(spark, data_dir).withColumn("titre", long_title_key("titre"))
+    return stored(L.typed_listings(L.first_line_per_listing(keyed), read_city_aliases(spark, data_dir)), "typed-listings")
+
+
+def relisting_keys(typed: DataFrame, title_key: Column | None = None) -> DataFrame:
     """(annonce_id, key) memberships: the full detail tuple when all five
-    details are present, and the exact title when it is long."""
+    details are present, and the exact title when it is long. ``title_key`` names
+    the title's key where the listings already have it."""
     detail = F.when(
         F.greatest(*[F.col(c).isNull() for c in DETAIL_COLUMNS]) == F.lit(False),
         F.sha2(F.to_json(F.struct(F.lit("details").alias("k"), *[F.col(c) for c in DETAIL_COLUMNS])), 256),
     )
-    title = F.when(
-        F.length("titre") > LONG_TITLE_CHARS,
-        F.sha2(F.to_json(F.struct(F.lit("title").alias("k"), F.col("titre"))), 256),
-    )
+    title = long_title_key("titre") if title_key is None else title_key
     keys = typed.select("annonce_id", F.explode(F.array(detail, title)).alias("cle"))
     return keys.where(F.col("cle").isNotNull())
 
 
-def clusters_of(typed: DataFrame) -> DataFrame:
-    comps = connected_components(relisting_keys(typed), "annonce_id", "cle")
+def clusters_of(typed: DataFrame, title_key: Column | None = None) -> DataFrame:
+    comps = connected_components(relisting_keys(typed, title_key), "annonce_id", "cle")
     ids = typed.select("annonce_id")
     out = ids.join(comps, "annonce_id", "left")
     return out.select(
@@ -46,7 +58,7 @@ def clusters_of(typed: DataFrame) -> DataFrame:
 def cluster_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged listing: its cluster (the smallest id of the
     cluster) and the cluster's size."""
-    return clusters_of(typed_listings_of(spark, data_dir))
+    return clusters_of(listings_with_title_keys(spark, data_dir), F.col("titre"))
 
 
 ROOM_AND_YEAR_COLUMNS = ("nb_chambres", "nb_salles_bain", "etage", "annee_construction")
@@ -71,5 +83,5 @@ def merged_properties(typed: DataFrame, clusters: DataFrame) -> DataFrame:
 def merge_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per property: the staged listings of each cluster merged, so
     that market figures count a property once."""
-    typed = stored(typed_listings_of(spark, data_dir), "typed-listings")
-    return merged_properties(typed, clusters_of(typed))
+    typed = listings_with_title_keys(spark, data_dir)
+    return merged_properties(typed, clusters_of(typed, F.col("titre")))

@@ -87,3 +87,9 @@ def test_small_statistics_do_not_shuffle_the_rows(spark):
         assert joined.where("top - id < 3 AND id % 3 = g").count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_long_titles_are_linked_by_their_keys(spark, listings):
+    typed = relisted.listings_with_title_keys(spark, listings)
+    assert {len(r.titre) for r in typed.collect()} == {64}
+    assert {(r.annonce_id, r.groupe, r.taille) for r in relisted.cluster_relisted_properties(spark, listings).collect()} == {(i, "1", 3) for i in "123"}

@@ -37,11 +37,13 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, m
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``: header, no index, missing values as
-    empty fields, values written exactly (no trimming)."""
+    empty fields, values written exactly (no trimming). The files are
+    compressed with gzip, which CSV readers know by their names (``.csv.gz``)."""
     (
         df.select(*[F.col(c) for c in df.columns])
         .write.mode("overwrite")
         .option("header", True)
+        .option("compression", "gzip")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -93,3 +93,11 @@ def test_long_titles_are_linked_by_their_keys(spark, listings):
     typed = relisted.listings_with_title_keys(spark, listings)
     assert {len(r.titre) for r in typed.collect()} == {64}
     assert {(r.annonce_id, r.groupe, r.taille) for r in relisted.cluster_relisted_properties(spark, listings).collect()} == {(i, "1", 3) for i in "123"}
+
+
+def test_csv_exports_are_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 'two\nlines, "quoted"'), ("2", None)], "annonce_id string, titre string")
+    sink_csv(rows, str(tmp_path / "export"))
+    files = [f for f in os.listdir(tmp_path / "export") if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert sorted(scan_csv(spark, str(tmp_path / "export"), rows.schema, multi_line=True).collect()) == sorted(rows.collect())

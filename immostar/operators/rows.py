@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Keys with more rows than this are combined before a shuffle.
+FREQUENT = 1_000
+
+
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Select and order columns."""
     return df.select(*cols)
@@ -54,18 +58,34 @@ def _tie_breaks(df: DataFrame, skip: Sequence[str]) -> list[Column]:
     return [F.col(f.name).asc_nulls_first() for f in df.schema.fields if f.name not in skip and not isinstance(f.dataType, nested)]
 
 
+def split_frequent(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys with more than ``FREQUENT`` rows, and all other rows,
+    dealt out by key. Only the former must be combined before a shuffle. To
+    combine all would hold a whole input split, decoded, in each task. Keys are
+    counted by their hash: a collision only moves rows to the other part."""
+    hashed = F.xxhash64(*keys)
+    counts = df.groupBy(hashed.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    # At most one key in FREQUENT rows, so broadcasting them is bounded.
+    frequent = F.broadcast(counts.where(F.col("_n") > FREQUENT).select("_h"))
+    among = hashed == F.col("_h")
+    return df.join(frequent, among, "left_semi"), df.join(frequent, among, "left_anti").repartition(*keys)
+
+
 def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    first = lambda rows: rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    frequent, rest = split_frequent(df, keys)
+    return first(rest).unionByName(first(frequent))
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], only_copies_tie: bool = False) -> DataFrame:
     """Keep, for each key, the row that comes first in ``order`` (ascending).
 
-    Written as ``row_number() = 1``, which Spark plans as a partial
-    ``WindowGroupLimit`` before the shuffle: each map task keeps only its
-    first row per key, so a key holding a large share of all rows crosses
-    the network as one row per task. Ties on ``order`` fall back to the
+    Written as ``row_number() = 1``. For frequent keys Spark plans it as a
+    partial ``WindowGroupLimit`` before the shuffle: each map task keeps only
+    its first row per key, so a key holding a large share of all rows crosses
+    the network as one row per task. All other rows are sorted after the
+    shuffle only (:func:`split_frequent`). Ties on ``order`` fall back to the
     other columns, so the result is deterministic; identical copies count
     as one. Where ``order`` leaves nothing but copies tied, say so with
     ``only_copies_tie``: columns that nobody reads later are then not

@@ -29,6 +29,15 @@ def test_dedup_on_a_hot_key(spark):
     assert got == want and got["hot"] == 0
 
 
+def test_only_frequent_keys_are_sorted_before_the_shuffle(spark):
+    df = skewed(spark).withColumn("k", F.when(F.col("k") != "7", F.col("k")))
+    firsts = dedup_first(df, ["k"], ["o"])
+    rest = firsts._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[0]
+    assert "RepartitionByExpression" in rest
+    got = {r.k: r.o for r in firsts.collect()}
+    assert got == {r.k: r.o for r in df.groupBy("k").agg(F.min("o").alias("o")).collect()} and got[None] == 7
+
+
 def test_quantiles_on_a_hot_group(spark):
     df = skewed(spark).withColumn("g", F.when(F.col("k") == "hot", "hot").otherwise("cold"))
     probs = [0.1, 0.5, 0.99]

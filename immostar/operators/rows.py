@@ -108,4 +108,6 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, count_col: s
     cols = list(cols or df.columns)
     if count_col is None:
         return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    counted = lambda rows: rows.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    frequent, rest = split_frequent(df.select(*cols), cols)
+    return counted(rest).unionByName(counted(frequent))

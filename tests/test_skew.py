@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from immostar.operators.graph import connected_components
 from immostar.operators.impute import fill_group_mode
 from immostar.operators.quantiles import grouped_quantiles
-from immostar.operators.rows import dedup_first
+from immostar.operators.rows import dedup_first, distinct_rows
 from immostar.operators.sequences import change_summary
 
 N = 30_000
@@ -38,6 +38,15 @@ def test_only_frequent_keys_are_sorted_before_the_shuffle(spark):
     assert got == {r.k: r.o for r in df.groupBy("k").agg(F.min("o").alias("o")).collect()} and got[None] == 7
 
 
+def test_distinct_rows_with_a_frequent_row(spark):
+    df = skewed(spark).select(F.when(F.col("k") != "7", F.col("k")).alias("k"))
+    counted = distinct_rows(df, count_col="n")
+    assert "RepartitionByExpression" in counted._jdf.queryExecution().optimizedPlan().toString()
+    rows = counted.collect()
+    got = {r.k: r.n for r in rows}
+    assert len(rows) == len(got) and got["hot"] == N // 3 and got[None] == 10 and sum(got.values()) == N
+
+
 def test_quantiles_on_a_hot_group(spark):
     df = skewed(spark).withColumn("g", F.when(F.col("k") == "hot", "hot").otherwise("cold"))
     probs = [0.1, 0.5, 0.99]

@@ -3,7 +3,7 @@ different ids, linked through shared details and grouped transitively."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immostar.operators.graph import connected_components
@@ -45,7 +45,9 @@ def relisting_keys(typed: DataFrame, title_key: Column | None = None) -> DataFra
 
 
 def clusters_of(typed: DataFrame, title_key: Column | None = None) -> DataFrame:
-    comps = connected_components(relisting_keys(typed, title_key), "annonce_id", "cle")
+    # Digests are shuffled as bytes, half as long as their text.
+    keys = relisting_keys(typed, title_key).select("annonce_id", F.unhex("cle").alias("cle"))
+    comps = connected_components(keys, "annonce_id", "cle")
     ids = typed.select("annonce_id")
     out = ids.join(comps, "annonce_id", "left")
     return out.select(
@@ -67,10 +69,29 @@ ROOM_AND_YEAR_COLUMNS = ("nb_chambres", "nb_salles_bain", "etage", "annee_constr
 def merged_properties(typed: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record for each cluster of listings. Texts are the most frequent
     value among them (the smallest of equally frequent ones), numbers the exact
-    median, prices and dates the range; each over the values present."""
-    return typed.join(clusters.select("annonce_id", "groupe"), "annonce_id").groupBy("groupe").agg(
+    median, prices and dates the range; each over the values present. ``taille``,
+    the cluster's size, is counted if ``clusters`` does not have it. Most
+    listings are alone in their cluster: they are taken as they are, and only
+    the others are shuffled by cluster."""
+    texts = ("ville", "quartier", "type_bien", "transaction")
+    if "taille" not in clusters.columns:
+        clusters = clusters.withColumn("taille", F.count(F.lit(1)).over(Window.partitionBy("groupe")))
+    details = typed.select("annonce_id", *texts, "surface", *ROOM_AND_YEAR_COLUMNS, "prix", "date_publication")
+    members = stored(details.join(clusters.select("annonce_id", "groupe", "taille"), "annonce_id"), "clustered-listings")
+    alone = members.where(F.col("taille") == 1).select(
+        "groupe",
+        F.lit(1).cast("long").alias("n_annonces"),
+        *texts,
+        "surface",
+        *ROOM_AND_YEAR_COLUMNS,
+        F.col("prix").alias("prix_min"),
+        F.col("prix").alias("prix_max"),
+        F.col("date_publication").alias("premiere_publication"),
+        F.col("date_publication").alias("derniere_publication"),
+    )
+    merged = members.where(F.col("taille") > 1).groupBy("groupe").agg(
         F.count(F.lit(1)).alias("n_annonces"),
-        *[F.mode(c, True).alias(c) for c in ("ville", "quartier", "type_bien", "transaction")],
+        *[F.mode(c, True).alias(c) for c in texts],
         small_domain_median("surface").alias("surface"),
         *[F.bround(small_domain_median(c), 0).cast("long").alias(c) for c in ROOM_AND_YEAR_COLUMNS],
         F.min("prix").alias("prix_min"),
@@ -78,6 +99,7 @@ def merged_properties(typed: DataFrame, clusters: DataFrame) -> DataFrame:
         F.min("date_publication").alias("premiere_publication"),
         F.max("date_publication").alias("derniere_publication"),
     )
+    return alone.unionByName(merged)
 
 
 def merge_relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_long_titles_are_linked_by_their_keys(spark, listings):
     assert {(r.annonce_id, r.groupe, r.taille) for r in relisted.cluster_relisted_properties(spark, listings).collect()} == {(i, "1", 3) for i in "123"}
 
 
+def test_lone_listings_are_not_grouped(spark, listings):
+    typed = relisted.listings_with_title_keys(spark, listings)
+    clusters = spark.createDataFrame([("1", "1", 2), ("2", "2", 1), ("3", "1", 2)], "annonce_id string, groupe string, taille bigint")
+    merged = relisted.merged_properties(typed, clusters)
+    assert merged._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+    assert sorted((r.groupe, r.n_annonces, r.prix_min, r.surface) for r in merged.collect()) == [("1", 2, 900000, 120.0), ("2", 1, 30000000, 120.0)]
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     rows = spark.createDataFrame([("1", 'two\nlines, "quoted"'), ("2", None)], "annonce_id string, titre string")
     sink_csv(rows, str(tmp_path / "export"))

@@ -6,6 +6,7 @@ registered in the session catalog under ``<namespace>_<tag>.<name>`` (or
 data lives at a known path, a new session (or another cluster) finds the same
 table again, and a reload replaces its contents with ``INSERT OVERWRITE``.
 Parquet tables cannot enforce keys, so jobs validate keys before they write.
+They are compressed with zstd, which suits the many alike phrases of long titles.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ class Warehouse:
         part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         buckets = f" CLUSTERED BY ({bucketed_by}) INTO {self.spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS" if bucketed_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {fq} ({_ddl(schema)}) USING parquet{part}{buckets} LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {fq} ({_ddl(schema)}) USING parquet OPTIONS (compression 'zstd'){part}{buckets} LOCATION '{path}'"
         )
         self._known.add(fq)
         return fq

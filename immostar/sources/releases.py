@@ -77,7 +77,7 @@ class Draft:
         """Write the rows of a table and return them as written."""
         part = f"{self.name}/{table}"
         path = os.path.join(self.releases.folder, part)
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         self.parts[table] = part
         return self.releases.spark.read.schema(rows.schema).parquet(path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from immostar.operators.lookup import join_stats
 from immostar.plans import quality, relisted, staging
 from immostar.plans.listings import first_line_per_listing
+from immostar.sources.catalog import Warehouse
 from immostar.sources.csv import scan_csv, sink_csv
 from immostar.sources.listings import RAW_STORED_SCHEMA, read_raw_listings
 
@@ -103,6 +104,12 @@ def test_lone_listings_are_not_grouped(spark, listings):
     assert sorted((r.groupe, r.n_annonces, r.prix_min, r.surface) for r in merged.collect()) == [("1", 2, 900000, 120.0), ("2", 1, 30000000, 120.0)]
 
 
+def test_tables_are_written_with_zstd(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), tag="zstd").reload(spark.range(3), "staging", "ids")
+    files = [f for f in os.listdir(tmp_path / "staging" / "ids") if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     rows = spark.createDataFrame([("1", 'two\nlines, "quoted"'), ("2", None)], "annonce_id string, titre string")
     sink_csv(rows, str(tmp_path / "export"))

@@ -55,7 +55,7 @@ class ChangeLog:
         last = added.agg(F.max("lot")).first()[0]
         if last is not None:
             merged = dedup_last(rows.unionByName(added.drop("lot")), self.key, self.order)
-            merged.select(*self.schema.fieldNames(), F.lit(last).cast("long").alias("lot")).write.mode("overwrite").parquet(free)
+            merged.select(*self.schema.fieldNames(), F.lit(last).cast("long").alias("lot")).write.mode("overwrite").option("compression", "zstd").parquet(free)
         self._free_superseded()
 
     def _free_superseded(self) -> None:

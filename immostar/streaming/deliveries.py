@@ -66,6 +66,7 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
         batch.withColumn("lot", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("lot")
         .parquet(path)
     )
@@ -111,7 +112,7 @@ class StateTable:
         return self._read(self._side(batch_id - 1)).drop("lot")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("lot", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(self._side(batch_id))
+        rows.withColumn("lot", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").option("compression", "zstd").parquet(self._side(batch_id))
 
     def latest(self) -> DataFrame:
         """The newest table that was written to its end."""

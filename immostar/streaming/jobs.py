@@ -56,7 +56,7 @@ def _insert_new_ids(spark: SparkSession, rows: DataFrame, path: str) -> None:
         batch_ids = rows.select("annonce_id").distinct()
         seen = spark.read.schema(rows.schema).parquet(path).select("annonce_id").join(batch_ids, "annonce_id", "left_semi")
         rows = rows.join(seen, "annonce_id", "left_anti")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("compression", "zstd").parquet(path)
 
 
 def stage_listings_stream(spark: SparkSession, landing_dir: str, available_now: bool = True,

@@ -11,6 +11,7 @@ from immostar.plans.listings import first_line_per_listing
 from immostar.sources.catalog import Warehouse
 from immostar.sources.csv import scan_csv, sink_csv
 from immostar.sources.listings import RAW_STORED_SCHEMA, read_raw_listings
+from immostar.streaming.deliveries import write_batch_partition
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,12 @@ def test_tables_are_written_with_zstd(spark, tmp_path):
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
+def test_micro_batches_are_written_with_zstd(spark, tmp_path):
+    write_batch_partition(spark.range(3), 0, str(tmp_path / "log"))
+    files = [f for f in os.listdir(tmp_path / "log" / "lot=0") if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_csv_exports_are_compressed(spark, tmp_path):
     rows = spark.createDataFrame([("1", 'two\nlines, "quoted"'), ("2", None)], "annonce_id string, titre string")
     sink_csv(rows, str(tmp_path / "export"))

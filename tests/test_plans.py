@@ -35,8 +35,10 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf0001):
 
     plan = staged_listings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     lines = plan.split("\n")
-    exch = max(i for i, ln in enumerate(lines) if "Exchange" in ln)
-    part = max(i for i, ln in enumerate(lines) if "WindowGroupLimit" in ln and "Partial" in ln)
+    # Ids with many lines are picked by a semi join; what follows it only counts ids.
+    frequent = next(i for i, ln in enumerate(lines) if "LeftSemi" in ln)
+    exch = max(i for i, ln in enumerate(lines[:frequent]) if "Exchange" in ln)
+    part = max(i for i, ln in enumerate(lines[:frequent]) if "WindowGroupLimit" in ln and "Partial" in ln)
     assert part > exch, "the partial limit runs below (before) the shuffle"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from immostar.functions.dates import month_start, parse_ymd, utc_date
 from immostar.functions.numbers import is_plain_decimal
 from immostar.functions.text import is_na_token, normalize_text
-from immostar.operators.rows import dedup_last
+from immostar.operators.rows import dedup_last, split_noted, split_repeated
 from immostar.plans.quality import LATE_AFTER_DAYS
 from immostar.sources.catalog import path_exists
 from immostar.sources.listings import FILE_ORDER, LISTING_COLUMNS, RAW_TYPED_SCHEMA, type_raw_columns
@@ -329,24 +329,23 @@ def price_change_events_of_batch(lines: DataFrame, previous: DataFrame) -> tuple
     """Events of one batch of priced lines (each line once) given the last
     known price per id before the batch. Returns ``(events, last prices of
     the batch)``. Every window is bounded: within one (id, file), then over
-    an id's files in the batch."""
+    an id's files in the batch. Ids with one line in the batch need neither."""
     seg = ["annonce_id", "recu_le", "fichier"]
-    in_file = Window.partitionBy(*seg).orderBy("ligne")
-    lines = lines.withColumn("_prev", F.lag("prix").over(in_file))
-    files = lines.groupBy(*seg).agg(
+    repeated, lone = split_repeated(lines, ["annonce_id"])
+    repeated = repeated.withColumn("_prev", F.lag("prix").over(Window.partitionBy(*seg).orderBy("ligne")))
+    files = repeated.groupBy(*seg).agg(
         F.min(F.struct("ligne", "prix")).alias("_first"), F.max(F.struct("ligne", "prix")).alias("_last")
     )
     by_id = Window.partitionBy("annonce_id").orderBy("recu_le", "fichier")
     files = files.withColumn("_prev_file", F.lag(F.col("_last.prix")).over(by_id))
-    prev = previous.select("annonce_id", F.col("prix").alias("_prev_batch"))
-    files = files.join(prev, "annonce_id", "left")
-    starts = files.select(
-        *seg, F.col("_first.ligne").alias("ligne"), F.coalesce("_prev_file", "_prev_batch").alias("_prev_start")
+    starts = files.select(*seg, "_first.ligne", "_first.prix", "_prev_file").unionByName(
+        lone.select(*seg, "ligne", "prix", F.lit(None).cast("double").alias("_prev_file"))
     )
-    joined = lines.join(starts, seg + ["ligne"], "left")
-    before = F.coalesce(F.col("_prev"), F.col("_prev_start"))
-    events = joined.where(before.isNotNull() & (before != F.col("prix"))).select(
-        "annonce_id", "fichier", "ligne", "recu_le", before.alias("ancien_prix"), F.col("prix").alias("nouveau_prix")
+    starts = starts.join(previous.select("annonce_id", F.col("prix").alias("_prev_batch")), "annonce_id", "left")
+    line = [*seg, "ligne", "prix"]
+    compared = starts.select(*line, F.coalesce("_prev_file", "_prev_batch").alias("_prev")).unionByName(repeated.select(*line, "_prev"))
+    events = compared.where(F.col("_prev") != F.col("prix")).select(
+        "annonce_id", "fichier", "ligne", "recu_le", F.col("_prev").alias("ancien_prix"), F.col("prix").alias("nouveau_prix")
     )
     lasts = dedup_last(lines.select("annonce_id", *ORDER, "prix"), ["annonce_id"], ORDER)
     return events, lasts
@@ -367,10 +366,12 @@ def price_change_events_stream(spark: SparkSession, landing_dir: str, available_
         prices = StateTable(sess, paths.sub("last_prices"), LAST_PRICE_SCHEMA)
         new = new_lines(batch, batch_id, read_batches(sess, files_path, FILE_SCHEMA))
         lines = type_raw_columns(new).select("annonce_id", *ORDER, "prix").where(F.col("prix").isNotNull()).persist()
-        before, ids = prices.before(batch_id), lines.select("annonce_id").distinct()
-        events, lasts = price_change_events_of_batch(lines, before.join(ids, "annonce_id", "left_semi"))
+        # Most known prices are of ids that the batch does not name: they are copied as they are.
+        ids = lines.select("annonce_id").distinct()
+        named, others = split_noted(prices.before(batch_id), ["annonce_id"], ids.select(F.xxhash64("annonce_id").alias("_h")))
+        events, lasts = price_change_events_of_batch(lines, named)
         write_batch_partition(events, batch_id, events_path)
-        prices.replace(before.join(ids, "annonce_id", "left_anti").unionByName(lasts), batch_id)
+        prices.replace(others.unionByName(named.join(ids, "annonce_id", "left_anti")).unionByName(lasts), batch_id)
         write_batch_partition(lines.groupBy("fichier").agg(_last_line()), batch_id, files_path)
         lines.unpersist()
 

@@ -1,10 +1,15 @@
 """Rows that are the only ones of their key are compared with nothing, so they
 are neither sorted nor shuffled. All rows are made up for the test."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from immostar.operators import rows as R
+from immostar.streaming.jobs import price_change_events_of_batch
+
+PRICED = "annonce_id string, recu_le timestamp, fichier string, ligne bigint, prix double"
 
 
 def leaves_rows_in_place(df):
@@ -29,3 +34,13 @@ def test_lone_rows_stay_in_place(spark, monkeypatch, words):
         kept = one(rows, ["k"], ["id"])
         assert leaves_rows_in_place(kept)
         assert sorted(kept.collect(), key=str) == sorted(rows.groupBy("k").agg(which("id").alias("id")).collect(), key=str)
+
+
+def test_events_of_ids_with_one_line_need_no_window(spark):
+    day = lambda n: dt.datetime(2024, 5, n)
+    lines = [("1", day(2), "b", 1, 10.0), ("2", day(2), "b", 2, 20.0), ("2", day(2), "b", 3, 25.0), ("2", day(3), "c", 1, 30.0), ("3", day(3), "c", 2, 5.0), (None, day(3), "c", 3, 1.0)]
+    before = [("1", day(1), "a", 1, 9.0), ("2", day(1), "a", 2, 20.0), ("9", day(1), "a", 3, 1.0)]
+    events, lasts = price_change_events_of_batch(spark.createDataFrame(lines, PRICED), spark.createDataFrame(before, PRICED))
+    assert leaves_rows_in_place(events)
+    assert sorted((r.annonce_id, r.fichier, r.ligne, r.ancien_prix, r.nouveau_prix) for r in events.collect()) == [("1", "b", 1, 9.0, 10.0), ("2", "b", 3, 20.0, 25.0), ("2", "c", 1, 25.0, 30.0)]
+    assert sorted((r.annonce_id or "", r.prix) for r in lasts.collect()) == [("", 1.0), ("1", 10.0), ("2", 30.0), ("3", 5.0)]

@@ -105,7 +105,7 @@ def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     first = lambda rows: rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     repeated, lone = split_repeated(df, keys)
     frequent, rest = split_frequent(repeated, keys, counted=df)
-    return first(rest).unionByName(first(frequent)).unionByName(lone)
+    return first(frequent).unionByName(first(rest)).unionByName(lone)
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], only_copies_tie: bool = False) -> DataFrame:
